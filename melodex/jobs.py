@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from melodex.plans import analytics, star
+from melodex.plans import analytics, quality, star
 from melodex.plans.warehouse import Warehouse
 from melodex.sources.tables import play_log, song_records
 
@@ -140,3 +140,78 @@ def heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sample_plays(play_log(spark, data_dir))
+
+
+# -- data-quality reports ----------------------------------------------------------
+def latest_song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.latest_song_versions(song_records(spark, data_dir))
+
+
+def match_plays_to_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev, so = _inputs(spark, data_dir)
+    return quality.matched_play_pairs(ev, so)
+
+
+def epoch_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.epoch_time_parts(play_log(spark, data_dir))
+
+
+def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev, so = _inputs(spark, data_dir)
+    return quality.unmatched_plays(ev, so)
+
+
+def near_miss_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev, so = _inputs(spark, data_dir)
+    return quality.near_miss_plays(ev, so)
+
+
+def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev, so = _inputs(spark, data_dir)
+    facts = star.build_songplays(ev, so)
+    return quality.fact_orphans(facts, star.build_songs(so), star.build_artists(so))
+
+
+def time_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev, so = _inputs(spark, data_dir)
+    return quality.time_coverage_check(star.songplay_tuples(ev, so), star.build_time(ev))
+
+
+def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.level_changes(play_log(spark, data_dir))
+
+
+def song_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.song_version_history(song_records(spark, data_dir))
+
+
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.artist_name_variants(song_records(spark, data_dir))
+
+
+def repeated_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_log_rows(play_log(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.session_summary(play_log(spark, data_dir))
+
+
+def _star_candidates(spark: SparkSession, data_dir: str, guard: bool = True) -> dict[str, DataFrame]:
+    ev, so = _inputs(spark, data_dir)
+    return {
+        "songplays": star.build_songplays(ev, so, guard=guard),
+        "users": star.build_users(ev),
+        "songs": star.build_songs(so),
+        "artists": star.build_artists(so),
+        "time": star.build_time(ev),
+    }
+
+
+def audit_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_star_keys(_star_candidates(spark, data_dir))
+
+
+def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of required columns over the unguarded builder outputs."""
+    return quality.required_column_check(_star_candidates(spark, data_dir, guard=False))

@@ -20,6 +20,7 @@ STAR_SQL = {
     "time_dim": "time_dimension",
     "songs": "songs_dimension",
     "artists": "artists_dimension",
+    "users": "users_dimension",
 }
 SHIFTED_STAR_SQL = {"songplays": "songplays_fact_shifted", "time_dim": "time_dimension_shifted"}
 
@@ -43,6 +44,23 @@ JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "plays_by_level_month": ("plays_per_level_month", ("songplays",), "floor"),
     "user_play_counts": ("user_listening_summary", ("songplays",), "floor"),
     "artist_listener_counts": ("artist_listeners", ("songplays",), "floor"),
+    "match_plays_to_songs": ("matched_play_pairs", (), "floor"),
+    "epoch_time_parts": ("epoch_time_parts", (), "floor"),
+    "unmatched_plays": ("unmatched_play_songs", (), "floor"),
+    "near_miss_plays": ("near_miss_play_songs", (), "floor"),
+    "fact_orphans": ("fact_rows_without_dimensions", ("songplays", "songs", "artists"), "floor"),
+    "time_coverage_check": ("hours_in_one_side", ("songplays", "time_dim"), "floor"),
+    "level_changes": ("subscription_level_changes", (), "floor"),
+    "song_version_history": ("song_record_versions", (), "floor"),
+    "artist_name_variants": ("artists_with_name_variants", (), "floor"),
+    "repeated_log_rows": ("repeated_activity_rows", (), "floor"),
+    "session_summary": ("listening_sessions", (), "floor"),
+    "audit_star_keys": ("star_key_audit", ("songplays", "users", "songs", "artists", "time_dim"), "floor"),
+    "required_column_check": (
+        "required_column_nulls",
+        ("songplays", "users", "songs", "artists", "time_dim"),
+        "floor",
+    ),
 }
 
 
@@ -64,7 +82,10 @@ def compose(name: str, star_tables: tuple[str, ...] = (), hour_mode: str = "floo
     if hour_mode == "shifted":
         builders.update(SHIFTED_STAR_SQL)
     ctes = ",\n".join(f"{t} AS (\n{_body(builders[t])}\n)" for t in star_tables)
-    return f"WITH {ctes}\n{_body(name)}"
+    body = _body(name)
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
 
 
 def reference_sql() -> dict[str, str]:

@@ -63,11 +63,13 @@ def match_plays_to_songs(
     return plays.join(s, cond, "inner")
 
 
-def songplay_tuples(events: DataFrame, songs: DataFrame, hour_mode: str = "floor") -> DataFrame:
+def songplay_tuples(
+    events: DataFrame, songs: DataFrame, hour_mode: str = "floor", guard: bool = True
+) -> DataFrame:
     """Distinct fact tuples (without ids) of plays matched to songs.
 
-    A matched play with a NULL ``session_id`` makes evaluation fail, since
-    ``session_id`` is a required fact column.
+    With ``guard`` a matched play with a NULL ``session_id`` makes evaluation
+    fail, since ``session_id`` is a required fact column.
     """
     plays = matchable_plays(events).select(
         "artist", "song", "length", "ts", "user_id", "level", "session_id", "location", "user_agent"
@@ -85,14 +87,16 @@ def songplay_tuples(events: DataFrame, songs: DataFrame, hour_mode: str = "floor
         "location",
         "user_agent",
     )
-    return enforce_not_null(tuples, ["session_id"], "songplays").distinct()
+    if guard:
+        tuples = enforce_not_null(tuples, ["session_id"], "songplays")
+    return tuples.distinct()
 
 
 def build_songplays(
-    events: DataFrame, songs: DataFrame, hour_mode: str = "floor", start_id: int = 0
+    events: DataFrame, songs: DataFrame, hour_mode: str = "floor", start_id: int = 0, guard: bool = True
 ) -> DataFrame:
     """The songplays fact table with dense ids in the order of the eight fact columns."""
-    tuples = songplay_tuples(events, songs, hour_mode)
+    tuples = songplay_tuples(events, songs, hour_mode, guard)
     facts = assign_surrogate_key(tuples, "songplay_id", list(FACT_TUPLE), start_id)
     return facts.select(*SONGPLAYS_SPEC.columns)
 
