@@ -12,9 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from melodex.plans import analytics, quality, star
+from pyspark.sql import functions as F
+
+from melodex.plans import analytics, pipeline, quality, star
 from melodex.plans.warehouse import Warehouse
-from melodex.sources.tables import play_log, song_records
+from melodex.schemas import STAGING_EVENTS, STAGING_SONGS
+from melodex.sources import jsonload, resumable
+from melodex.sources.tables import play_log, read_table, song_records
+
+# The month that splits the activity log into two batches for the incremental fact load.
+INCREMENTAL_CUT_MS = 1746057600000  # 2025-05-01 00:00 UTC
 
 EXAMPLE_YEAR = 2025
 EXAMPLE_MONTH = 4
@@ -215,3 +222,129 @@ def audit_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of required columns over the unguarded builder outputs."""
     return quality.required_column_check(_star_candidates(spark, data_dir, guard=False))
+
+
+# -- JSON staging loads -----------------------------------------------------------------
+def _raw(spark: SparkSession, data_dir: str):
+    lines = read_table(spark, data_dir, "log_lines")
+    files = read_table(spark, data_dir, "song_files")
+    paths = read_table(spark, data_dir, "json_paths")
+    return lines, files, paths
+
+
+def stage_events_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of raw log lines into staging events; any bad line fails the job."""
+    lines, _, paths = _raw(spark, data_dir)
+    event_paths = jsonload.path_list(paths, "events")
+    return _write_and_read(spark, jsonload.stage_events(lines, event_paths), "staging_events")
+
+
+def stage_songs_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of raw song files into staging songs; any bad file fails the job."""
+    _, files, paths = _raw(spark, data_dir)
+    song_paths = jsonload.path_list(paths, "songs")
+    return _write_and_read(spark, jsonload.stage_songs(files, song_paths), "staging_songs")
+
+
+def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, _, paths = _raw(spark, data_dir)
+    return jsonload.validate_log_lines(lines, jsonload.path_list(paths, "events"))
+
+
+def validate_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, files, paths = _raw(spark, data_dir)
+    return jsonload.validate_song_files(files, jsonload.path_list(paths, "songs"))
+
+
+def stage_events_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load good log lines into staging events; bad lines go to the quarantine table."""
+    lines, _, paths = _raw(spark, data_dir)
+    good, bad = jsonload.stage_events_with_quarantine(lines, jsonload.path_list(paths, "events"))
+    wh = Warehouse.fresh(spark)
+    wh.append(good, "staging_events")
+    wh.append(bad, "quarantine_events")
+    return wh.read("staging_events")
+
+
+def stage_songs_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load good song files into staging songs; bad files go to the quarantine table."""
+    _, files, paths = _raw(spark, data_dir)
+    good, bad = jsonload.stage_songs_with_quarantine(files, jsonload.path_list(paths, "songs"))
+    wh = Warehouse.fresh(spark)
+    wh.append(good, "staging_songs")
+    wh.append(bad, "quarantine_songs")
+    return wh.read("staging_songs")
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, _, paths = _raw(spark, data_dir)
+    good, _ = jsonload.stage_events_with_quarantine(lines, jsonload.path_list(paths, "events"))
+    return quality.late_arrivals(good.select("file", "ts"), lines)
+
+
+def resume_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load log files in committed units; a first run stops after one unit, a restart finishes."""
+    lines, _, paths = _raw(spark, data_dir)
+    event_paths = jsonload.path_list(paths, "events")
+    wh = Warehouse.fresh(spark)
+    resumable.resume_staging_load(wh, lines, event_paths, max_commits=1)
+    return resumable.resume_staging_load(wh, lines, event_paths)
+
+
+# -- warehouse runs -------------------------------------------------------------------------
+def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the five star tables from the staging rows; row count per table."""
+    ev, so = _inputs(spark, data_dir)
+    return pipeline.populate_star(Warehouse.fresh(spark), ev, so)
+
+
+def rerun_populate_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two appending fills without a reset: every star table holds each row twice."""
+    ev, so = _inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark)
+    pipeline.populate_star(wh, ev, so)
+    return pipeline.populate_star(wh, ev, so)
+
+
+def populate_star_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A replacing fill over tables that already hold an earlier run gives the clean result."""
+    ev, so = _inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark)
+    pipeline.populate_star(wh, ev, so, tables=("songplays", "users"))
+    return pipeline.populate_star(wh, ev, so, mode="overwrite")
+
+
+def append_songplays_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev, so = _inputs(spark, data_dir)
+    return pipeline.append_songplays_in_batches(Warehouse.fresh(spark), ev, so, [INCREMENTAL_CUT_MS])
+
+
+def write_songplays_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store songplays bucketed by user_id and sorted by start_time inside each bucket file."""
+    ev, so = _inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark)
+    pipeline.write_star_layout(wh, {"songplays": star.build_songplays(ev, so)})
+    return wh.read("songplays")
+
+
+def write_dimension_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev, so = _inputs(spark, data_dir)
+    dims = {
+        "users": star.build_users(ev),
+        "songs": star.build_songs(so),
+        "artists": star.build_artists(so),
+        "time": star.build_time(ev),
+    }
+    return pipeline.write_star_layout(Warehouse.fresh(spark), dims)
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict full run: JSON to staging to star; a bad document stops the run."""
+    lines, files, paths = _raw(spark, data_dir)
+    return pipeline.run_etl(Warehouse.fresh(spark), lines, files, paths, quarantine=False)
+
+
+def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tolerant full run: bad documents are quarantined, the star is filled from good rows."""
+    lines, files, paths = _raw(spark, data_dir)
+    return pipeline.run_etl(Warehouse.fresh(spark), lines, files, paths, quarantine=True)
