@@ -19,6 +19,9 @@ from melodex.plans.warehouse import Warehouse
 from melodex.schemas import STAGING_EVENTS, STAGING_SONGS
 from melodex.sources import jsonload, resumable
 from melodex.sources.tables import play_log, read_table, song_records
+from melodex.streaming import common as stream_common
+from melodex.streaming import staging as stream_staging
+from melodex.streaming import star as stream_star
 
 # The month that splits the activity log into two batches for the incremental fact load.
 INCREMENTAL_CUT_MS = 1746057600000  # 2025-05-01 00:00 UTC
@@ -348,3 +351,68 @@ def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tolerant full run: bad documents are quarantined, the star is filled from good rows."""
     lines, files, paths = _raw(spark, data_dir)
     return pipeline.run_etl(Warehouse.fresh(spark), lines, files, paths, quarantine=True)
+
+
+# -- streaming --------------------------------------------------------------------------------
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of ``data_dir`` read as a stream of arriving files."""
+    schema = read_table(spark, data_dir, name).schema
+    return stream_common.read_stream(spark, data_dir, f"{name}.parquet", schema)
+
+
+def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw log lines into staging events (bad lines quarantined), exactly once."""
+    paths = jsonload.path_list(read_table(spark, data_dir, "json_paths"), "events")
+    wh = Warehouse.fresh(spark)
+    query = stream_staging.stream_stage_events(
+        _stream(spark, data_dir, "log_lines"), paths, wh, stream_common.new_checkpoint(spark, "stage_events")
+    )
+    stream_common.run_to_end(query)
+    return stream_staging.staged_events(wh)
+
+
+def stream_daily_plays_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily play counts from streamed log lines, dropping lines later than two days behind."""
+    paths = jsonload.path_list(read_table(spark, data_dir, "json_paths"), "events")
+    return stream_staging.stream_daily_plays(
+        _stream(spark, data_dir, "log_lines"),
+        paths,
+        Warehouse.fresh(spark),
+        stream_common.new_checkpoint(spark, "daily_plays"),
+    )
+
+
+def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_star.stream_songplays(
+        _stream(spark, data_dir, "play_log"),
+        song_records(spark, data_dir),
+        Warehouse.fresh(spark),
+        stream_common.new_checkpoint(spark, "songplays"),
+    )
+
+
+def stream_hourly_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_star.stream_hourly_play_counts(
+        _stream(spark, data_dir, "play_log"), Warehouse.fresh(spark), stream_common.new_checkpoint(spark, "hourly")
+    )
+
+
+def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_star.stream_users_upsert(
+        _stream(spark, data_dir, "play_log"), Warehouse.fresh(spark), stream_common.new_checkpoint(spark, "users")
+    )
+
+
+def stream_songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_star.stream_songs_upsert(
+        _stream(spark, data_dir, "song_records"), Warehouse.fresh(spark), stream_common.new_checkpoint(spark, "songs")
+    )
+
+
+def stream_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark)
+    output = wh.location().rstrip("/") + "/time_stream"
+    stream_star.stream_time_dimension(
+        _stream(spark, data_dir, "play_log"), output, stream_common.new_checkpoint(spark, "time")
+    )
+    return spark.read.parquet(output)

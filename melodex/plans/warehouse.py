@@ -43,6 +43,10 @@ class Warehouse:
         """A new, empty database whose name no earlier run used."""
         return cls(spark, unique_name(prefix), buckets)
 
+    def location(self) -> str:
+        """Storage folder of the database."""
+        return self.spark.catalog.getDatabase(self.database).locationUri
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
