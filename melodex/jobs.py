@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from melodex.plans import analytics, pipeline, quality, star
+from melodex.plans import analytics, graph, pipeline, quality, star
 from melodex.plans.warehouse import Warehouse
 from melodex.schemas import STAGING_EVENTS, STAGING_SONGS
 from melodex.sources import jsonload, resumable
@@ -416,3 +416,12 @@ def stream_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
         _stream(spark, data_dir, "play_log"), output, stream_common.new_checkpoint(spark, "time")
     )
     return spark.read.parquet(output)
+
+
+# -- co-listening graph ------------------------------------------------------------------------
+def artist_colisten_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.artist_components(_facts(spark, data_dir))
+
+
+def artist_colisten_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.artist_rank(_facts(spark, data_dir))
