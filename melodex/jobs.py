@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from melodex.plans import analytics, graph, pipeline, quality, star
+from melodex.plans import analytics, graph, ml, pipeline, quality, star
 from melodex.plans.warehouse import Warehouse
 from melodex.schemas import STAGING_EVENTS, STAGING_SONGS
 from melodex.sources import jsonload, resumable
@@ -425,3 +425,12 @@ def artist_colisten_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_colisten_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.artist_rank(_facts(spark, data_dir))
+
+
+# -- listener models --------------------------------------------------------------------------
+def predict_paid_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.predict_paid_upgrade(play_log(spark, data_dir))
+
+
+def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.user_taste_clusters(_facts(spark, data_dir))
