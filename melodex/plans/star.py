@@ -20,7 +20,6 @@ from melodex.operators.relational import (
     DEFAULT_BROADCAST_ROWS,
     assign_surrogate_key,
     broadcast_if_small,
-    enforce_not_null,
     filter_not_null,
     latest_per_key,
 )
@@ -88,10 +87,23 @@ def songplay_tuples(
         "user_agent",
     )
     if guard:
-        tuples = enforce_not_null(tuples, ["session_id"], "songplays")
+        tuples = _guard_session(tuples)
     return tuples.distinct()
 
 
+def _guard_session(tuples: DataFrame) -> DataFrame:
+    """Make every fact column fail on a matched play without a session.
+
+    Guarding all eight columns keeps the check alive whichever columns a
+    later query keeps, and the condition names ``song_id`` (from the song
+    side, never NULL after matching) so it cannot be pushed below the join
+    onto plays that matched nothing.
+    """
+    bad = F.col("session_id").isNull() & F.col("song_id").isNotNull()
+    msg = F.lit("NULL in required column songplays.session_id")
+    return tuples.select(*[F.when(bad, F.raise_error(msg)).otherwise(F.col(c)).alias(c) for c in FACT_TUPLE])
+
+
 def build_songplays(
     events: DataFrame, songs: DataFrame, hour_mode: str = "floor", start_id: int = 0, guard: bool = True
 ) -> DataFrame:

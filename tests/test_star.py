@@ -127,3 +127,24 @@ def test_null_session_on_a_matched_play_fails_without_writing(spark, songs, tmp_
     with pytest.raises(Exception, match="NULL in required column songplays.session_id"):
         star.build_songplays(events, songs).write.parquet(str(tmp_path / "facts"))
     assert not list(tmp_path.glob("facts/*.parquet"))
+
+
+def test_unmatched_play_without_session_does_not_fail(spark, songs):
+    from melodex.plans import analytics
+
+    rows = [
+        ev(artist="Ann", song="One", length=D1, ts=BASE, user_id=1, session_id=5),
+        ev(artist="Nobody", song="Nothing", length=D1, ts=BASE + 40 * 24 * H, user_id=1, session_id=None),
+    ]
+    events = spark.createDataFrame(rows, STAGING_EVENTS)
+    facts = star.songplay_tuples(events, songs)
+    got = analytics.hourly_activity(facts, star.build_time(events), 2025, 4).collect()
+    assert [r.count_tm for r in got] == [1]
+    assert facts.select("start_time").distinct().count() == 1
+
+
+def test_null_session_guard_survives_column_pruning(spark, songs):
+    rows = [ev(artist="Ann", song="One", length=D1, ts=BASE, user_id=1, session_id=None)]
+    events = spark.createDataFrame(rows, STAGING_EVENTS)
+    with pytest.raises(Exception, match="NULL in required column songplays.session_id"):
+        star.songplay_tuples(events, songs).select("start_time").distinct().collect()
