@@ -93,7 +93,7 @@ def resume_staging_load(
             cond = cond | F.col("file_date").isNull()
         part = dated.where(cond)
         good, bad = jsonload.split_good_bad(part, "line", paths, STAGING_EVENTS, ["file", "line_no", "file_date"])
-        with _dynamic_overwrite(wh.spark):
+        with _dynamic_overwrite(good.sparkSession):
             _insert(wh, good, EVENTS_BY_DAY, overwrite=True)
             _insert(wh, bad, QUARANTINE_BY_DAY, overwrite=True)
         log = part.select("file", "file_date").distinct().withColumn("committed_at", F.current_timestamp())

@@ -58,7 +58,8 @@ def write_batch(wh: Warehouse, df: DataFrame, spec: TableSpec, batch_id: int) ->
     """Replace the ``batch_id`` partition of ``spec`` with ``df`` (idempotent per batch)."""
     wh.create_table(spec)
     rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*spec.columns)
-    with dynamic_overwrite(wh.spark):
+    # A micro-batch runs on its own session clone: set the mode where the write runs.
+    with dynamic_overwrite(rows.sparkSession):
         rows.write.insertInto(wh.name(spec.name), overwrite=True)
 
 

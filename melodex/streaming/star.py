@@ -99,7 +99,7 @@ def _merge_latest(
     current = wh.read(spec.name).join(F.broadcast(touched), "_bucket", "left_semi")
     merged = latest_per_key(current.unionByName(incoming), [key], version).distinct()
     stable = merged.checkpoint(eager=True)
-    with dynamic_overwrite(wh.spark):
+    with dynamic_overwrite(stable.sparkSession):
         stable.select(*spec.columns).write.insertInto(wh.name(spec.name), overwrite=True)
 
 
