@@ -18,7 +18,7 @@ from melodex.plans import analytics, graph, ml, pipeline, quality, star
 from melodex.plans.warehouse import Warehouse
 from melodex.schemas import STAGING_EVENTS, STAGING_SONGS
 from melodex.sources import jsonload, resumable
-from melodex.sources.tables import play_log, read_table, song_records
+from melodex.sources.tables import play_log, read_table, song_records, spread
 from melodex.streaming import common as stream_common
 from melodex.streaming import staging as stream_staging
 from melodex.streaming import star as stream_star
@@ -229,8 +229,8 @@ def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- JSON staging loads -----------------------------------------------------------------
 def _raw(spark: SparkSession, data_dir: str):
-    lines = read_table(spark, data_dir, "log_lines")
-    files = read_table(spark, data_dir, "song_files")
+    lines = spread(read_table(spark, data_dir, "log_lines"))
+    files = spread(read_table(spark, data_dir, "song_files"))
     paths = read_table(spark, data_dir, "json_paths")
     return lines, files, paths
 

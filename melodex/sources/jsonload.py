@@ -87,6 +87,18 @@ def _extract(df: DataFrame, text_col: str, paths: list[str], schema: T.StructTyp
     )
 
 
+def _rows_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, evaluated on ``df``'s computed columns.
+
+    A plain filter on a derived column is pushed below the projections that
+    derive it, and the optimizer then inlines (and repeats) the whole
+    parse-and-convert chain inside the filter. Exploding a zero- or
+    one-element array drops the same rows but stays where it is written.
+    """
+    keep = F.explode(F.when(cond, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", keep.alias("_keep")).drop("_keep")
+
+
 def staged_rows(
     df: DataFrame, text_col: str, paths: list[str], schema: T.StructType, strict: bool = True
 ) -> DataFrame:
@@ -98,8 +110,7 @@ def staged_rows(
     """
     ex = _extract(df, text_col, paths, schema)
     if not strict:
-        ex = ex.where(F.col("_reason").isNull())
-        return ex.select(*schema.fieldNames())
+        return _rows_where(ex, F.col("_reason").isNull()).select(*schema.fieldNames())
     msg = F.concat(
         F.lit("bad input document ("), F.col("_reason"), F.lit(" "), F.coalesce(F.col("_bad_column"), F.lit("")),
         F.lit("): "), F.substring(F.col(text_col), 1, 200),
@@ -114,7 +125,7 @@ def staged_rows(
 def rejections(df: DataFrame, text_col: str, paths: list[str], schema: T.StructType, keys: list[str]) -> DataFrame:
     """Documents the strict load rejects: ``keys`` + reason + bad_column."""
     ex = _extract(df, text_col, paths, schema)
-    return ex.where(F.col("_reason").isNotNull()).select(
+    return _rows_where(ex, F.col("_reason").isNotNull()).select(
         *keys, F.col("_reason").alias("reason"), F.col("_bad_column").alias("bad_column")
     )
 
@@ -124,8 +135,8 @@ def split_good_bad(
 ) -> tuple[DataFrame, DataFrame]:
     """(good rows: ``keys`` + staging columns; quarantined documents: ``keys``, text, reason)."""
     ex = _extract(df, text_col, paths, schema)
-    good = ex.where(F.col("_reason").isNull()).select(*keys, *schema.fieldNames())
-    bad = ex.where(F.col("_reason").isNotNull()).select(*keys, text_col, F.col("_reason").alias("reason"))
+    good = _rows_where(ex, F.col("_reason").isNull()).select(*keys, *schema.fieldNames())
+    bad = _rows_where(ex, F.col("_reason").isNotNull()).select(*keys, text_col, F.col("_reason").alias("reason"))
     return good, bad
 
 

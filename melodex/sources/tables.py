@@ -24,3 +24,14 @@ def play_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed song metadata rows, in staging-songs column order."""
     return read_table(spark, data_dir, "song_records")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when it arrives in fewer.
+
+    Raw text tables that come as one large file would otherwise be parsed
+    by one task; many-file inputs already have enough splits and are left
+    alone, so this adds no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
