@@ -149,12 +149,31 @@ def read_json_text(spark: SparkSession, location: str, whole_file: bool) -> Data
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if whole_file:
-        return reader.option("wholetext", "true").text(location).select(
+        return reader.text(location, wholetext=True).select(
             F.input_file_name().alias("path"), F.col("value").alias("body")
         )
     return reader.text(location).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
 
 
+def load_json_by_paths(
+    spark: SparkSession,
+    location: str,
+    paths: list[str],
+    schema: T.StructType,
+    whole_file: bool,
+    strict: bool = True,
+) -> DataFrame:
+    """Bulk-load JSON files under ``location`` into ``schema`` through ``paths``.
+
+    ``whole_file`` reads one document per file (song files); otherwise one
+    document per line (log files). The path list is checked before any file
+    is read.
+    """
+    check_paths(paths, schema)
+    text = read_json_text(spark, location, whole_file)
+    return staged_rows(text, "body" if whole_file else "line", paths, schema, strict)
+
+
 # -- the two staging loads -------------------------------------------------------------
 def stage_events(lines: DataFrame, paths: list[str], strict: bool = True, text_col: str = "line") -> DataFrame:
     """Activity log lines -> 18 typed staging-event columns."""

@@ -108,3 +108,22 @@ def test_json_round_trip_of_typed_rows(spark, sf0001):
     a = sorted(map(tuple, typed.collect()), key=repr)
     b = sorted(map(tuple, loaded.collect()), key=repr)
     assert a == b
+
+
+def test_load_json_files_from_nested_folders(spark, tmp_path):
+    songs = tmp_path / "song_data" / "A" / "B"
+    songs.mkdir(parents=True)
+    (songs / "TR1.json").write_text('{\n "num_songs": 1, "song_id": "SO1", "duration": 10.123456\n}')
+    (tmp_path / "song_data" / "TR2.json").write_text('{"num_songs": 2, "song_id": "SO2", "year": 1999}')
+    got = jsonload.load_json_by_paths(spark, str(tmp_path / "song_data"), SONG_PATHS, STAGING_SONGS, whole_file=True)
+    assert sorted((r.song_id, r.num_songs, r.duration, r.year) for r in got.collect()) == [
+        ("SO1", 1, Decimal("10.12346"), None),
+        ("SO2", 2, None, 1999),
+    ]
+    logs = tmp_path / "log_data" / "2025" / "03"
+    logs.mkdir(parents=True)
+    (logs / "2025-03-01-events.json").write_text('{"page": "NextSong", "ts": 5}\n\n{"page": "Home"}\n')
+    events = jsonload.load_json_by_paths(spark, str(tmp_path / "log_data"), EVENT_PATHS, STAGING_EVENTS, whole_file=False)
+    assert sorted((r.page, r.ts) for r in events.collect()) == [("Home", None), ("NextSong", 5)]
+    with pytest.raises(ValueError):
+        jsonload.load_json_by_paths(spark, str(tmp_path / "log_data"), EVENT_PATHS[:3], STAGING_EVENTS, False)
