@@ -85,16 +85,23 @@ def _facts(spark: SparkSession, data_dir: str, hour_mode: str = "floor") -> Data
     return star.songplay_tuples(ev, so, hour_mode)
 
 
-def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hourly(spark: SparkSession, data_dir: str, hour_mode: str) -> DataFrame:
     ev, so = _inputs(spark, data_dir)
-    facts = star.songplay_tuples(ev, so, "floor")
-    return analytics.hourly_activity(facts, star.build_time(ev, "floor"), EXAMPLE_YEAR, EXAMPLE_MONTH)
+    lo, hi = analytics.month_play_window(EXAMPLE_YEAR, EXAMPLE_MONTH, hour_mode)
+    # Only events of the month's window can land in it; the range reaches the scan.
+    ev = ev.where((F.col("ts") >= lo) & (F.col("ts") < hi))
+    facts = star.songplay_tuples(ev, so, hour_mode)
+    return analytics.hourly_activity(facts, star.build_time(ev, hour_mode), EXAMPLE_YEAR, EXAMPLE_MONTH)
+
+
+def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song plays per hour of April 2025, oldest hour first."""
+    return _hourly(spark, data_dir, "floor")
 
 
 def hourly_activity_shifted(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev, so = _inputs(spark, data_dir)
-    facts = star.songplay_tuples(ev, so, "shifted")
-    return analytics.hourly_activity(facts, star.build_time(ev, "shifted"), EXAMPLE_YEAR, EXAMPLE_MONTH)
+    """As ``hourly_activity`` over the legacy shifted start times."""
+    return _hourly(spark, data_dir, "shifted")
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,28 @@ def _month_range(year: int, month: int):
     return lo, hi
 
 
+def month_play_window(year: int, month: int, hour_mode: str = "floor") -> tuple[int, int]:
+    """Epoch-ms range [lo, hi) holding every event whose start time falls in the month.
+
+    Floor hours of a month come from events of that month. A shifted start
+    time in month M comes from an hour of the month before M, so the range
+    is that earlier month (a superset; the exact month filter still runs).
+    Filtering raw events by this range lets Parquet skip other months.
+    """
+    import datetime as dt
+
+    def ms(y: int, m: int) -> int:
+        return int((dt.datetime(y, m, 1) - dt.datetime(1970, 1, 1)).total_seconds()) * 1000
+
+    def shift(y: int, m: int, k: int) -> tuple[int, int]:
+        i = y * 12 + (m - 1) + k
+        return i // 12, i % 12 + 1
+
+    if hour_mode == "floor":
+        return ms(year, month), ms(*shift(year, month, 1))
+    return ms(*shift(year, month, -1)), ms(year, month)
+
+
 def filter_calendar_month(time: DataFrame, year: int, month: int) -> DataFrame:
     """Time rows of one calendar month."""
     return time.where((F.col("year") == year) & (F.col("month") == month))

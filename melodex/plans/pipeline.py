@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from melodex.schemas import (
     QUARANTINE_EVENTS_SPEC,
     QUARANTINE_SONGS_SPEC,
     STAGING_EVENTS,
+    STAGING_SONGS,
     TableSpec,
 )
 from melodex.sources import jsonload
@@ -89,12 +91,20 @@ def load_staging(
         wh.append(jsonload.stage_events(lines, event_paths), "staging_events")
         wh.append(jsonload.stage_songs(files, song_paths), "staging_songs")
         return list(STAGING_ORDER)
-    good_events, bad_lines = jsonload.stage_events_with_quarantine(lines, event_paths)
-    wh.append(good_events, "staging_events")
-    wh.append(bad_lines, "quarantine_events")
-    good_songs, bad_files = jsonload.stage_songs_with_quarantine(files, song_paths)
-    wh.append(good_songs, "staging_songs")
-    wh.append(bad_files, "quarantine_songs")
+    for text, paths, schema, keys, good_table, bad_table in (
+        (lines, event_paths, STAGING_EVENTS, ["file", "line_no"], "staging_events", "quarantine_events"),
+        (files, song_paths, STAGING_SONGS, ["path"], "staging_songs", "quarantine_songs"),
+    ):
+        # Both outputs come from one parse: the converted rows are kept
+        # (memory, spilling to disk) for the second write.
+        text_col = "line" if good_table == "staging_events" else "body"
+        parsed = jsonload.extract(text, text_col, paths, schema).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good, bad = jsonload.split_extracted(parsed, text_col, schema, keys)
+            wh.append(good, good_table)
+            wh.append(bad, bad_table)
+        finally:
+            parsed.unpersist()
     return ["staging_events", "staging_songs", "quarantine_events", "quarantine_songs"]
 
 

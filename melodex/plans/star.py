@@ -21,6 +21,7 @@ from melodex.operators.relational import (
     assign_surrogate_key,
     broadcast_if_small,
     filter_not_null,
+    rows_at_most,
     latest_per_key,
 )
 from melodex.schemas import FACT_TUPLE, SONGPLAYS_SPEC
@@ -44,16 +45,23 @@ def matchable_songs(songs: DataFrame) -> DataFrame:
 
 
 def match_plays_to_songs(
-    plays: DataFrame, songs: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    plays: DataFrame,
+    songs: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Inner join of plays to song records on artist name, title and exact duration.
 
     Every (play, song record) pair is kept: unmatched plays vanish and a play
     matching several records fans out. The song side is broadcast when a
-    bounded count proves it small; otherwise both sides shuffle on the three
-    keys and adaptive execution splits hot keys.
+    bounded count proves it small (or when ``broadcast`` says so); otherwise
+    both sides shuffle on the three keys and adaptive execution splits hot
+    keys.
     """
-    s = broadcast_if_small(songs, max_broadcast_rows)
+    if broadcast is None:
+        s = broadcast_if_small(songs, max_broadcast_rows)
+    else:
+        s = F.broadcast(songs) if broadcast else songs
     cond = [
         plays["artist"] == s["artist_name"],
         plays["song"] == s["title"],
@@ -74,8 +82,11 @@ def songplay_tuples(
         "artist", "song", "length", "ts", "user_id", "level", "session_id", "location", "user_agent"
     )
     # Only the columns the fact keeps; repeats of a record cannot add tuples.
-    catalog = matchable_songs(songs).select("artist_name", "title", "duration", "song_id", "artist_id").distinct()
-    pairs = match_plays_to_songs(plays, catalog)
+    records = matchable_songs(songs).select("artist_name", "title", "duration", "song_id", "artist_id")
+    # The size bound is proven on the records themselves (a scan that stops
+    # early), which also bounds their distinct rows.
+    small = rows_at_most(records, DEFAULT_BROADCAST_ROWS)
+    pairs = match_plays_to_songs(plays, records.distinct(), broadcast=small)
     tuples = pairs.select(
         start_time(F.col("ts"), hour_mode).alias("start_time"),
         "user_id",

@@ -134,7 +134,18 @@ def split_good_bad(
     df: DataFrame, text_col: str, paths: list[str], schema: T.StructType, keys: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """(good rows: ``keys`` + staging columns; quarantined documents: ``keys``, text, reason)."""
-    ex = _extract(df, text_col, paths, schema)
+    return split_extracted(_extract(df, text_col, paths, schema), text_col, schema, keys)
+
+
+def extract(df: DataFrame, text_col: str, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Parsed and converted documents with ``_reason`` and ``_bad_column`` (NULL for good ones)."""
+    return _extract(df, text_col, paths, schema)
+
+
+def split_extracted(
+    ex: DataFrame, text_col: str, schema: T.StructType, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Good rows and quarantined documents of an ``extract`` result."""
     good = _rows_where(ex, F.col("_reason").isNull()).select(*keys, *schema.fieldNames())
     bad = _rows_where(ex, F.col("_reason").isNotNull()).select(*keys, text_col, F.col("_reason").alias("reason"))
     return good, bad
