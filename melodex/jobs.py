@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from melodex.operators.relational import DEFAULT_BROADCAST_ROWS, rows_at_most
 from melodex.plans import analytics, graph, ml, pipeline, quality, star
 from melodex.plans.warehouse import Warehouse
 from melodex.schemas import STAGING_EVENTS, STAGING_SONGS
@@ -104,14 +105,21 @@ def hourly_activity_shifted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hourly(spark, data_dir, "shifted")
 
 
+def _catalog_is_small(songs: DataFrame) -> bool:
+    """Dimensions built from song records have at most as many rows as the records."""
+    return rows_at_most(songs, DEFAULT_BROADCAST_ROWS)
+
+
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played artists with their names."""
     ev, so = _inputs(spark, data_dir)
-    return analytics.top_artists(star.songplay_tuples(ev, so), star.build_artists(so))
+    return analytics.top_artists(star.songplay_tuples(ev, so), star.build_artists(so), 10, _catalog_is_small(so))
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played songs with their titles."""
     ev, so = _inputs(spark, data_dir)
-    return analytics.top_songs(star.songplay_tuples(ev, so), star.build_songs(so))
+    return analytics.top_songs(star.songplay_tuples(ev, so), star.build_songs(so), 10, _catalog_is_small(so))
 
 
 def top_artists_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,22 +67,32 @@ def hourly_activity(songplays: DataFrame, time: DataFrame, year: int, month: int
     return counts.orderBy("start_time")
 
 
-def join_counts_to_dimension(counts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Attach dimension rows to per-key counts; repeated dimension rows repeat the count."""
-    return counts.join(broadcast_if_small(dim), key, "inner")
+def join_counts_to_dimension(
+    counts: DataFrame, dim: DataFrame, key: str, broadcast: bool | None = None
+) -> DataFrame:
+    """Attach dimension rows to per-key counts; repeated dimension rows repeat the count.
+
+    ``broadcast`` states a size bound proven elsewhere (for example on the
+    records the dimension is built from); None checks the dimension itself.
+    """
+    if broadcast is None:
+        side = broadcast_if_small(dim)
+    else:
+        side = F.broadcast(dim) if broadcast else dim
+    return counts.join(side, key, "inner")
 
 
-def top_artists(songplays: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
+def top_artists(songplays: DataFrame, artists: DataFrame, k: int = 10, broadcast: bool | None = None) -> DataFrame:
     """The ``k`` most played artists: counts first, names attached, then the limit."""
     counts = songplays.groupBy("artist_id").agg(F.count("artist_id").alias("count_artist"))
-    named = join_counts_to_dimension(counts, artists.select("artist_id", "name"), "artist_id")
+    named = join_counts_to_dimension(counts, artists.select("artist_id", "name"), "artist_id", broadcast)
     return top_k(named.select("artist_id", "name", "count_artist"), "count_artist", k, ["artist_id", "name"])
 
 
-def top_songs(songplays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
+def top_songs(songplays: DataFrame, songs: DataFrame, k: int = 10, broadcast: bool | None = None) -> DataFrame:
     """The ``k`` most played songs with titles, counted before titles are attached."""
     counts = songplays.groupBy("song_id").agg(F.count("song_id").alias("count_song"))
-    named = join_counts_to_dimension(counts, songs.select("song_id", "title"), "song_id")
+    named = join_counts_to_dimension(counts, songs.select("song_id", "title"), "song_id", broadcast)
     return top_k(named.select("song_id", "title", "count_song"), "count_song", k, ["song_id", "title"])
 
 
