@@ -449,3 +449,8 @@ def predict_paid_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.user_taste_clusters(_facts(spark, data_dir))
+
+
+def recommend_songs_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed songs per user from the plays of listeners with similar taste."""
+    return ml.recommend_songs_for_users(_facts(spark, data_dir))

@@ -5,6 +5,8 @@
   from free to paid; scores users whose latest level is free.
 * ``user_taste_clusters``: implicit-feedback ALS on (user, artist, plays)
   gives each user a short taste vector; k-means groups those vectors.
+* ``recommend_songs_for_users``: the songs most played inside a user's
+  taste cluster that the user has not played yet.
 
 Features are built with grouped aggregations (partial aggregation before
 the shuffle), and both estimators train distributed.
@@ -19,7 +21,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from melodex.functions.timeparts import MS_PER_DAY
@@ -127,3 +129,63 @@ def user_taste_clusters(
     )
     model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(factors)
     return model.transform(factors).select("user_id", F.col("cluster").cast("int").alias("cluster"))
+
+
+def cluster_song_ranking(songplays: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(cluster, song_id, score, rank): songs ranked 1, 2, ... by plays of the cluster's users.
+
+    Ties in score go to the smaller song_id. Ranks come from one
+    distributed sort (dense ids minus each cluster's first id), so no task
+    holds a whole cluster.
+    """
+    plays = songplays.join(clusters, "user_id").groupBy("cluster", "song_id").agg(
+        F.count(F.lit(1)).alias("score")
+    )
+    ordered = plays.select("cluster", (-F.col("score")).alias("_neg"), "song_id", "score")
+    ids = assign_surrogate_key(ordered, "_pos", ["cluster", "_neg", "song_id"])
+    first = ids.groupBy("cluster").agg(F.min("_pos").alias("_first"))
+    return ids.join(F.broadcast(first), "cluster").select(
+        "cluster", "song_id", "score", (F.col("_pos") - F.col("_first") + 1).alias("rank")
+    )
+
+
+def recommend_songs(songplays: DataFrame, clusters: DataFrame, k: int = 10) -> DataFrame:
+    """(user_id, song_id, rec_rank, score): the ``k`` best-ranked songs of the user's taste
+    cluster that the user has not played.
+
+    A user needs only the first ``k + j`` ranks of their cluster, where ``j``
+    counts their played songs inside that prefix: with played ranks
+    p_1 < p_2 < ... , ``j`` is the number of i with p_i - i < k. Those ranks
+    are generated per user and joined on (cluster, rank), so the work is
+    linear in users plus fact rows; no user is paired with every song.
+    """
+    ranking = cluster_song_ranking(songplays, clusters)
+    played = songplays.select("user_id", "song_id").distinct().join(clusters, "user_id")
+    played_ranks = played.join(ranking.select("cluster", "song_id", "rank"), ["cluster", "song_id"])
+    order = Window.partitionBy("user_id").orderBy("rank")
+    before = played_ranks.withColumn("_i", F.row_number().over(order))
+    inside = before.where(F.col("rank") - F.col("_i") < k).groupBy("user_id").agg(F.count(F.lit(1)).alias("_j"))
+    sizes = ranking.groupBy("cluster").agg(F.max("rank").alias("_songs"))
+    reach = (
+        clusters.join(inside, "user_id", "left")
+        .join(F.broadcast(sizes), "cluster")
+        .select(
+            "user_id",
+            "cluster",
+            F.least(F.lit(k) + F.coalesce(F.col("_j"), F.lit(0)), F.col("_songs")).alias("_reach"),
+        )
+    )
+    wanted = reach.select("user_id", "cluster", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_reach").cast("bigint"))).alias("rank"))
+    candidates = wanted.join(ranking, ["cluster", "rank"]).join(
+        played.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti"
+    )
+    picks = candidates.withColumn("rec_rank", F.row_number().over(Window.partitionBy("user_id").orderBy("rank")))
+    return picks.where(F.col("rec_rank") <= k).select(
+        "user_id", "song_id", F.col("rec_rank").cast("int").alias("rec_rank"), "score"
+    )
+
+
+def recommend_songs_for_users(songplays: DataFrame, k: int = 10, clusters: int = 8) -> DataFrame:
+    """Ten unplayed songs per user, ranked by plays among listeners of similar taste."""
+    groups = user_taste_clusters(songplays, clusters=clusters)
+    return recommend_songs(songplays, groups, k)

@@ -150,3 +150,28 @@ def test_taste_clusters_separate_disjoint_listeners(spark):
     assert len(got) == 40
     assert len({got[u] for u in range(0, 40, 2)}) == 1 and len({got[u] for u in range(1, 40, 2)}) == 1
     assert got[0] != got[1]
+
+
+def test_recommendations_equal_brute_force(spark):
+    # Invented plays and clusters; the brute force ranks every song per cluster.
+    rng = np.random.default_rng(4)
+    rows, clusters = [], []
+    for u in range(30):
+        clusters.append((u, u % 3))
+        for _ in range(int(rng.integers(1, 25))):
+            rows.append((u, f"S{int(rng.integers(0, 40)):02d}"))
+    facts = spark.createDataFrame(rows, "user_id int, song_id string")
+    groups = spark.createDataFrame(clusters, "user_id int, cluster int")
+    got = defaultdict(list)
+    for r in ml.recommend_songs(facts, groups, k=10).collect():
+        got[r.user_id].append((r.rec_rank, r.song_id, r.score))
+    cluster_of = dict(clusters)
+    score = defaultdict(lambda: defaultdict(int))
+    played = defaultdict(set)
+    for u, s in rows:
+        score[cluster_of[u]][s] += 1
+        played[u].add(s)
+    for u, c in clusters:
+        ranking = sorted(score[c].items(), key=lambda kv: (-kv[1], kv[0]))
+        expected = [(i + 1, s, n) for i, (s, n) in enumerate([kv for kv in ranking if kv[0] not in played[u]][:10])]
+        assert sorted(got.get(u, [])) == expected
