@@ -194,7 +194,7 @@ def near_miss_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     ev, so = _inputs(spark, data_dir)
     facts = star.build_songplays(ev, so)
-    return quality.fact_orphans(facts, star.build_songs(so), star.build_artists(so))
+    return quality.fact_orphans(facts, star.build_songs(so), star.build_artists(so), _catalog_is_small(so))
 
 
 def time_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:

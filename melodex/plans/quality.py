@@ -84,10 +84,18 @@ def near_miss_plays(events: DataFrame, songs: DataFrame, tolerance: str = "0.000
     )
 
 
-def fact_orphans(songplays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Fact rows whose song or artist has no dimension row: missing is 'song', 'artist' or 'both'."""
+def fact_orphans(
+    songplays: DataFrame, songs: DataFrame, artists: DataFrame, broadcast: bool = False
+) -> DataFrame:
+    """Fact rows whose song or artist has no dimension row: missing is 'song', 'artist' or 'both'.
+
+    ``broadcast`` states a proven size bound on the dimensions' key sets;
+    without it the joins shuffle and adaptive execution splits hot keys.
+    """
     song_keys = songs.select("song_id").distinct().withColumn("_has_song", F.lit(True))
     artist_keys = artists.select("artist_id").distinct().withColumn("_has_artist", F.lit(True))
+    if broadcast:
+        song_keys, artist_keys = F.broadcast(song_keys), F.broadcast(artist_keys)
     joined = songplays.select("songplay_id", "song_id", "artist_id").join(song_keys, "song_id", "left").join(
         artist_keys, "artist_id", "left"
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from melodex.functions.timeparts import MS_PER_DAY, epoch_day
 from melodex.plans.warehouse import Warehouse
 from melodex.schemas import QUARANTINE_EVENTS, STAGING_EVENTS
 from melodex.sources import jsonload
@@ -39,36 +41,46 @@ def staged_events(wh: Warehouse) -> DataFrame:
     return wh.read(STREAM_EVENTS.name).select(*STAGING_EVENTS.fieldNames())
 
 
-def stream_daily_plays(
-    lines: DataFrame, paths: list[str], wh: Warehouse, checkpoint: str, lateness: str = "2 days"
-):
-    """Daily play counts from arriving log lines, closed once the watermark passes a day.
+DAILY_PLAYS = batch_spec(
+    "daily_plays_stream", T.StructType([T.StructField("day", T.DateType()), T.StructField("plays", T.LongType())])
+)
+EVENT_TIME_LOG = batch_spec("event_time_log", T.StructType([T.StructField("max_ts", T.LongType())]))
+
+
+def _newest_before(wh: Warehouse, batch_id: int) -> int | None:
+    """Largest event time of the batches before ``batch_id`` (one scalar)."""
+    if not wh.exists(EVENT_TIME_LOG.name):
+        return None
+    log = wh.read(EVENT_TIME_LOG.name).where(F.col("batch_id") < batch_id)
+    return log.agg(F.max("max_ts")).first()[0]
 
-    Event time is the line's ``ts``. The watermark trails the newest event
-    time seen by ``lateness``; a line whose day has already been closed is
-    dropped, and each day's count is emitted once, when it closes
-    (append mode), so state holds only the days still open.
+
+def stream_daily_plays(
+    lines: DataFrame, paths: list[str], wh: Warehouse, checkpoint: str, lateness_ms: int = 2 * MS_PER_DAY
+) -> DataFrame:
+    """Daily play counts from arriving log lines, dropping lines later than ``lateness_ms``.
+
+    The watermark of a micro-batch is the newest event time of all earlier
+    batches minus the lateness; a play whose ``ts`` is older is dropped.
+    Each batch stores its per-day counts and its newest event time under its
+    batch id, so a replayed batch recomputes the same watermark and replaces
+    its own rows. The current count of a day is the sum over batches.
     """
     rows = jsonload.stage_events(lines, paths, strict=False)
-    plays = rows.where((F.col("page") == "NextSong") & F.col("ts").isNotNull())
-    timed = plays.withColumn("event_time", F.timestamp_millis(F.col("ts")))
-    daily = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"))
-        .agg(F.count(F.lit(1)).alias("plays"))
-        .select(
-            F.date_from_unix_date((F.unix_seconds(F.col("window.start")) / 86400).cast("int")).alias("day"),
-            "plays",
-        )
-    )
-    spec = batch_spec("daily_plays_stream", daily.schema)
+    plays = rows.where((F.col("page") == "NextSong") & F.col("ts").isNotNull()).select("ts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(wh, batch, spec, batch_id)
+        newest = _newest_before(wh, batch_id)
+        kept = batch if newest is None else batch.where(F.col("ts") >= F.lit(newest - lateness_ms))
+        counts = kept.groupBy(epoch_day("ts").alias("day")).agg(F.count(F.lit(1)).alias("plays"))
+        write_batch(wh, counts, DAILY_PLAYS, batch_id)
+        write_batch(wh, batch.agg(F.max("ts").alias("max_ts")), EVENT_TIME_LOG, batch_id)
 
-    query = daily.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    query = plays.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     run_to_end(query.trigger(availableNow=True).start())
-    return wh.read(spec.name).select("day", "plays") if wh.exists(spec.name) else daily.sparkSession.createDataFrame(
-        [], "day date, plays bigint"
-    )
+    return daily_play_counts(wh)
+
 
+def daily_play_counts(wh: Warehouse) -> DataFrame:
+    wh.create_table(DAILY_PLAYS)
+    return wh.read(DAILY_PLAYS.name).groupBy("day").agg(F.sum("plays").cast("bigint").alias("plays"))

@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the batch builders, also across restarts with new files."""
 
 import tempfile
+import time
 
 import pytest
 
@@ -85,3 +86,43 @@ def test_stream_staging_equals_batch_quarantine_load(spark, sf0001, split_inputs
         common.run_to_end(staging.stream_stage_events(stream(spark, f"{folder}/lines", lines.schema, 2), paths, wh, ckpt))
     good, _ = jsonload.stage_events_with_quarantine(lines, paths)
     assert rows(staging.staged_events(wh)) == rows(good.drop("file", "line_no"))
+
+
+def test_daily_plays_under_watermark_report_every_day(spark, sf0001, split_inputs):
+    folder, play_log, lines = split_inputs
+    paths = jsonload.path_list(spark.read.parquet(f"{sf0001}/json_paths.parquet"), "events")
+    got = staging.stream_daily_plays(
+        stream(spark, f"{folder}/lines", lines.schema), paths, Warehouse.fresh(spark, "s"), common.new_checkpoint(spark, "d")
+    )
+    good, _ = jsonload.stage_events_with_quarantine(lines, paths)
+    from melodex.functions.timeparts import epoch_day
+
+    plays = good.where("page = 'NextSong' and ts is not null")
+    expected = plays.groupBy(epoch_day("ts").alias("day")).count()
+    # One batch holds every line, so no line is later than the watermark.
+    assert rows(got) == rows(expected)
+
+
+def test_daily_plays_drop_lines_behind_the_watermark(spark, tmp_path):
+    day = 86_400_000
+    base = 20_000 * day
+
+    def line(ts):
+        return ('{"page": "NextSong", "ts": %d}' % ts,)
+
+    # Invented log lines: the second file holds one line far behind the newest event time.
+    spark.createDataFrame([line(base + 10 * day), line(base + 10 * day + 5)], "line string").coalesce(1).write.parquet(
+        str(tmp_path / "in" / "a")
+    )
+    time.sleep(1.5)  # files are taken in modification-time order
+    spark.createDataFrame([line(base), line(base + 10 * day + 9)], "line string").coalesce(1).write.parquet(
+        str(tmp_path / "in" / "b")
+    )
+    from tests.test_jsonload import EVENT_PATHS
+
+    src = (
+        spark.readStream.schema("line string").option("maxFilesPerTrigger", "1")
+        .option("recursiveFileLookup", "true").parquet(str(tmp_path / "in"))
+    )
+    got = staging.stream_daily_plays(src, EVENT_PATHS, Warehouse.fresh(spark, "s"), common.new_checkpoint(spark, "w"))
+    assert [(r.day.toordinal() - 719163, r.plays) for r in got.collect()] == [(20_010, 3)]
