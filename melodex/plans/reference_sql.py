@@ -56,6 +56,20 @@ JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "repeated_log_rows": ("repeated_activity_rows", (), "floor"),
     "session_summary": ("listening_sessions", (), "floor"),
     "audit_star_keys": ("star_key_audit", ("songplays", "users", "songs", "artists", "time_dim"), "floor"),
+    "write_songplays_layout": ("songplays_fact", (), "floor"),
+    "append_songplays_incremental": ("songplays_fact", (), "floor"),
+    "populate_star": ("star_row_counts", ("songplays", "users", "songs", "artists", "time_dim"), "floor"),
+    "populate_star_overwrite": ("star_row_counts", ("songplays", "users", "songs", "artists", "time_dim"), "floor"),
+    "rerun_populate_append": (
+        "star_row_counts_after_two_fills",
+        ("songplays", "users", "songs", "artists", "time_dim"),
+        "floor",
+    ),
+    "write_dimension_layout": ("dimension_row_counts", ("users", "songs", "artists", "time_dim"), "floor"),
+    "stream_hourly_play_counts": ("hourly_play_counts", (), "floor"),
+    "stream_users_upsert": ("users_dimension", (), "floor"),
+    "stream_songs_upsert": ("songs_dimension", (), "floor"),
+    "stream_time_dimension": ("time_dimension", (), "floor"),
     "required_column_check": (
         "required_column_nulls",
         ("songplays", "users", "songs", "artists", "time_dim"),
