@@ -70,6 +70,13 @@ JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "stream_users_upsert": ("users_dimension", (), "floor"),
     "stream_songs_upsert": ("songs_dimension", (), "floor"),
     "stream_time_dimension": ("time_dimension", (), "floor"),
+    "validate_log_lines": ("rejected_log_lines", (), "floor"),
+    "validate_song_files": ("rejected_song_files", (), "floor"),
+    "stage_events_with_quarantine": ("staged_event_lines", (), "floor"),
+    "stage_songs_with_quarantine": ("staged_song_files", (), "floor"),
+    "stream_stage_events": ("staged_event_lines", (), "floor"),
+    "resume_staging_load": ("staged_event_lines", (), "floor"),
+    "late_arrival_report": ("log_file_arrivals", (), "floor"),
     "required_column_check": (
         "required_column_nulls",
         ("songplays", "users", "songs", "artists", "time_dim"),
