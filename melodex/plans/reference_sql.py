@@ -70,6 +70,7 @@ JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "stream_users_upsert": ("users_dimension", (), "floor"),
     "stream_songs_upsert": ("songs_dimension", (), "floor"),
     "stream_time_dimension": ("time_dimension", (), "floor"),
+    "artist_colisten_components": ("colisten_components", ("songplays",), "floor"),
     "validate_log_lines": ("rejected_log_lines", (), "floor"),
     "validate_song_files": ("rejected_song_files", (), "floor"),
     "stage_events_with_quarantine": ("staged_event_lines", (), "floor"),
@@ -104,6 +105,8 @@ def compose(name: str, star_tables: tuple[str, ...] = (), hour_mode: str = "floo
         builders.update(SHIFTED_STAR_SQL)
     ctes = ",\n".join(f"{t} AS (\n{_body(builders[t])}\n)" for t in star_tables)
     body = _body(name)
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {ctes},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
