@@ -1,6 +1,6 @@
 """End-to-end runs: staging loads, star fills and the full ETL.
 
-The order follows the warehouse's contract: staging events, staging
+Tables are filled in a fixed order: staging events, staging
 songs, then songplays, users, songs, artists and time. Each step is one
 write job; a failure stops the run and leaves earlier writes in place.
 

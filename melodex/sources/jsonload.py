@@ -166,6 +166,28 @@ def read_json_text(spark: SparkSession, location: str, whole_file: bool) -> Data
     return reader.text(location).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
 
 
+def coerce_to_schema(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
+    """Convert text columns named like ``schema``'s fields to its types with the load rules.
+
+    ``""`` is NULL for numbers, integers reject fractions, decimals round
+    half away from zero. With ``strict`` a value that does not convert fails
+    the job evaluating the result; otherwise it becomes NULL.
+    """
+    values, bads = [], []
+    for f in schema.fields:
+        text = F.col(f.name).cast("string")
+        conv = convert(F.when(text.isNotNull(), F.lit("STRING")), text, f.dataType)
+        values.append((f, conv.value.cast(f.dataType)))
+        bads.append((f.name, conv.bad))
+    if not strict:
+        return df.select(*[v.alias(f.name) for f, v in values])
+    first_bad = F.coalesce(*[F.when(b, F.lit(n)) for n, b in bads])
+    msg = F.concat(F.lit("value does not convert in column "), first_bad)
+    return df.select(
+        *[F.when(first_bad.isNotNull(), F.raise_error(msg)).otherwise(v).cast(f.dataType).alias(f.name) for f, v in values]
+    )
+
+
 def load_json_by_paths(
     spark: SparkSession,
     location: str,

@@ -127,3 +127,17 @@ def test_load_json_files_from_nested_folders(spark, tmp_path):
     assert sorted((r.page, r.ts) for r in events.collect()) == [("Home", None), ("NextSong", 5)]
     with pytest.raises(ValueError):
         jsonload.load_json_by_paths(spark, str(tmp_path / "log_data"), EVENT_PATHS[:3], STAGING_EVENTS, False)
+
+
+def test_coerce_text_columns_to_schema(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("d", T.DecimalType(9, 5)),
+                           T.StructField("s", T.StringType())])
+    df = spark.createDataFrame([("3", "1.000005", "x"), ("", None, None), ("1.74E3", "-2.5", "")], "n string, d string, s string")
+    got = [tuple(r) for r in jsonload.coerce_to_schema(df, schema).collect()]
+    assert got == [(3, Decimal("1.00001"), "x"), (None, None, None), (1740, Decimal("-2.50000"), "")]
+    bad = spark.createDataFrame([("3.5", "1", "x")], "n string, d string, s string")
+    with pytest.raises(Exception, match="value does not convert in column n"):
+        jsonload.coerce_to_schema(bad, schema).collect()
+    assert jsonload.coerce_to_schema(bad, schema, strict=False).first().n is None
