@@ -126,3 +126,22 @@ def test_daily_plays_drop_lines_behind_the_watermark(spark, tmp_path):
     )
     got = staging.stream_daily_plays(src, EVENT_PATHS, Warehouse.fresh(spark, "s"), common.new_checkpoint(spark, "w"))
     assert [(r.day.toordinal() - 719163, r.plays) for r in got.collect()] == [(20_010, 3)]
+
+
+def test_stream_songplays_stops_without_writing_an_unsessioned_match(spark, sf0001, tmp_path):
+    from melodex.schemas import STAGING_EVENTS
+    from tests.test_star import ev
+
+    songs = spark.read.parquet(f"{sf0001}/song_records.parquet")
+    s = songs.where("song_id is not null and artist_id is not null and duration is not null").first()
+    rows = [
+        ev(artist=s.artist_name, song=s.title, length=s.duration, ts=1_745_000_000_000, user_id=1, session_id=None),
+        ev(artist=s.artist_name, song=s.title, length=s.duration, ts=1_745_000_000_000, user_id=2, session_id=7),
+    ]
+    spark.createDataFrame(rows, STAGING_EVENTS).coalesce(1).write.parquet(str(tmp_path / "plays"))
+    wh = Warehouse.fresh(spark, "s")
+    with pytest.raises(Exception, match="session_id"):
+        sstar.stream_songplays(
+            stream(spark, str(tmp_path / "plays"), STAGING_EVENTS), songs, wh, common.new_checkpoint(spark, "n")
+        )
+    assert not wh.exists(sstar.SONGPLAYS_STREAM.name) or wh.read(sstar.SONGPLAYS_STREAM.name).count() == 0
