@@ -147,6 +147,11 @@ def artist_listener_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.artist_listener_counts(_facts(spark, data_dir))
 
 
+def artist_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist and week: listeners and those who return the next week."""
+    return analytics.artist_weekly_retention(_facts(spark, data_dir))
+
+
 def approx_listeners_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_listeners_per_artist(_facts(spark, data_dir))
 

@@ -7,7 +7,7 @@ side with a proven size bound or is left to a shuffled join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from melodex.functions.timeparts import epoch_day, hour_bucket
@@ -203,3 +203,26 @@ def hourly_play_counts(events: DataFrame) -> DataFrame:
     """All plays (anonymous, unmatched and repeated ones too) per floored UTC hour."""
     plays = events.where((F.col("page") == "NextSong") & F.col("ts").isNotNull())
     return plays.groupBy(hour_bucket("ts").alias("start_time")).agg(F.count(F.lit(1)).alias("plays"))
+
+
+def week_start(t: Column) -> Column:
+    """Monday of the ISO week of a TIMESTAMP_NTZ, as a date (no time zone involved)."""
+    day = F.to_date(t)
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
+
+
+def artist_weekly_retention(songplays: DataFrame) -> DataFrame:
+    """Per artist and ISO week: listeners, and how many of them play the artist again the next week.
+
+    Activity is reduced to distinct (artist, user, week) first; the next-week
+    check is an equi-join on all three, so a popular artist's listeners are
+    spread over the join by user.
+    """
+    active = songplays.select("artist_id", "user_id", week_start(F.col("start_time")).alias("week_start")).distinct()
+    following = active.select("artist_id", "user_id", F.date_sub("week_start", 7).alias("week_start")).withColumn(
+        "_back", F.lit(True)
+    )
+    joined = active.join(following, ["artist_id", "user_id", "week_start"], "left")
+    return joined.groupBy("artist_id", "week_start").agg(
+        F.count(F.lit(1)).alias("listeners"), F.count("_back").alias("retained")
+    )

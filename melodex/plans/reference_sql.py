@@ -71,6 +71,7 @@ JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "stream_songs_upsert": ("songs_dimension", (), "floor"),
     "stream_time_dimension": ("time_dimension", (), "floor"),
     "artist_colisten_components": ("colisten_components", ("songplays",), "floor"),
+    "artist_weekly_retention": ("artist_week_retention", ("songplays",), "floor"),
     "validate_log_lines": ("rejected_log_lines", (), "floor"),
     "validate_song_files": ("rejected_song_files", (), "floor"),
     "stage_events_with_quarantine": ("staged_event_lines", (), "floor"),
