@@ -227,6 +227,11 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.session_summary(play_log(spark, data_dir))
 
 
+def cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who cancelled, with their level then and their activity before."""
+    return quality.cancelled_users(play_log(spark, data_dir))
+
+
 def _star_candidates(spark: SparkSession, data_dir: str, guard: bool = True) -> dict[str, DataFrame]:
     ev, so = _inputs(spark, data_dir)
     return {

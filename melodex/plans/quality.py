@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from melodex.functions.timeparts import calendar_parts, epoch_day, hour_bucket, shift_hour
-from melodex.operators.relational import audit_primary_key, filter_not_null, null_counts
+from melodex.operators.relational import audit_primary_key, broadcast_if_small, filter_not_null, null_counts
 from melodex.plans.star import filter_plays, latest_song_records, matchable_plays, matchable_songs, match_plays_to_songs
 from melodex.schemas import STAR_TABLES
 
@@ -237,3 +237,43 @@ def late_arrivals(staged_with_files: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
         F.col("max_late_days").cast("int").alias("max_late_days"),
     )
+
+
+CANCEL_PAGE = "Cancellation Confirmation"
+
+
+def cancelled_users(events: DataFrame) -> DataFrame:
+    """Users who confirmed a cancellation: when, at which level, and their activity before it.
+
+    cancelled_at is the first confirmation's ``ts``; level is the smallest
+    level on rows at that time; plays_before counts play rows (repeats too)
+    and sessions_before distinct sessions of rows logged strictly earlier.
+    """
+    rows = filter_not_null(events, ["user_id", "ts"])
+    first = rows.where(F.col("page") == CANCEL_PAGE).groupBy("user_id").agg(F.min("ts").alias("cancelled_at"))
+    # One row per cancelled user; broadcast when a bounded count proves it small,
+    # so a very active user's rows need not meet in one join task.
+    first = broadcast_if_small(first)
+    at_cancel = rows.join(first, "user_id").where(F.col("ts") == F.col("cancelled_at")).groupBy("user_id").agg(
+        F.min("level").alias("level")
+    )
+    before = (
+        rows.join(first, "user_id")
+        .where(F.col("ts") < F.col("cancelled_at"))
+        .groupBy("user_id")
+        .agg(
+            F.count_if(F.col("page") == "NextSong").alias("plays_before"),
+            F.count_distinct("session_id").alias("sessions_before"),
+        )
+    )
+    return (
+        first.join(at_cancel, "user_id", "left")
+        .join(before, "user_id", "left")
+        .select(
+            "user_id",
+            "cancelled_at",
+            "level",
+            F.coalesce("plays_before", F.lit(0)).cast("bigint").alias("plays_before"),
+            F.coalesce("sessions_before", F.lit(0)).cast("bigint").alias("sessions_before"),
+        )
+    )

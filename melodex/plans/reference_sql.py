@@ -72,6 +72,7 @@ JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "stream_time_dimension": ("time_dimension", (), "floor"),
     "artist_colisten_components": ("colisten_components", ("songplays",), "floor"),
     "artist_weekly_retention": ("artist_week_retention", ("songplays",), "floor"),
+    "cancelled_users": ("cancelled_listeners", (), "floor"),
     "validate_log_lines": ("rejected_log_lines", (), "floor"),
     "validate_song_files": ("rejected_song_files", (), "floor"),
     "stage_events_with_quarantine": ("staged_event_lines", (), "floor"),
