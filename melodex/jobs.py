@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from melodex.operators.relational import DEFAULT_BROADCAST_ROWS, rows_at_most
 from melodex.plans import analytics, graph, ml, pipeline, quality, star
 from melodex.plans.warehouse import Warehouse
-from melodex.schemas import STAGING_EVENTS, STAGING_SONGS
 from melodex.sources import jsonload, resumable
 from melodex.sources.tables import play_log, read_table, song_records, spread
 from melodex.streaming import common as stream_common

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from melodex.functions.timeparts import calendar_parts, epoch_day, hour_bucket, shift_hour
 from melodex.operators.relational import audit_primary_key, broadcast_if_small, filter_not_null, null_counts
-from melodex.plans.star import filter_plays, latest_song_records, matchable_plays, matchable_songs, match_plays_to_songs
+from melodex.plans.star import latest_song_records, match_plays_to_songs, matchable_plays, matchable_songs
 from melodex.schemas import STAR_TABLES
 
 MATCH_KEYS = ("artist", "song", "length")
