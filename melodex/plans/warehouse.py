@@ -22,7 +22,6 @@ from melodex.operators.relational import enforce_not_null
 from melodex.schemas import ALL_TABLES, SPECS, TableSpec
 from melodex.session import unique_name
 
-DEFAULT_BUCKETS = 8
 
 
 def _ddl_type(dt) -> str:
@@ -32,14 +31,16 @@ def _ddl_type(dt) -> str:
 class Warehouse:
     """A database of warehouse tables with layout-aware writes."""
 
-    def __init__(self, spark: SparkSession, database: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, database: str, buckets: int | None = None):
+        """``buckets`` defaults to the session's shuffle parallelism, which a
+        cluster sizes to its data, so bucket files grow with the cluster."""
         self.spark = spark
         self.database = database
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, prefix: str = "melodex", buckets: int = DEFAULT_BUCKETS) -> Warehouse:
+    def fresh(cls, spark: SparkSession, prefix: str = "melodex", buckets: int | None = None) -> Warehouse:
         """A new, empty database whose name no earlier run used."""
         return cls(spark, unique_name(prefix), buckets)
 
