@@ -121,9 +121,14 @@ USER_STATE = TableSpec(
 
 
 def stream_users_upsert(
-    events: DataFrame, wh: Warehouse, checkpoint: str, buckets: int = 64
+    events: DataFrame, wh: Warehouse, checkpoint: str, buckets: int | None = None
 ) -> DataFrame:
-    """Keep each user's rows at the largest play time seen so far, ties kept."""
+    """Keep each user's rows at the largest play time seen so far, ties kept.
+
+    The state table is hash-partitioned into ``buckets`` (default: the
+    warehouse's bucket count); a batch rewrites only the partitions it touches.
+    """
+    buckets = buckets or wh.buckets
     plays = star.filter_plays(events).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     rows = plays.select("user_id", "ts", "first_name", "last_name", "gender", "level")
 
@@ -160,7 +165,9 @@ SONG_STATE = TableSpec(
 )
 
 
-def stream_songs_upsert(records: DataFrame, wh: Warehouse, checkpoint: str, buckets: int = 64) -> DataFrame:
+def stream_songs_upsert(
+    records: DataFrame, wh: Warehouse, checkpoint: str, buckets: int | None = None
+) -> DataFrame:
     """Keep each song's records at the largest version seen so far; returns the songs rows.
 
     The artists dimension is derived from the same kept records
@@ -169,6 +176,7 @@ def stream_songs_upsert(records: DataFrame, wh: Warehouse, checkpoint: str, buck
     rows = records.where(
         F.col("song_id").isNotNull() & F.col("artist_id").isNotNull() & F.col("num_songs").isNotNull()
     ).select(*[f.name for f in SONG_STATE.schema.fields if f.name != "_bucket"])
+    buckets = buckets or wh.buckets
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _merge_latest(wh, batch, SONG_STATE, "song_id", "num_songs", buckets)
