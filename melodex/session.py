@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around; apply them when building a session.
 RECOMMENDED_CONF = {
@@ -40,3 +40,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new table in the shared checkpoint folder and read it back.
+
+    Later steps then neither recompute it nor depend on the executors that
+    made it, and joins plan with its real size.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{unique_name(name)}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
