@@ -14,6 +14,7 @@ the corpus are therefore checked; those that collide are given another key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,24 +35,26 @@ FIRST_NAMES = {
 _TITLES = "|".join(t for titles in HONORIFICS.values() for t in sorted(titles, key=len, reverse=True))
 _SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,2}[=:]\s{0,2}[\"']?"
 
-# What is detected, in order of precedence. Every pattern starts at a bounded look behind and repeats
-# possessively or a bounded number of times, so that long runs of one kind of character cost no more than others.
+# What is detected, in order of precedence, each at the start of a word. Repetitions are possessive or bounded, so that
+# long runs of one kind of character cost no more than others.
 ENTITIES = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}",
-    "secret": rf"(?<![\p{{L}}\p{{N}}]){_SECRET_WORD}[A-Za-z0-9+/_-]{{8,512}}+"
-    r"|(?<![\p{L}\p{N}])(?i:AKIA|ASIA)[A-Za-z0-9]{16}(?![\p{L}\p{N}])"
-    r"|(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}+(?![\p{L}\p{N}])",
-    "address": r"(?<![\p{L}\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-    r"|(?<![\p{L}\d+])\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)",
-    "number": r"(?<![\p{L}\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\d])",
-    "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
-    "name": rf"(?<![\p{{L}}\d])(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}{{1,40}}+(?:[ -]\p{{Lu}}\p{{Ll}}{{1,40}}+)?",
+    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}",
+    "secret": rf"{_SECRET_WORD}[A-Za-z0-9+/_-]{{8,512}}+"
+    r"|(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\p{N}])"
+    r"|(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,128}+(?![\p{L}\p{N}])",
+    "address": r"(?<!\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "phone": r"(?<!\+)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+    r"|(?<!\+)\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)",
+    "number": r"(?<!\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\d])",
+    "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
+    "name": rf"(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}{{1,40}}+(?:[ -]\p{{Lu}}\p{{Ll}}{{1,40}}+)?",
 }
-DETECT = "|".join(f"(?:{p})" for p in ENTITIES.values())
+DETECT = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(ENTITIES.values())})"
+# Every entity holds one of these; texts without any need no closer look.
+SIGNS = rf"[0-9@=:]|AKIA|ASIA|(?:{_TITLES})[. ]"
 # The start and the end of a match that stay as they are, by kind: country code, key word, title, top-level domain.
 KEPT_START = {
-    "secret": rf"^(?:{_SECRET_WORD}|(?i:AKIA|ASIA)(?=[A-Za-z0-9]{{16}}$))",
+    "secret": rf"^(?:{_SECRET_WORD}|(?:AKIA|ASIA)(?=[A-Z0-9]{{16}}$))",
     "phone": r"^\+\d{1,3}(?=[ .(-])",
     "account": r"^[A-Z]{2}",
     "name": rf"^(?:{_TITLES})\.? ",
@@ -69,6 +72,11 @@ def _text(value: str) -> Column:
     return F.lit(value)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _letters(value: Column) -> Column:
     """The characters that a surrogate changes, in lower case."""
     return F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", ""))
@@ -80,34 +88,44 @@ def _shift(key: Column, *parts: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
-def _moved(char: Column, by: Column, hexadecimal: Column) -> Column:
-    rows = F.when(hexadecimal, F.array(_text(HEX))).otherwise(F.array(*map(_text, LETTERS)))
-    row = F.get(F.filter(rows, lambda r: F.instr(r, char) > 0), F.lit(0))
-    place = F.pmod(F.instr(row, char) - 1 + by, F.length(row)).cast("int") + 1
-    return F.coalesce(F.substr(row, place, F.lit(1)), char)
+def _moved(char: Column, by: Column, rows: Column) -> Column:
+    """``char`` moved along the row that holds it; a character of no row stays."""
+    def along(row: Column) -> Column:
+        place = F.pmod(F.instr(row, char) - 1 + by, F.length(row)).cast("int") + 1
+        return F.when(row.isNull(), char).otherwise(F.substr(row, place, F.lit(1)))
+
+    return _let(F.get(F.filter(rows, lambda r: F.instr(r, char) > 0), F.lit(0)), along)
 
 
 def _permuted(letters: Column, key: Column) -> Column:
     """A keyed permutation of the strings that have the same kinds of letters in the same places."""
+    def both_ways(rows: Column) -> Column:
+        ahead = F.transform(
+            F.split(letters, ""), lambda c, i: _moved(c, _shift(key, F.lit("ahead"), F.substr(letters, F.lit(1), i)), rows)
+        )
+        return _let(F.concat_ws("", ahead), lambda a: F.concat_ws("", F.transform(
+            F.split(a, ""), lambda c, i: _moved(c, _shift(key, F.lit("back"), F.substr(a, i + 2)), rows)
+        )))
+
     hexadecimal = letters.rlike("^[0-9a-f]{32,}$")
-    ahead = F.concat_ws("", F.transform(
-        F.split(letters, ""), lambda c, i: _moved(c, _shift(key, F.lit("ahead"), F.substr(letters, F.lit(1), i)), hexadecimal)
-    ))
-    # The second pass reads the result of the first, bound to a name so that it is computed once.
-    back = F.transform(F.array(ahead), lambda a: F.concat_ws("", F.transform(
-        F.split(a, ""), lambda c, i: _moved(c, _shift(key, F.lit("back"), F.substr(a, i + 2)), hexadecimal)
-    )))
-    return F.get(back, F.lit(0))
+    return _let(F.when(hexadecimal, F.array(_text(HEX))).otherwise(F.array(*map(_text, LETTERS))), both_ways)
 
 
 def _laid_over(value: Column, letters: Column) -> Column:
     """``letters`` in the places, and in the case, of the letters and digits of ``value``."""
-    def place(char: Column, i: Column) -> Column:
-        at = F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
-        new = F.substr(letters, at, F.lit(1))
-        return F.when(~char.rlike(r"[\p{L}\p{N}]"), char).when(char.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
+    def write(new: Column) -> Column:
+        def place(char: Column, i: Column) -> Column:
+            at = F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
+            letter = F.substr(new, at, F.lit(1))
+            return F.when(~char.rlike(r"[\p{L}\p{N}]"), char).when(char.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
 
-    return F.concat_ws("", F.transform(F.split(value, ""), place))
+        return F.concat_ws("", F.transform(F.split(value, ""), place))
+
+    return _let(letters, write)
+
+
+def _changed(value: Column, key: Column) -> Column:
+    return _laid_over(value, _let(_letters(value), lambda letters: _permuted(letters, key)))
 
 
 def _kind(match: Column) -> Column:
@@ -141,18 +159,18 @@ def _name(title: Column, value: Column, key: Column) -> Column:
         pool = F.when((gender == g) & (script == s), F.array(*map(_text, names))).otherwise(pool)
     first = F.get(pool, F.pmod(_shift(key, F.lower(words[0])), F.size(pool)).cast("int"))
     last = F.element_at(words, -1)
-    changed = _laid_over(last, _permuted(_letters(last), key))
+    changed = _let(last, lambda surname: _changed(surname, key))
     return F.when(F.size(words) > 1, F.concat(first, F.substr(value, F.length(words[0]) + 1, F.lit(1)), changed)).otherwise(changed)
 
 
 def _entity(match: Column) -> Column:
     """Kind, kept start and end, and the value between them, of one match."""
-    def split(m: Column) -> Column:
-        start, end = _by_kind(m["kind"], KEPT_START, m["text"]), _by_kind(m["kind"], KEPT_END, m["text"])
-        value = F.substr(m["text"], F.length(start) + 1, F.length(m["text"]) - F.length(start) - F.length(end))
-        return F.struct(m["kind"].alias("kind"), start.alias("start"), value.alias("value"), end.alias("end"))
+    def split(kind: Column) -> Column:
+        start, end = _by_kind(kind, KEPT_START, match), _by_kind(kind, KEPT_END, match)
+        value = F.substr(match, F.length(start) + 1, F.length(match) - F.length(start) - F.length(end))
+        return F.struct(kind.alias("kind"), start.alias("start"), value.alias("value"), end.alias("end"))
 
-    return F.get(F.transform(F.array(F.struct(_kind(match).alias("kind"), match.alias("text"))), split), F.lit(0))
+    return _let(_kind(match), split)
 
 
 def _identity(entity: Column) -> Column:
@@ -163,17 +181,18 @@ def _identity(entity: Column) -> Column:
 
 def _surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of an entity's value; another ``attempt`` gives another one."""
-    keyed = F.concat_ws("\n", _text(key), entity["kind"], attempt.cast("string"))
     value = entity["value"]
-    return (
-        F.when(entity["kind"] == "address", _address(value, keyed))
+    return _let(
+        F.concat_ws("\n", _text(key), entity["kind"], attempt.cast("string")),
+        lambda keyed: F.when(entity["kind"] == "address", _address(value, keyed))
         .when(entity["kind"] == "name", _name(entity["start"], value, keyed))
-        .otherwise(_laid_over(value, _permuted(_letters(value), keyed)))
+        .otherwise(_changed(value, keyed)),
     )
 
 
 def _found(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, _text(DETECT), F.lit(0)), _entity)
+    matches = F.when(text.rlike(SIGNS), F.regexp_extract_all(text, _text(DETECT), F.lit(0)))
+    return F.transform(F.coalesce(matches, F.array().cast("array<string>")), _entity)
 
 
 def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
@@ -188,9 +207,9 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
     while True:
         e = F.col("entity")
         replaced = F.struct(e["kind"].alias("kind"), e["start"].alias("start"), _surrogate(e, key, F.col("attempt")).alias("value"), e["end"].alias("end"))
-        made = stored(current.withColumn("new", replaced).select("identity", "entity", "attempt", _identity(F.col("new")).alias("made")), "surrogates")
+        made = stored(current.select("identity", "entity", "attempt", _let(replaced, _identity).alias("made")), "surrogates")
         rank = F.row_number().over(Window.partitionBy("made").orderBy("identity"))
-        clash = made.withColumn("rank", rank).join(real, "made", "left").where(F.col("rank").gt(1) | F.col("real"))
+        clash = made.withColumn("rank", rank).join(real, "made", "left").where((F.col("rank") > 1) | F.coalesce("real", F.lit(False)))
         taken = stored(clash.select("identity"), "taken_surrogates")
         if taken.isEmpty():
             return made.where("attempt > 0").select("identity", "attempt")
@@ -211,7 +230,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", id_
     """
     text = F.col(text_col)
     entities = (
-        docs.select(F.explode(_found(text)).alias("entity"))
+        docs.select(F.explode_outer(_found(text)).alias("entity"))
+        .where("entity is not null")
         .select(_identity(F.col("entity")).alias("identity"), "entity")
         .groupBy("identity")
         .agg(F.min("entity").alias("entity"))
@@ -220,9 +240,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", id_
     attempts, source = F.create_map().cast("map<string,int>"), docs
     if not moved.isEmpty():
         # Only documents that mention a moved entity get a map of attempts.
-        mentions = docs.select(F.col(id_col).alias("_mention"), F.explode(_found(text)).alias("entity"))
+        mentions = docs.select(F.col(id_col).alias("_mention"), F.explode_outer(_found(text)).alias("entity"))
         own = (
-            mentions.select("_mention", _identity(F.col("entity")).alias("identity"))
+            mentions.where("entity is not null")
+            .select("_mention", _identity(F.col("entity")).alias("identity"))
             .distinct()
             .join(moved, "identity")
             .groupBy("_mention")
@@ -235,9 +256,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", id_
         attempt = F.coalesce(F.try_element_at(attempts, _identity(entity)), F.lit(0))
         return F.concat(entity["start"], _surrogate(entity, key, attempt), entity["end"])
 
-    between = F.split(text, DETECT, -1)
-    new = F.concat_ws("", F.flatten(F.zip_with(
-        between, F.transform(_found(text), written), lambda gap, entity: F.array(gap, F.coalesce(entity, F.lit("")))
-    )))
-    replaced = F.when(text.rlike(DETECT), new).otherwise(text)
+    def rewritten(entities: Column) -> Column:
+        pieces = F.zip_with(
+            F.split(text, DETECT, -1), F.transform(entities, written), lambda gap, new: F.array(gap, F.coalesce(new, F.lit("")))
+        )
+        return F.when(F.size(entities) > 0, F.concat_ws("", F.flatten(pieces))).otherwise(text)
+
+    replaced = _let(_found(text), rewritten)
     return source.select(*[replaced.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
