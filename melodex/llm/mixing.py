@@ -25,6 +25,12 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _first_words(text: Column, words: Column) -> Column:
+    """``text`` up to the end of its word number ``words``, white space as it is."""
+    pieces = F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), words)
+    return F.concat_ws("", pieces)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_epochs: int) -> DataFrame:
     """Adds ``target`` to (source, source_size): what each source gives to the mix.
 
@@ -70,11 +76,12 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
     keep: Sequence[str] = (),
+    prefix: str = "",
 ) -> DataFrame:
     """How many words the mix takes of each document.
 
     Returns ``id_col``, ``size``, ``source_size``, ``target`` and ``taken``,
-    with the columns named in ``keep``. A source's taken words add up to its
+    with the columns named in ``keep``, their names after ``prefix``. A source's taken words add up to its
     target, rounded to a whole word: each document is taken once for every
     full pass over its source, and the last pass stops at the exact word, so
     at most one document per source is taken in part. The order depends on
@@ -110,6 +117,29 @@ def mix_sources(
             "source_size",
             "target",
             (passes * F.col("_size") + F.greatest(F.lit(0), F.least(left, F.col("_size")))).cast("long").alias("taken"),
-            *[F.col(f"_kept.`{c}`").alias(c) for c in keep],
+            *[F.col(f"_kept.`{c}`").alias(prefix + c) for c in keep],
         )
     )
+
+
+def take_mix(
+    docs: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    most_epochs: int = 3,
+    seed: int = 42,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The rows of ``docs`` that make up the mix of ``mix_sources``, with all their columns.
+
+    A document taken several times has as many rows. One taken in part ends
+    after its last word that is taken. Texts without words are left out.
+    """
+    mixed = mix_sources(docs, weights, most_epochs, seed, id_col, text_col, source_col, keep=docs.columns, prefix="_kept_")
+    again = mixed.where("taken > 0").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
+    words = F.least(F.col("size"), F.col("taken") - (F.col("_pass") - 1) * F.col("size")).cast("int")
+    text = F.col(f"_kept_{text_col}")
+    return again.select(
+        *[F.when(words < F.col("size"), _first_words(text, words)).otherwise(text).alias(c) if c == text_col else F.col(f"`_kept_{c}`").alias(c) for c in docs.columns]
+    )
