@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain, filterfalse
 from operator import sub
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ class ChunkCache:
         # An empty word, or one with white space at an end, is not a chunk of its own.
         odd = {w for w in fresh if not w or w[0].isspace() or w[-1].isspace()}
         known.update(dict.fromkeys(odd))
-        plain = list(fresh - odd)
+        plain = sorted(fresh - odd)
         known.update(zip(plain, self.values([" " + w for w in plain])))
         out = []
         for text, parts, first in zip(texts, words, firsts):
@@ -135,6 +136,8 @@ class PrefixSteps(ChunkCache):
                 lengths.setdefault(token[-3:], set()).add(len(token))
         self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.beside: dict[int, bool] = {}
+        # The last piece, with the last token and the count of each of its prefixes.
+        self.piece, self.last, self.steps = "", [-1], [0]
         self.piece_steps = lru_cache(CACHED_CHUNKS // 4)(self._piece)
 
     def values(self, chunks: list[str]) -> Iterable[bytes]:
@@ -185,26 +188,32 @@ class PrefixSteps(ChunkCache):
         return counts
 
     def _piece(self, piece: str) -> tuple[int, ...]:
-        """Steps of the token count over one piece, by dynamic programming over its bytes."""
-        get, follows, last, counts = self.vocab.get, self._may_follow, [-1], [0]
-        for end in range(1, len(piece) + 1):
-            for size in (*self.lengths.get(piece[end - 3 : end], ()), 2, 1) if end > 2 else (2, 1)[2 - end :]:
+        """Steps of the token count over one piece, by dynamic programming over its bytes.
+
+        What the piece before had in common with the start of this one is not
+        worked out again; new words therefore come in sorted order.
+        """
+        get, beside, lengths, last, counts = self.vocab.get, self.beside, self.lengths.get, self.last, self.steps
+        same = len(commonprefix((self.piece, piece)))
+        del last[same + 1 :], counts[same + 1 :]
+        self.piece = piece
+        for end in range(same + 1, len(piece) + 1):
+            for size in (*lengths(piece[end - 3 : end], ()), 2, 1) if end > 2 else (2, 1)[2 - end :]:
                 if size <= end and (token := get(piece[end - size : end])) is not None:
-                    if follows(last[end - size], token):
+                    before = last[end - size]
+                    fits = beside.get(before << 32 | token)
+                    if fits or (fits is None and self._may_follow(before, token)):
                         last.append(token)
                         counts.append(counts[end - size] + 1)
                         break
         return tuple(map(sub, counts[1:], counts))
 
     def _may_follow(self, before: int, token: int) -> bool:
-        key = before << 32 | token
-        found = self.beside.get(key)
-        if found is None:
-            if len(self.beside) > CACHED_CHUNKS:
-                self.beside.clear()
-            both = [token] if before < 0 else [before, token]
-            found = [t.id for t in self.model.tokenize("".join(self.names[i] for i in both))] == both
-            self.beside[key] = found
+        if len(self.beside) > CACHED_CHUNKS:
+            self.beside.clear()
+        both = [token] if before < 0 else [before, token]
+        found = [t.id for t in self.model.tokenize("".join(self.names[i] for i in both))] == both
+        self.beside[before << 32 | token] = found
         return found
 
 
