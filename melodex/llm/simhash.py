@@ -4,11 +4,12 @@ A fingerprint has 64 bits, the majority vote of the hashes of a text's word
 shingles. Two fingerprints within d bits agree up to d/2 bits in one of their
 halves, so both hold a common value in the small Hamming balls around that
 half. The balls of every fingerprint are the index; fingerprints that meet in
-it are compared over all 64 bits.
+it are compared over all 64 bits, in blocks of bounded size that return one
+link per fingerprint instead of its pairs.
 
 Equal fingerprints are one entry of the index. Where very many different ones
-meet at a value, they are not compared in pairs: fingerprints within d bits
-also have a common value half way between them, and all fingerprints that
+meet at a value, comparing them all would take too long: fingerprints within d
+bits also have a common value half way between them, and all fingerprints that
 reach such a value are linked to one of them.
 """
 
@@ -23,13 +24,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from melodex.llm.groups import smallest_linked, whole_groups
 from melodex.llm.tokens import text_slices
 from melodex.operators.components import connected_components
 from melodex.session import stored
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HASH_SEED = 42
-PAIRED_MEMBERS = 1_000
+COMPARED_MEMBERS = 50_000
+BLOCK_ROWS = 1_024
 SHINGLE_BLOCK = 65_536
 
 
@@ -75,12 +78,12 @@ def _flips(bits: int, radius: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int, paired_members: int = PAIRED_MEMBERS) -> DataFrame:
+def fingerprint_links(prints: DataFrame, max_bits: int, compared_members: int = COMPARED_MEMBERS) -> DataFrame:
     """(a, b) links that connect all distinct ``fp`` within ``max_bits`` bits, and no others.
 
-    Values shared by up to ``paired_members`` fingerprints give every pair
-    within the distance; the members of larger ones are linked through the
-    values half way between them. Either way two fingerprints within the
+    Fingerprints that share a value with up to ``compared_members`` are
+    compared with all of them; the members of larger values are linked through
+    the values half way between them. Either way two fingerprints within the
     distance end up connected.
     """
     ball = _flips(32, (max_bits // 2 + 1) // 2)
@@ -92,11 +95,30 @@ def fingerprint_links(prints: DataFrame, max_bits: int, paired_members: int = PA
     index = prints.select("fp", F.explode(F.concat(around(0), around(1))).alias("value"))
     met = index.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("value"))).where("members > 1")
     met = stored(met, "fingerprint_index")
-    few = met.where(F.col("members") <= paired_members)
-    other = few.select(F.col("fp").alias("b"), "value")
-    near = F.bit_count(F.col("fp").bitwiseXOR(F.col("b"))) <= max_bits
-    pairs = few.join(other, "value").where((F.col("fp") < F.col("b")) & near).select(F.col("fp").alias("a"), "b")
-    many = met.where(F.col("members") > paired_members).select("fp").distinct()
+    blocks = F.ceil(F.col("members") / BLOCK_ROWS)
+    group = ["value", "low", "high"]
+    few = (
+        met.where(F.col("members") <= compared_members)
+        .withColumn("own", F.pmod(F.xxhash64("fp"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "fp")
+    )
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, len(group)):
+            value, low, high, own, fp = (np.asarray(c) for c in table.columns)
+            cuts = np.flatnonzero((np.diff(value) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+            found = []
+            for start, end in zip([0, *cuts], [*cuts, len(fp)]):
+                prints = fp[start:end]
+                near = np.bitwise_count(prints.view(np.uint64)[:, None] ^ prints.view(np.uint64)) <= max_bits
+                root = smallest_linked(prints, *np.nonzero(near))
+                found.append(np.stack([prints, root])[:, prints != root])
+            a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    pairs = few.repartition(*group).sortWithinPartitions(*group).mapInArrow(compared, "a long, b long")
+    many = met.where(F.col("members") > compared_members).select("fp").distinct()
     if many.isEmpty():
         return pairs.distinct()
     inner = len(_flips(64, max_bits // 2))
@@ -114,7 +136,7 @@ def near_duplicates(
     max_bits: int,
     id_col: str = "doc_id",
     text_col: str = "text",
-    paired_members: int = PAIRED_MEMBERS,
+    compared_members: int = COMPARED_MEMBERS,
 ) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
@@ -125,7 +147,7 @@ def near_duplicates(
     """
     prints = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min(id_col).alias("first_id"))
-    groups = connected_components(fingerprint_links(distinct.select("fp"), max_bits, paired_members), "a", "b")
+    groups = connected_components(fingerprint_links(distinct.select("fp"), max_bits, compared_members), "a", "b")
     rooted = distinct.join(groups, F.col("fp") == F.col("node"), "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("root")
     )

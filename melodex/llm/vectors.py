@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from melodex.llm.groups import smallest_linked, whole_groups
 from melodex.operators.components import connected_components
 from melodex.session import stored
 
@@ -79,31 +80,7 @@ def _block_links(left: dict, right: dict | None, key: int, least: float) -> tupl
             first[i : i + 65_536] &= ~((earlier < key) & (theirs == earlier[:, None]).any(axis=1))
     b = b if right is None else b + len(left["id"])
     counted = np.bincount(a[first], weights[b[first]], len(ids)) + np.bincount(b[first], weights[a[first]], len(ids))
-    root = ids.copy()
-    while True:  # the smallest id spreads over the links of the block
-        before = root.copy()
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        if (root == before).all():
-            return ids, counted.astype(np.int64), root
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Sorted rows again, cut so that rows equal in the first ``keys`` columns come together."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [np.asarray(c) for c in batch.columns[:keys]]
-        last = np.logical_and.reduce([c == c[-1] for c in columns])
-        start = batch.num_rows - int(last.sum())
-        if start or (rest and any(rest[-1].column(i)[-1] != batch.column(i)[0] for i in range(keys))):
-            yield pa.Table.from_batches([*rest, batch.slice(0, start)])
-            rest = []
-        rest.append(batch.slice(start))
-    if rest:
-        yield pa.Table.from_batches(rest)
+    return ids, counted.astype(np.int64), smallest_linked(ids, a, b)
 
 
 def _group_links(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
