@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from melodex.operators.relational import DEFAULT_BROADCAST_ROWS, rows_at_most
 from melodex.plans import analytics, graph, ml, pipeline, quality, star
 from melodex.plans.warehouse import Warehouse
 from melodex.sources import jsonload, resumable
-from melodex.sources.tables import play_log, read_table, song_records, spread
+from melodex.session import stored
+from melodex.sources.tables import play_log, read_table, song_records, spread, table_path
 from melodex.streaming import common as stream_common
 from melodex.streaming import staging as stream_staging
 from melodex.streaming import star as stream_star
@@ -104,21 +104,16 @@ def hourly_activity_shifted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hourly(spark, data_dir, "shifted")
 
 
-def _catalog_is_small(songs: DataFrame) -> bool:
-    """Dimensions built from song records have at most as many rows as the records."""
-    return rows_at_most(songs, DEFAULT_BROADCAST_ROWS)
-
-
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played artists with their names."""
     ev, so = _inputs(spark, data_dir)
-    return analytics.top_artists(star.songplay_tuples(ev, so), star.build_artists(so), 10, _catalog_is_small(so))
+    return analytics.top_artists(star.songplay_tuples(ev, so), star.build_artists(so))
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played songs with their titles."""
     ev, so = _inputs(spark, data_dir)
-    return analytics.top_songs(star.songplay_tuples(ev, so), star.build_songs(so), 10, _catalog_is_small(so))
+    return analytics.top_songs(star.songplay_tuples(ev, so), star.build_songs(so))
 
 
 def top_artists_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +193,7 @@ def near_miss_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     ev, so = _inputs(spark, data_dir)
     facts = star.build_songplays(ev, so)
-    return quality.fact_orphans(facts, star.build_songs(so), star.build_artists(so), _catalog_is_small(so))
+    return quality.fact_orphans(facts, star.build_songs(so), star.build_artists(so))
 
 
 def time_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,20 +281,16 @@ def validate_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_events_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load good log lines into staging events; bad lines go to the quarantine table."""
     lines, _, paths = _raw(spark, data_dir)
-    good, bad = jsonload.stage_events_with_quarantine(lines, jsonload.path_list(paths, "events"))
     wh = Warehouse.fresh(spark)
-    wh.append(good, "staging_events")
-    wh.append(bad, "quarantine_events")
+    pipeline.stage_with_quarantine(wh, lines, jsonload.path_list(paths, "events"), "events")
     return wh.read("staging_events")
 
 
 def stage_songs_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load good song files into staging songs; bad files go to the quarantine table."""
     _, files, paths = _raw(spark, data_dir)
-    good, bad = jsonload.stage_songs_with_quarantine(files, jsonload.path_list(paths, "songs"))
     wh = Warehouse.fresh(spark)
-    wh.append(good, "staging_songs")
-    wh.append(bad, "quarantine_songs")
+    pipeline.stage_with_quarantine(wh, files, jsonload.path_list(paths, "songs"), "songs")
     return wh.read("staging_songs")
 
 
@@ -381,7 +372,7 @@ def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of ``data_dir`` read as a stream of arriving files."""
     schema = read_table(spark, data_dir, name).schema
-    return stream_common.read_stream(spark, data_dir, f"{name}.parquet", schema)
+    return stream_common.read_table_stream(spark, table_path(data_dir, name), schema)
 
 
 def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,4 +453,23 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_songs_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unplayed songs per user from the plays of listeners with similar taste."""
-    return ml.recommend_songs_for_users(_facts(spark, data_dir))
+    return ml.recommend_songs_for_users(stored(_facts(spark, data_dir), "facts"))
+
+
+def artist_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist and ISO week: listeners, those who return the next week, and their share."""
+    return analytics.artist_retention_by_week(match_plays_to_songs(spark, data_dir))
+
+
+def plays_per_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of session lengths in plays and in minutes."""
+    return quality.session_lengths(session_summary(spark, data_dir))
+
+
+def reset_and_run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all seven tables from valid raw files; rows and NULL values of each."""
+    wh = Warehouse.fresh(spark)
+    pipeline.reset_warehouse(wh)
+    lines, files = read_table(spark, data_dir, "valid_log_lines"), read_table(spark, data_dir, "valid_song_files")
+    pipeline.run_etl(wh, lines, files, read_table(spark, data_dir, "json_paths"))
+    return wh.null_counts(pipeline.STAGING_ORDER + pipeline.STAR_ORDER)

@@ -13,26 +13,12 @@ from pyspark.sql import functions as F
 
 from melodex.session import checkpoint_dir
 
-# Largest side, in rows, that a join may broadcast. Larger sides fall back to
-# a shuffled join, where adaptive execution handles skewed keys.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def filter_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Drop rows with a NULL in any of ``cols``."""
     return df.dropna(how="any", subset=list(cols))
 
 
-def project_rename(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
-    """Select ``source`` columns under ``target`` names, in the given order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping])
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows over ``cols`` (all columns by default); NULLs compare equal."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Every row whose ``version`` equals the largest ``version`` of its key, ties kept.
 
@@ -50,40 +36,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
     )
 
 
-def max_per_key(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Largest ``col`` per key (partial aggregation before the shuffle)."""
-    return df.groupBy(*keys).agg(F.max(col).alias(alias or f"max_{col}"))
-
-
-def count_per_key(df: DataFrame, keys: Sequence[str], counted: str | None = None, alias: str = "count") -> DataFrame:
-    """Count non-NULL ``counted`` values (all rows when None) per key."""
-    measure = F.count(F.col(counted)) if counted else F.count(F.lit(1))
-    return df.groupBy(*keys).agg(measure.alias(alias))
-
-
-def order_by(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    return df.orderBy(*cols)
-
-
 def top_k(df: DataFrame, measure: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest ``measure``, planned as a bounded top-k, not a full sort."""
     return df.orderBy(F.col(measure).desc(), *[F.col(c).asc_nulls_last() for c in tie_break]).limit(k)
 
 
-def rows_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a bounded count proves it small.
-
-    Otherwise the join stays a shuffled join, and adaptive execution may
-    still switch it to a broadcast from the measured size at run time.
-    """
-    return F.broadcast(df) if rows_at_most(df, max_rows) else df
-
-
 def enforce_not_null(df: DataFrame, cols: Iterable[str], table: str = "table") -> DataFrame:
     """Fail the job that evaluates ``df`` if a listed column is NULL in any row.
 

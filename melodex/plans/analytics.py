@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from melodex.functions.timeparts import epoch_day, hour_bucket
-from melodex.operators.relational import broadcast_if_small, top_k
+from melodex.operators.relational import top_k
+from melodex.session import stored
 
 HOURS_PER_MONTH_MAX = 31 * 24
 
@@ -27,8 +28,9 @@ def month_play_window(year: int, month: int, hour_mode: str = "floor") -> tuple[
     """Epoch-ms range [lo, hi) holding every event whose start time falls in the month.
 
     Floor hours of a month come from events of that month. A shifted start
-    time in month M comes from an hour of the month before M, so the range
-    is that earlier month (a superset; the exact month filter still runs).
+    time lies up to 31 days past the first of the following month, so those of
+    month M come from the two months before it (a superset; the exact month
+    filter still runs).
     Filtering raw events by this range lets Parquet skip other months.
     """
     import datetime as dt
@@ -42,7 +44,7 @@ def month_play_window(year: int, month: int, hour_mode: str = "floor") -> tuple[
 
     if hour_mode == "floor":
         return ms(year, month), ms(*shift(year, month, 1))
-    return ms(*shift(year, month, -1)), ms(year, month)
+    return ms(*shift(year, month, -2)), ms(year, month)
 
 
 def filter_calendar_month(time: DataFrame, year: int, month: int) -> DataFrame:
@@ -67,32 +69,22 @@ def hourly_activity(songplays: DataFrame, time: DataFrame, year: int, month: int
     return counts.orderBy("start_time")
 
 
-def join_counts_to_dimension(
-    counts: DataFrame, dim: DataFrame, key: str, broadcast: bool | None = None
-) -> DataFrame:
-    """Attach dimension rows to per-key counts; repeated dimension rows repeat the count.
-
-    ``broadcast`` states a size bound proven elsewhere (for example on the
-    records the dimension is built from); None checks the dimension itself.
-    """
-    if broadcast is None:
-        side = broadcast_if_small(dim)
-    else:
-        side = F.broadcast(dim) if broadcast else dim
-    return counts.join(side, key, "inner")
+def join_counts_to_dimension(counts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Attach dimension rows to per-key counts; repeated dimension rows repeat the count."""
+    return counts.join(dim, key, "inner")
 
 
-def top_artists(songplays: DataFrame, artists: DataFrame, k: int = 10, broadcast: bool | None = None) -> DataFrame:
+def top_artists(songplays: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played artists: counts first, names attached, then the limit."""
     counts = songplays.groupBy("artist_id").agg(F.count("artist_id").alias("count_artist"))
-    named = join_counts_to_dimension(counts, artists.select("artist_id", "name"), "artist_id", broadcast)
+    named = join_counts_to_dimension(counts, artists.select("artist_id", "name"), "artist_id")
     return top_k(named.select("artist_id", "name", "count_artist"), "count_artist", k, ["artist_id", "name"])
 
 
-def top_songs(songplays: DataFrame, songs: DataFrame, k: int = 10, broadcast: bool | None = None) -> DataFrame:
+def top_songs(songplays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played songs with titles, counted before titles are attached."""
     counts = songplays.groupBy("song_id").agg(F.count("song_id").alias("count_song"))
-    named = join_counts_to_dimension(counts, songs.select("song_id", "title"), "song_id", broadcast)
+    named = join_counts_to_dimension(counts, songs.select("song_id", "title"), "song_id")
     return top_k(named.select("song_id", "title", "count_song"), "count_song", k, ["song_id", "title"])
 
 
@@ -164,8 +156,11 @@ def approx_listeners_per_artist(songplays: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active users per UTC day, any page."""
+def approx_daily_active_users(events: DataFrame, rsd: float = 0.004) -> DataFrame:
+    """HyperLogLog++ estimate of distinct active users per UTC day, any page.
+
+    The default error of one standard deviation keeps every day of a long log within 2%.
+    """
     rows = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     return rows.groupBy(epoch_day("ts").alias("day")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users")
@@ -184,19 +179,23 @@ def approx_play_length_percentiles(events: DataFrame, accuracy: int = 20000) ->
 def heavy_hitter_songs(songplays: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Songs holding at least ``threshold`` of all fact rows, with their share.
 
-    Counts per song use partial aggregation; the total is one scalar.
+    Facts are counted per song once; the total is the sum of those counts.
     """
-    total = songplays.count()
-    if total == 0:
-        return songplays.sparkSession.createDataFrame([], "song_id string, share double")
-    counts = songplays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
-    share = (F.col("n") / F.lit(float(total))).alias("share")
+    counts = stored(songplays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")), "song_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    share = (F.col("n") / F.lit(float(max(total, 1)))).alias("share")
     return counts.select("song_id", share).where(F.col("share") >= threshold)
 
 
 def sample_plays(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Reproducible Bernoulli sample of song plays: each row kept independently."""
-    return events.where(F.col("page") == "NextSong").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Reproducible sample of song plays from Parquet files: each row kept independently.
+
+    A row is chosen by its place, the file's name and its number in the file,
+    so the sample does not depend on how Spark splits the files.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    chosen = F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000)
+    return events.where((F.col("page") == "NextSong") & chosen)
 
 
 def hourly_play_counts(events: DataFrame) -> DataFrame:
@@ -226,3 +225,17 @@ def artist_weekly_retention(songplays: DataFrame) -> DataFrame:
     return joined.groupBy("artist_id", "week_start").agg(
         F.count(F.lit(1)).alias("listeners"), F.count("_back").alias("retained")
     )
+
+
+def artist_retention_by_week(listens: DataFrame) -> DataFrame:
+    """Share of an artist's listeners in one ISO week who play the artist again the next week.
+
+    ``listens`` are plays matched to songs (artist_id, user_id, ts). Weeks of
+    one listener are compared in order, so activity is shuffled once for it.
+    """
+    monday = F.date_trunc("week", epoch_day("ts")).cast("date")
+    active = listens.select("artist_id", "user_id", monday.alias("week_start")).distinct()
+    following = F.lead("week_start").over(Window.partitionBy("artist_id", "user_id").orderBy("week_start"))
+    back = active.withColumn("back", F.coalesce(following == F.date_add("week_start", 7), F.lit(False)))
+    counts = back.groupBy("artist_id", "week_start").agg(F.count(F.lit(1)).alias("listeners"), F.count_if("back").alias("returned"))
+    return counts.withColumn("share", F.col("returned") / F.col("listeners"))

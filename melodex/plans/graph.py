@@ -11,11 +11,13 @@ keep the plan lineage short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from melodex.operators.relational import DEFAULT_BROADCAST_ROWS, rows_at_most
-from melodex.session import checkpoint_dir
+from melodex.operators.components import connected_components
+from melodex.session import checkpoint_dir, stored
 
 
 def session_artists(songplays: DataFrame) -> DataFrame:
@@ -25,44 +27,27 @@ def session_artists(songplays: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _small(df: DataFrame, broadcast: bool) -> DataFrame:
-    return F.broadcast(df) if broadcast else df
-
-
-def artist_components(songplays: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def artist_components(songplays: DataFrame) -> DataFrame:
     """(artist_id, component): the smallest artist_id of each connected component.
 
-    Min-label propagation: a session takes the smallest label of its
-    artists, an artist the smallest label of its sessions, until no label
-    changes. Rounds grow with the graph's diameter, not its size.
+    Each artist of a session is linked to the session's smallest artist, which
+    connects the same artists as linking all pairs would.
     """
-    checkpoint_dir(songplays.sparkSession)
-    edges = session_artists(songplays).checkpoint(eager=True)
-    labels = edges.select("artist_id").distinct().withColumn("component", F.col("artist_id")).checkpoint(eager=True)
-    broadcast = rows_at_most(labels, DEFAULT_BROADCAST_ROWS)
-    for _ in range(max_rounds):
-        by_session = edges.join(_small(labels, broadcast), "artist_id").groupBy("session_id").agg(
-            F.min("component").alias("component")
-        )
-        updated = edges.join(by_session, "session_id").groupBy("artist_id").agg(F.min("component").alias("component"))
-        updated = updated.checkpoint(eager=True)
-        changed = (
-            updated.join(_small(labels, broadcast).withColumnRenamed("component", "_old"), "artist_id")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    edges = stored(session_artists(songplays), "session_artists")
+    smallest = edges.groupBy("session_id").agg(F.min("artist_id").alias("hub"))
+    groups = connected_components(edges.join(smallest, "session_id"), "artist_id", "hub")
+    return (
+        edges.select("artist_id")
+        .distinct()
+        .join(groups, F.col("artist_id") == F.col("node"), "left")
+        .select("artist_id", F.coalesce("component", "artist_id").alias("component"))
+    )
 
 
 def artist_rank(
     songplays: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 500,
     check_every: int = 5,
 ) -> DataFrame:
     """(artist_id, score): damped random-walk centrality on the weighted co-listening graph.
@@ -88,14 +73,13 @@ def artist_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "artist_id string, score double")
-    broadcast = n <= DEFAULT_BROADCAST_ROWS
     ranks = nodes.select("artist_id", "w_out", "k", F.lit(1.0 / n).alias("score"))
     base = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         x = F.when(F.col("w_out") > 0, F.col("score") / F.col("w_out")).otherwise(F.lit(0.0))
         state = ranks.select("artist_id", "w_out", "k", "score", x.alias("x"))
         dangling = state.agg(F.sum(F.when(F.col("w_out") == 0, F.col("score")).otherwise(0.0))).first()[0] or 0.0
-        totals = member.join(_small(state.select("artist_id", "x"), broadcast), "artist_id").groupBy("session_id").agg(
+        totals = member.join(state.select("artist_id", "x"), "artist_id").groupBy("session_id").agg(
             F.sum("x").alias("s_total")
         )
         inflow = member.select("session_id", "artist_id").join(totals, "session_id").groupBy("artist_id").agg(
@@ -113,9 +97,8 @@ def artist_rank(
             F.col("score").alias("_prev"),
         )
         nxt = nxt.checkpoint(eager=True)
-        if i % check_every == 0 or i == max_rounds:
+        if i % check_every == 0:
             moved = nxt.agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score"))).first()[0]
             if moved is not None and moved <= tolerance:
                 return nxt.select("artist_id", "score")
         ranks = nxt.drop("_prev")
-    return ranks.select("artist_id", "score")

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from melodex.schemas import (
     STAGING_SONGS,
     TableSpec,
 )
+from melodex.session import stored
 from melodex.sources import jsonload
 
 STAR_ORDER = ("songplays", "users", "songs", "artists", "time")
@@ -72,6 +72,24 @@ def populate_star(
     return wh.row_counts(list(tables))
 
 
+def stage_with_quarantine(wh: Warehouse, text: DataFrame, paths: list[str], kind: str, mode: str = "append") -> list[str]:
+    """Stage the good documents of ``text`` and set the bad ones aside; ``kind`` is events or songs.
+
+    Documents are parsed and converted once, into a stored table that both
+    writes read. Returns the names of the tables written.
+    """
+    text_col, schema, keys = {
+        "events": ("line", STAGING_EVENTS, ["file", "line_no"]),
+        "songs": ("body", STAGING_SONGS, ["path"]),
+    }[kind]
+    parsed = stored(jsonload.extract(text, text_col, paths, schema), f"parsed_{kind}")
+    write = wh.append if mode == "append" else wh.overwrite
+    tables = [f"staging_{kind}", f"quarantine_{kind}"]
+    for rows, table in zip(jsonload.split_extracted(parsed, text_col, schema, keys), tables):
+        write(rows, table)
+    return tables
+
+
 def load_staging(
     wh: Warehouse,
     lines: DataFrame,
@@ -79,8 +97,9 @@ def load_staging(
     event_paths: list[str],
     song_paths: list[str],
     quarantine: bool = False,
+    mode: str = "append",
 ) -> list[str]:
-    """Append raw log lines and song files to the staging tables.
+    """Load raw log lines and song files into the staging tables.
 
     Strict loads fail on the first bad document and commit nothing for that
     table. With ``quarantine`` good rows are staged and bad documents go to
@@ -88,24 +107,13 @@ def load_staging(
     """
     jsonload.check_paths(event_paths, STAGING_EVENTS)
     if not quarantine:
-        wh.append(jsonload.stage_events(lines, event_paths), "staging_events")
-        wh.append(jsonload.stage_songs(files, song_paths), "staging_songs")
+        write = wh.append if mode == "append" else wh.overwrite
+        write(jsonload.stage_events(lines, event_paths), "staging_events")
+        write(jsonload.stage_songs(files, song_paths), "staging_songs")
         return list(STAGING_ORDER)
-    for text, paths, schema, keys, good_table, bad_table in (
-        (lines, event_paths, STAGING_EVENTS, ["file", "line_no"], "staging_events", "quarantine_events"),
-        (files, song_paths, STAGING_SONGS, ["path"], "staging_songs", "quarantine_songs"),
-    ):
-        # Both outputs come from one parse: the converted rows are kept
-        # (memory, spilling to disk) for the second write.
-        text_col = "line" if good_table == "staging_events" else "body"
-        parsed = jsonload.extract(text, text_col, paths, schema).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good, bad = jsonload.split_extracted(parsed, text_col, schema, keys)
-            wh.append(good, good_table)
-            wh.append(bad, bad_table)
-        finally:
-            parsed.unpersist()
-    return ["staging_events", "staging_songs", "quarantine_events", "quarantine_songs"]
+    events = stage_with_quarantine(wh, lines, event_paths, "events", mode)
+    songs = stage_with_quarantine(wh, files, song_paths, "songs", mode)
+    return [events[0], songs[0], events[1], songs[1]]
 
 
 def run_etl(
@@ -123,7 +131,7 @@ def run_etl(
         specs = specs + (QUARANTINE_EVENTS_SPEC, QUARANTINE_SONGS_SPEC)
     wh.create_tables(specs)
     written = load_staging(
-        wh, lines, files, jsonload.path_list(paths, "events"), jsonload.path_list(paths, "songs"), quarantine
+        wh, lines, files, jsonload.path_list(paths, "events"), jsonload.path_list(paths, "songs"), quarantine, mode
     )
     populate_star(wh, wh.read("staging_events"), wh.read("staging_songs"), hour_mode, mode)
     return wh.row_counts(written + list(STAR_ORDER))

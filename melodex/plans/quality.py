@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from melodex.functions.timeparts import calendar_parts, epoch_day, hour_bucket, shift_hour
-from melodex.operators.relational import audit_primary_key, broadcast_if_small, filter_not_null, null_counts
+from melodex.operators.relational import audit_primary_key, filter_not_null, null_counts
 from melodex.plans.star import latest_song_records, match_plays_to_songs, matchable_plays, matchable_songs
 from melodex.schemas import STAR_TABLES
 
@@ -50,9 +50,9 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     catalog = matchable_songs(songs).select(
         F.col("artist_name").alias("artist"), F.col("title").alias("song"), F.col("duration").alias("length")
     ).distinct()
-    cond = [plays[k] == catalog[k] for k in MATCH_KEYS]
-    missing = plays.join(catalog, cond, "left_anti")
-    return missing.groupBy(*MATCH_KEYS).agg(F.count(F.lit(1)).alias("plays"))
+    # Counted first, so that a song with very many plays is one row in the join.
+    counts = plays.groupBy(*MATCH_KEYS).agg(F.count(F.lit(1)).alias("plays"))
+    return counts.join(catalog, [counts[k] == catalog[k] for k in MATCH_KEYS], "left_anti")
 
 
 def _fold(c):
@@ -84,18 +84,10 @@ def near_miss_plays(events: DataFrame, songs: DataFrame, tolerance: str = "0.000
     )
 
 
-def fact_orphans(
-    songplays: DataFrame, songs: DataFrame, artists: DataFrame, broadcast: bool = False
-) -> DataFrame:
-    """Fact rows whose song or artist has no dimension row: missing is 'song', 'artist' or 'both'.
-
-    ``broadcast`` states a proven size bound on the dimensions' key sets;
-    without it the joins shuffle and adaptive execution splits hot keys.
-    """
+def fact_orphans(songplays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Fact rows whose song or artist has no dimension row: missing is 'song', 'artist' or 'both'."""
     song_keys = songs.select("song_id").distinct().withColumn("_has_song", F.lit(True))
     artist_keys = artists.select("artist_id").distinct().withColumn("_has_artist", F.lit(True))
-    if broadcast:
-        song_keys, artist_keys = F.broadcast(song_keys), F.broadcast(artist_keys)
     joined = songplays.select("songplay_id", "song_id", "artist_id").join(song_keys, "song_id", "left").join(
         artist_keys, "artist_id", "left"
     )
@@ -196,8 +188,7 @@ def audit_star_keys(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for spec in STAR_TABLES:
         key = spec.key[0]
-        dtype = dict(tables[spec.name].dtypes)[key]
-        text = F.date_format(F.col(key), "yyyy-MM-dd HH:mm:ss") if dtype.startswith("timestamp") else F.col(key).cast("string")
+        text = F.col(key).cast("string")
         dup = audit_primary_key(tables[spec.name].select(text.alias("key_value")), ["key_value"])
         parts.append(dup.select(F.lit(spec.name).alias("table_name"), "key_value", "holders"))
     return reduce(DataFrame.unionByName, parts)
@@ -218,7 +209,7 @@ def late_arrivals(staged_with_files: DataFrame, lines: DataFrame) -> DataFrame:
     ``staged_with_files`` holds the parsed staging rows with their ``file``;
     ``lines`` is the raw line table (blank lines included).
     """
-    file_date = F.to_date(F.regexp_extract(F.col("file"), r"(\d{4}-\d{2}-\d{2})-events", 1))
+    file_date = F.try_to_date(F.regexp_extract(F.col("file"), r"(\d{4}-\d{2}-\d{2})-events", 1))
     totals = lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
     day = epoch_day("ts")
     parsed = staged_with_files.withColumn("_file_date", file_date).groupBy("file", "_file_date").agg(
@@ -251,29 +242,28 @@ def cancelled_users(events: DataFrame) -> DataFrame:
     """
     rows = filter_not_null(events, ["user_id", "ts"])
     first = rows.where(F.col("page") == CANCEL_PAGE).groupBy("user_id").agg(F.min("ts").alias("cancelled_at"))
-    # One row per cancelled user; broadcast when a bounded count proves it small,
-    # so a very active user's rows need not meet in one join task.
-    first = broadcast_if_small(first)
-    at_cancel = rows.join(first, "user_id").where(F.col("ts") == F.col("cancelled_at")).groupBy("user_id").agg(
-        F.min("level").alias("level")
-    )
-    before = (
+    earlier = F.col("ts") < F.col("cancelled_at")
+    return (
         rows.join(first, "user_id")
-        .where(F.col("ts") < F.col("cancelled_at"))
-        .groupBy("user_id")
+        .groupBy("user_id", "cancelled_at")
         .agg(
-            F.count_if(F.col("page") == "NextSong").alias("plays_before"),
-            F.count_distinct("session_id").alias("sessions_before"),
+            F.min(F.when(F.col("ts") == F.col("cancelled_at"), F.col("level"))).alias("level"),
+            F.count_if(earlier & (F.col("page") == "NextSong")).alias("plays_before"),
+            F.count_distinct(F.when(earlier, F.col("session_id"))).alias("sessions_before"),
         )
     )
-    return (
-        first.join(at_cancel, "user_id", "left")
-        .join(before, "user_id", "left")
-        .select(
-            "user_id",
-            "cancelled_at",
-            "level",
-            F.coalesce("plays_before", F.lit(0)).cast("bigint").alias("plays_before"),
-            F.coalesce("sessions_before", F.lit(0)).cast("bigint").alias("sessions_before"),
-        )
+
+
+def session_lengths(sessions: DataFrame) -> DataFrame:
+    """How many listening sessions have each length, in plays and in whole minutes.
+
+    ``sessions`` are rows of ``session_summary``. Sessions without any time
+    count for plays only.
+    """
+    minutes = F.floor((F.col("last_ts") - F.col("first_ts")) / 60_000)
+    lengths = sessions.select(
+        F.stack(F.lit(2), F.lit("plays"), F.col("plays").cast("long"), F.lit("minutes"), minutes).alias("measure", "length")
     )
+    counts = lengths.where("length is not null").groupBy("measure", "length").agg(F.count(F.lit(1)).alias("sessions"))
+    # One row per length that occurs, so the total is over few rows.
+    return counts.withColumn("share", F.col("sessions") / F.sum("sessions").over(Window.partitionBy("measure")))

@@ -17,11 +17,8 @@ from pyspark.sql import functions as F
 
 from melodex.functions.timeparts import calendar_parts, start_time
 from melodex.operators.relational import (
-    DEFAULT_BROADCAST_ROWS,
     assign_surrogate_key,
-    broadcast_if_small,
     filter_not_null,
-    rows_at_most,
     latest_per_key,
 )
 from melodex.schemas import FACT_TUPLE, SONGPLAYS_SPEC
@@ -44,30 +41,20 @@ def matchable_songs(songs: DataFrame) -> DataFrame:
     return filter_not_null(songs, ["song_id", "artist_id"])
 
 
-def match_plays_to_songs(
-    plays: DataFrame,
-    songs: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    broadcast: bool | None = None,
-) -> DataFrame:
+def match_plays_to_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Inner join of plays to song records on artist name, title and exact duration.
 
     Every (play, song record) pair is kept: unmatched plays vanish and a play
-    matching several records fans out. The song side is broadcast when a
-    bounded count proves it small (or when ``broadcast`` says so); otherwise
-    both sides shuffle on the three keys and adaptive execution splits hot
-    keys.
+    matching several records fans out. Spark broadcasts the song side when
+    its measured bytes are few; otherwise both sides shuffle on the three keys
+    and adaptive execution splits hot keys.
     """
-    if broadcast is None:
-        s = broadcast_if_small(songs, max_broadcast_rows)
-    else:
-        s = F.broadcast(songs) if broadcast else songs
     cond = [
-        plays["artist"] == s["artist_name"],
-        plays["song"] == s["title"],
-        plays["length"] == s["duration"],
+        plays["artist"] == songs["artist_name"],
+        plays["song"] == songs["title"],
+        plays["length"] == songs["duration"],
     ]
-    return plays.join(s, cond, "inner")
+    return plays.join(songs, cond, "inner")
 
 
 def songplay_tuples(
@@ -83,10 +70,7 @@ def songplay_tuples(
     )
     # Only the columns the fact keeps; repeats of a record cannot add tuples.
     records = matchable_songs(songs).select("artist_name", "title", "duration", "song_id", "artist_id")
-    # The size bound is proven on the records themselves (a scan that stops
-    # early), which also bounds their distinct rows.
-    small = rows_at_most(records, DEFAULT_BROADCAST_ROWS)
-    pairs = match_plays_to_songs(plays, records.distinct(), broadcast=small)
+    pairs = match_plays_to_songs(plays, records.distinct())
     tuples = pairs.select(
         start_time(F.col("ts"), hour_mode).alias("start_time"),
         "user_id",

@@ -122,3 +122,12 @@ class Warehouse:
             for t in tables
         ]
         return reduce(DataFrame.unionByName, parts)
+
+    def null_counts(self, tables: Sequence[str]) -> DataFrame:
+        """(table_name, row_count, null_count) of each table, NULLs over all its columns."""
+        parts = []
+        for t in tables:
+            df = self.read(t)
+            nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in df.columns])
+            parts.append(df.agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"), nulls.alias("null_count")))
+        return reduce(DataFrame.unionByName, parts)

@@ -1,18 +1,15 @@
 """A staging-events load that can stop at any point and be restarted.
 
 Raw log files are named by arrival day (``.../YYYY-MM-DD-events-NNN.json``).
-The resumable staging table is partitioned by that day, and a load log
-records every file whose rows are committed. A run:
-
-1. finds the days that still have files missing from the load log;
-2. for each group of such days, replaces those day partitions with the
-   rows of *all* files of those days (dynamic partition overwrite), so a
-   partition left half-written by a stopped run is rewritten whole;
-3. appends the files of those days to the load log.
-
-A restart therefore skips committed files, redoes partial ones, and ends
-with each good line's row exactly once. Bad lines go to a quarantine table
-partitioned the same way.
+Every commit loads the files of some days that the load log does not list yet
+into a partition of its own, then lists them in the log under that partition's
+number. Rows of listed files are never touched again, also when another file
+of the same day arrives later. A run that stops before the log is written
+leaves a partition that no file is listed for; it does not count, and the next
+commit takes its number and replaces it.
+
+Each good line's row thus ends up in staging exactly once. Bad lines go to a
+quarantine table partitioned the same way.
 """
 
 from __future__ import annotations
@@ -25,24 +22,25 @@ from pyspark.sql import types as T
 
 from melodex.plans.warehouse import Warehouse
 from melodex.schemas import QUARANTINE_EVENTS, STAGING_EVENTS, TableSpec
+from melodex.session import stored
 from melodex.sources import jsonload
 
-DAY = T.StructField("file_date", T.DateType())
-EVENTS_BY_DAY = TableSpec(
-    "staging_events_by_day", T.StructType(STAGING_EVENTS.fields + [DAY]), partition_by=("file_date",)
+LOAD = T.StructField("load_id", T.LongType())
+EVENTS_BY_LOAD = TableSpec(
+    "staging_events_by_load", T.StructType(STAGING_EVENTS.fields + [LOAD]), partition_by=("load_id",)
 )
-QUARANTINE_BY_DAY = TableSpec(
-    "quarantine_events_by_day", T.StructType(QUARANTINE_EVENTS.fields + [DAY]), partition_by=("file_date",)
+QUARANTINE_BY_LOAD = TableSpec(
+    "quarantine_events_by_load", T.StructType(QUARANTINE_EVENTS.fields + [LOAD]), partition_by=("load_id",)
 )
 LOAD_LOG = TableSpec(
     "staging_load_log",
-    T.StructType([T.StructField("file", T.StringType()), DAY, T.StructField("committed_at", T.TimestampType())]),
+    T.StructType([T.StructField("file", T.StringType()), LOAD, T.StructField("committed_at", T.TimestampType())]),
 )
 
 
 def file_date(file: Column) -> Column:
-    """The arrival day written in a log file's name."""
-    return F.to_date(F.regexp_extract(file, r"(\d{4}-\d{2}-\d{2})-events", 1))
+    """The arrival day written in a log file's name, NULL without one."""
+    return F.try_to_date(F.regexp_extract(file, r"(\d{4}-\d{2}-\d{2})-events", 1))
 
 
 @contextmanager
@@ -61,13 +59,11 @@ def _insert(wh: Warehouse, df: DataFrame, spec: TableSpec, overwrite: bool) -> N
     df.select(*spec.columns).write.insertInto(wh.name(spec.name), overwrite=overwrite)
 
 
-def pending_days(wh: Warehouse, lines: DataFrame) -> list:
-    """Arrival days that still hold files absent from the load log (a small list of dates)."""
-    wh.create_table(LOAD_LOG)
+def pending_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """(file, file_date) of the files that the load log does not list."""
     done = wh.read(LOAD_LOG.name).select("file").distinct()
     files = lines.select("file").distinct().join(done, "file", "left_anti")
-    days = files.select(file_date(F.col("file")).alias("file_date")).distinct().orderBy("file_date")
-    return [r["file_date"] for r in days.collect()]
+    return stored(files.select("file", file_date(F.col("file")).alias("file_date")), "pending_files")
 
 
 def resume_staging_load(
@@ -75,27 +71,27 @@ def resume_staging_load(
 ) -> DataFrame:
     """Load ``lines`` (file, line_no, line) into the resumable staging table.
 
-    ``max_commits`` bounds how many commit units this run performs (None:
-    all). Returns the staging rows stored so far (the 18 staging columns).
+    ``max_commits`` bounds how many commits this run makes (None: all).
+    Returns the staging rows committed so far (the 18 staging columns).
     """
     jsonload.check_paths(paths, STAGING_EVENTS)
-    for spec in (EVENTS_BY_DAY, QUARANTINE_BY_DAY, LOAD_LOG):
+    for spec in (EVENTS_BY_LOAD, QUARANTINE_BY_LOAD, LOAD_LOG):
         wh.create_table(spec)
-    days = pending_days(wh, lines)
+    pending = pending_files(wh, lines)
+    days = [r.file_date for r in pending.select("file_date").distinct().orderBy("file_date").collect()]
     chunks = [days[i : i + days_per_commit] for i in range(0, len(days), days_per_commit)]
-    if max_commits is not None:
-        chunks = chunks[:max_commits]
-    dated = lines.withColumn("file_date", file_date(F.col("file")))
-    for chunk in chunks:
-        has_day = [d for d in chunk if d is not None]
-        cond = F.col("file_date").isin(has_day) if has_day else F.lit(False)
-        if len(has_day) < len(chunk):
-            cond = cond | F.col("file_date").isNull()
-        part = dated.where(cond)
-        good, bad = jsonload.split_good_bad(part, "line", paths, STAGING_EVENTS, ["file", "line_no", "file_date"])
+    last = wh.max_value(LOAD_LOG.name, "load_id") or 0
+    for load_id, chunk in enumerate(chunks[:max_commits], last + 1):
+        of_chunk = F.col("file_date").isin([d for d in chunk if d is not None])
+        files = pending.where(F.coalesce(of_chunk, F.lit(None in chunk))).select("file")
+        text = lines.join(files, "file", "left_semi")
+        parsed = stored(jsonload.extract(text, "line", paths, STAGING_EVENTS), "parsed_events")
+        good, bad = jsonload.split_extracted(parsed, "line", STAGING_EVENTS, ["file", "line_no"])
+        load = F.lit(load_id).cast("long")
         with _dynamic_overwrite(good.sparkSession):
-            _insert(wh, good, EVENTS_BY_DAY, overwrite=True)
-            _insert(wh, bad, QUARANTINE_BY_DAY, overwrite=True)
-        log = part.select("file", "file_date").distinct().withColumn("committed_at", F.current_timestamp())
+            _insert(wh, good.withColumn("load_id", load), EVENTS_BY_LOAD, overwrite=True)
+            _insert(wh, bad.withColumn("load_id", load), QUARANTINE_BY_LOAD, overwrite=True)
+        log = files.withColumn("load_id", load).withColumn("committed_at", F.current_timestamp())
         _insert(wh, log, LOAD_LOG, overwrite=False)
-    return wh.read(EVENTS_BY_DAY.name).select(*STAGING_EVENTS.fieldNames())
+    committed = wh.max_value(LOAD_LOG.name, "load_id") or 0
+    return wh.read(EVENTS_BY_LOAD.name).where(F.col("load_id") <= committed).select(*STAGING_EVENTS.fieldNames())

@@ -38,6 +38,17 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A Parquet table as a stream, be it a folder of part files or a single file."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return read_stream(spark, path, "*.parquet", schema, max_files_per_trigger)
+    return read_stream(spark, location.getParent().toString(), location.getName(), schema, max_files_per_trigger)
+
+
 def new_checkpoint(spark: SparkSession, name: str) -> str:
     """A fresh checkpoint folder for one stream, inside the session's checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{unique_name(name)}"

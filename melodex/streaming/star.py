@@ -35,7 +35,7 @@ def stream_songplays(plays: DataFrame, songs: DataFrame, wh: Warehouse, checkpoi
     table, joined to every micro-batch. Distinct tuples are tracked in the
     stream's state store, which is checkpointed with the stream.
     """
-    tuples = star.songplay_tuples(plays, songs).dropDuplicates(list(FACT_TUPLE))
+    tuples = star.songplay_tuples(plays, songs)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         facts = assign_surrogate_key(batch, "songplay_id", list(FACT_TUPLE), batch_id << BATCH_ID_SHIFT)

@@ -68,7 +68,10 @@ def test_sample_is_a_reproducible_subset(data):
     plays = ev.where("page = 'NextSong'")
     n = plays.count()
     a = analytics.sample_plays(ev).collect()
+    split = ev.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+    ev.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     b = analytics.sample_plays(ev).collect()
+    ev.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", split)
     assert sorted(map(repr, a)) == sorted(map(repr, b))
     sd = math.sqrt(n * 0.01 * 0.99)
     assert abs(len(a) - 0.01 * n) <= 4 * sd

@@ -94,20 +94,24 @@ def test_resumable_load_survives_stops_and_partial_writes(spark, sf0001):
     paths = jsonload.path_list(spark.read.parquet(f"{sf0001}/json_paths.parquet"), "events")
     wh = Warehouse.fresh(spark, "t")
     resumable.resume_staging_load(wh, lines, paths, days_per_commit=1, max_commits=2)
-    # A stopped run left part of a later day behind without recording its files.
-    pending = resumable.pending_days(wh, lines)
-    assert pending
-    partial = lines.withColumn("file_date", resumable.file_date(F.col("file"))).where(
-        F.col("file_date") == pending[0]
-    ).limit(3)
-    good, _ = jsonload.split_good_bad(partial, "line", paths, STAGING_EVENTS, ["file", "line_no", "file_date"])
-    good.select(*resumable.EVENTS_BY_DAY.columns).write.insertInto(wh.name(resumable.EVENTS_BY_DAY.name))
+    # A stopped run left rows behind without recording their files.
+    first = resumable.pending_files(wh, lines).orderBy("file_date", "file").first()
+    assert first is not None
+    good, _ = jsonload.split_good_bad(lines.where(F.col("file") == first.file).limit(3), "line", paths, STAGING_EVENTS, ["file", "line_no"])
+    orphan = good.withColumn("load_id", F.lit(3).cast("long"))
+    orphan.select(*resumable.EVENTS_BY_LOAD.columns).write.insertInto(wh.name(resumable.EVENTS_BY_LOAD.name))
     final = resumable.resume_staging_load(wh, lines, paths, days_per_commit=5)
     expected, _ = jsonload.stage_events_with_quarantine(lines, paths)
     assert sorted(map(tuple, final.collect()), key=repr) == sorted(
         map(tuple, expected.select(*STAGING_EVENTS.fieldNames()).collect()), key=repr
     )
-    assert resumable.pending_days(wh, lines) == []
+    assert resumable.pending_files(wh, lines).isEmpty()
+    # A later file of a day that is loaded, and one without a date, add their rows and remove none.
+    extra = lines.limit(5).withColumn("file", F.concat(F.regexp_extract("file", "^.*/", 0), F.lit("2025-03-01-events-999.json")))
+    undated = lines.limit(4).withColumn("file", F.lit("log_data/extra.json"))
+    more, _ = jsonload.stage_events_with_quarantine(extra.unionByName(undated), paths)
+    n = len(expected.collect())
+    assert resumable.resume_staging_load(wh, extra.unionByName(undated), paths).count() == n + more.count()
 
 
 def test_run_etl_with_quarantine_fills_nine_tables(spark, sf0001):
@@ -136,3 +140,18 @@ def test_strict_run_stops_at_the_first_bad_document(spark, sf0001):
         assert wh.read("songplays").count() == 0
     else:
         pipeline.run_etl(wh, lines, files, paths)
+
+
+def test_reset_and_strict_run_twice(spark, sf0001):
+    read = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
+    wh = Warehouse.fresh(spark, "t")
+    runs = []
+    for _ in range(2):
+        pipeline.reset_warehouse(wh)
+        assert wh.read("staging_events").count() == wh.read("time").count() == 0
+        runs.append(counts(pipeline.run_etl(wh, read("valid_log_lines"), read("valid_song_files"), read("json_paths"))))
+    assert runs[0] == runs[1] and len(runs[0]) == 7 and all(runs[0].values())
+    again = pipeline.run_etl(wh, read("valid_log_lines"), read("valid_song_files"), read("json_paths"), mode="overwrite")
+    assert counts(again) == runs[0]
+    wh.drop_tables()
+    assert not wh.exists("songplays")

@@ -12,7 +12,6 @@ from melodex.operators.relational import (
     enforce_not_null,
     latest_per_key,
     null_counts,
-    rows_at_most,
 )
 
 
@@ -64,4 +63,3 @@ def test_audit_and_null_counts(spark):
     df = spark.createDataFrame([(1, None), (1, "x"), (2, None)], "k int, v string")
     assert [tuple(r) for r in audit_primary_key(df, ["k"]).collect()] == [(1, 2)]
     assert sorted(map(tuple, null_counts(df, ["k", "v"]).collect())) == [("k", 0), ("v", 2)]
-    assert rows_at_most(df, 3) and not rows_at_most(df, 2)

@@ -5,6 +5,7 @@ import time
 
 import pytest
 
+from melodex import jobs
 from melodex.plans import analytics, star
 from melodex.plans.warehouse import Warehouse
 from melodex.sources import jsonload
@@ -145,3 +146,19 @@ def test_stream_songplays_stops_without_writing_an_unsessioned_match(spark, sf00
             stream(spark, str(tmp_path / "plays"), STAGING_EVENTS), songs, wh, common.new_checkpoint(spark, "n")
         )
     assert not wh.exists(sstar.SONGPLAYS_STREAM.name) or wh.read(sstar.SONGPLAYS_STREAM.name).count() == 0
+
+
+def test_jobs_stream_tables_of_several_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="melodex-parts-")
+    for name in ("play_log", "song_records", "log_lines", "song_files", "json_paths"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    events = spark.read.parquet(f"{folder}/play_log.parquet")
+    songs = spark.read.parquet(f"{folder}/song_records.parquet")
+    facts = jobs.stream_songplays(spark, folder).drop("songplay_id")
+    assert rows(facts) == rows(star.build_songplays(events, songs).drop("songplay_id"))
+    assert rows(jobs.stream_users_upsert(spark, folder)) == rows(star.build_users(events))
+    assert rows(jobs.stream_songs_upsert(spark, folder)) == rows(star.build_songs(songs))
+    assert rows(jobs.stream_time_dimension(spark, folder)) == rows(star.build_time(events))
+    assert rows(jobs.stream_hourly_play_counts(spark, folder)) == rows(analytics.hourly_play_counts(events))
+    assert rows(jobs.stream_stage_events(spark, folder)) == rows(jobs.stage_events_with_quarantine(spark, folder))
+    assert jobs.stream_daily_plays_with_watermark(spark, folder).count() > 0

@@ -4,7 +4,17 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from melodex.functions.timeparts import calendar_parts, epoch_day, hour_bucket, hour_bucket_shifted, shift_hour
+from melodex.functions.timeparts import (
+    add_time_units,
+    calendar_parts,
+    epoch_day,
+    epoch_ms_to_timestamp,
+    hour_bucket,
+    hour_bucket_shifted,
+    shift_hour,
+    years_since_epoch,
+)
+from melodex.plans.analytics import month_play_window
 
 
 def ms(*args):
@@ -54,3 +64,17 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
     assert results[0][2][2] == dt.date(1969, 12, 31)
+
+
+def test_timestamps_from_milliseconds_and_added_units(spark):
+    df = spark.createDataFrame([(ms(2024, 2, 29, 10, 0, 1), 1)], "ts long, n int")
+    t = epoch_ms_to_timestamp("ts")
+    row = df.select(t, add_time_units("YEAR", "n", t), add_time_units("HOUR", "n", t), years_since_epoch(t)).first()
+    assert tuple(row) == (dt.datetime(2024, 2, 29, 10, 0, 1), dt.datetime(2025, 2, 28, 10, 0, 1), dt.datetime(2024, 2, 29, 11, 0, 1), 54)
+
+
+def test_month_window_holds_every_event_that_shifts_into_the_month(spark):
+    hours = spark.createDataFrame([(ms(2025, 1, 1) + h * 3_600_000,) for h in range(24 * 150)], "ts long")
+    low, high = month_play_window(2025, 5, "shifted")
+    into = hours.where((F.year(hour_bucket_shifted("ts")) == 2025) & (F.month(hour_bucket_shifted("ts")) == 5))
+    assert into.count() > 0 and into.where((F.col("ts") < low) | (F.col("ts") >= high)).count() == 0
