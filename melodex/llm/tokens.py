@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain, filterfalse
@@ -36,6 +37,8 @@ WHITE_RUN = re.compile(f"[{WHITE}]{{2,}}")
 CHUNK_START = re.compile(rf"(?<=[^{WHITE}\x1c-\x1f])(?= [^{WHITE}\x1c-\x1f])")
 # Contractions that the split pattern keeps whole once they are complete.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+# A space and a word of plain letters, with one sign at most behind it.
+LETTERS = re.compile(r" ([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 CACHED_CHUNKS = 400_000
 CACHED_LENGTH = 60
 
@@ -117,6 +120,13 @@ class TokenIds(ChunkCache):
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
 
+def by_character(text: str, steps: Iterable[int]) -> list[int]:
+    """Steps from byte to byte of ``text`` as steps from character to character."""
+    sums, ends = [0, *accumulate(steps)], accumulate(len(c.encode()) for c in text)
+    counts = [sums[end] for end in ends]
+    return list(map(sub, counts, [0, *counts]))
+
+
 class PrefixSteps(ChunkCache):
     """Changes of the token count from each prefix of a text to the next, as 16-bit numbers.
 
@@ -134,16 +144,38 @@ class PrefixSteps(ChunkCache):
         for token in self.vocab:
             if len(token) > 2:
                 lengths.setdefault(token[-3:], set()).add(len(token))
-        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
+        # Two and one characters are always tried last.
+        self.lengths = {end: (*sorted(found, reverse=True), 2, 1) for end, found in lengths.items()}
+        # How the vocabulary writes letters of several bytes.
+        accented = filter(str.isalpha, map(chr, range(0xC0, 0x100)))
+        self.spelling = str.maketrans({c: self.splitter.pre_tokenize_str(c)[0][0] for c in accented})
         self.beside: dict[int, bool] = {}
         # The last piece, with the last token and the count of each of its prefixes.
         self.piece, self.last, self.steps = "", [-1], [0]
         self.piece_steps = lru_cache(CACHED_CHUNKS // 4)(self._piece)
 
     def values(self, chunks: list[str]) -> Iterable[bytes]:
+        words = list(map(LETTERS.fullmatch, chunks))
+        if any(words):
+            # The tokenizer keeps a space and the letters after it in one piece, and any sign behind them in the next.
+            others = iter(self._cut([c for c, w in zip(chunks, words) if not w]))
+            return [self._word(w) if w else next(others) for w in words]
+        return self._cut(chunks)
+
+    def _word(self, match: re.Match) -> bytes:
+        letters, sign = match.groups()
+        steps = self._piece("Ġ" + letters.translate(self.spelling))
+        if not letters.isascii():
+            steps = by_character(" " + letters, steps)
+        return array("h", (*steps, *(1 for _ in sign))).tobytes()
+
+    def _cut(self, chunks: list[str]) -> list[bytes]:
+        """Values of chunks that the tokenizer has to split itself."""
+        if not chunks:
+            return []
         text = "".join(chunks)
         if len(chunks) > 1 and (any(s in text for s in self.special) or any(c[:1] != " " for c in chunks)):
-            return [next(iter(self.values([c]))) for c in chunks]
+            return [self._cut([c])[0] for c in chunks]
         data = np.diff(self.counts(text), prepend=0).astype("<i2").tobytes()
         ends = list(accumulate(2 * len(c) for c in chunks))
         return [data[a:b] for a, b in zip([0, *ends[:-1]], ends)]
@@ -168,10 +200,7 @@ class PrefixSteps(ChunkCache):
         for piece, (start, end) in self.splitter.pre_tokenize_str(text) if text else ():
             found = self.piece_steps(piece)
             if len(piece) != end - start:  # several bytes in some characters
-                at, sums, found = 0, [0, *accumulate(found)], []
-                for char in text[start:end]:
-                    found.append(sums[at + len(char.encode())] - sums[at])
-                    at += len(char.encode())
+                found = by_character(text[start:end], found)
             elif text[start:end] in LONG_CONTRACTIONS:
                 found = (1, 1, sum(found) - 2)
             steps += found
@@ -198,7 +227,7 @@ class PrefixSteps(ChunkCache):
         del last[same + 1 :], counts[same + 1 :]
         self.piece = piece
         for end in range(same + 1, len(piece) + 1):
-            for size in (*lengths(piece[end - 3 : end], ()), 2, 1) if end > 2 else (2, 1)[2 - end :]:
+            for size in lengths(piece[end - 3 : end], (2, 1)) if end > 2 else (2, 1)[2 - end :]:
                 if size <= end and (token := get(piece[end - size : end])) is not None:
                     before = last[end - size]
                     fits = beside.get(before << 32 | token)
