@@ -31,6 +31,7 @@ def test_every_prefix_count_and_id_equals_the_tokenizer():
     parts = ["a", "the", " ", "  ", "\n", " \n", "'re", "'", "r", "'s", "\t", "é", "中文", "🙂", "<|endoftext|>", "!!", "12", "\x1c", "　", "tion"]
     rnd = random.Random(2)
     texts = ["".join(rnd.choices(parts, k=rnd.randrange(12))) for _ in range(400)]
+    texts += ["It is naïve, Überß. so été; was ÷ and ×! don't stop: now?", "a word.\nNext wórd... (plain) ñ, É."]
     ids = tokens.TokenIds(tokens.tokenizer_file()).joined(texts)
     steps = tokens.PrefixSteps(tokens.tokenizer_file()).joined(texts)
     for text, i, s in zip(texts, ids, steps):
