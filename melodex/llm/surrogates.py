@@ -9,7 +9,8 @@ a keyed hash of the characters before it, then of those after it.
 
 First names and network addresses do not fit a permutation of characters, and a
 surrogate may by chance be a value that the texts really hold. All entities of
-the corpus are therefore checked; those that collide are given another key.
+the corpus are therefore checked; those that collide are given another key, and
+after some attempts a longer form, as the texts may hold all strings of a short one.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ _SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,2}[=:]\s{
 # long runs of one kind of character cost no more than others.
 ENTITIES = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}",
-    "secret": rf"{_SECRET_WORD}[A-Za-z0-9+/_-]{{8,512}}+"
+    "secret": rf"{_SECRET_WORD}(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{{8,512}}+"
     r"|(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\p{N}])"
     r"|(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,128}+(?![\p{L}\p{N}])",
     "address": r"(?<!\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -66,6 +67,22 @@ LETTERS = (
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
 )
 HEX = "0123456789abcdef"
+# Where letters of no row go, by script; all others become Latin ones.
+OTHER_LETTERS = {
+    r"\p{N}": "0123456789",
+    r"\p{IsHan}": "的一是不在人有我他这中大来上个国和说们为子时道出会三要于下得可你年生自能对后学家种事方成所经去法当起看定天分还进好小部其些主样理心本前开",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねのはひふへほまみむめもやゆよらりるれろわ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノハヒフヘホマミムメモヤユヨラリルレロワ",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하고노도로모보소오조초코토포호구누두루무부수우주추쿠투푸후기니디리미비시이지치키티피히",
+    r"\p{IsArabic}": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"\p{IsDevanagari}": "कखगघचछजझटठडढणतथदधनपफबभमयरलवशषसह",
+    r"\p{IsThai}": "กขคงจฉชซญฎฏฐฑฒณดตถทธนบปผฝพฟภมยรลวศษสหฬอฮ",
+    r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшщыэюя",
+}
+LATIN = "abcdefghijklmnopqrstuvwxyz"
+SAME_FORM_ATTEMPTS = 4
 
 
 def _text(value: str) -> Column:
@@ -89,12 +106,14 @@ def _shift(key: Column, *parts: Column) -> Column:
 
 
 def _moved(char: Column, by: Column, rows: Column) -> Column:
-    """``char`` moved along the row that holds it; a character of no row stays."""
+    """``char`` moved along the row that holds it; a letter of no row goes to some place in the row of its script."""
     def along(row: Column) -> Column:
-        place = F.pmod(F.instr(row, char) - 1 + by, F.length(row)).cast("int") + 1
-        return F.when(row.isNull(), char).otherwise(F.substr(row, place, F.lit(1)))
+        at = F.instr(row, char)
+        place = F.pmod(F.when(at > 0, at - 1).otherwise(F.ascii(char)) + by, F.length(row)).cast("int") + 1
+        return F.substr(row, place, F.lit(1))
 
-    return _let(F.get(F.filter(rows, lambda r: F.instr(r, char) > 0), F.lit(0)), along)
+    other = reduce(lambda rest, script: F.when(char.rlike(script), OTHER_LETTERS[script]).otherwise(rest), OTHER_LETTERS, _text(LATIN))
+    return _let(F.coalesce(F.get(F.filter(rows, lambda r: F.instr(r, char) > 0), F.lit(0)), other), along)
 
 
 def _permuted(letters: Column, key: Column) -> Column:
@@ -180,8 +199,9 @@ def _identity(entity: Column) -> Column:
 
 
 def _surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity's value; another ``attempt`` gives another one."""
-    value = entity["value"]
+    """The replacement of an entity's value; another ``attempt`` gives another one, later ones are longer."""
+    more = F.repeat(F.when(entity["kind"] == "name", "a").otherwise("0"), (attempt / SAME_FORM_ATTEMPTS).cast("int"))
+    value = F.when(entity["kind"] == "address", entity["value"]).otherwise(F.concat(entity["value"], more))
     return _let(
         F.concat_ws("\n", _text(key), entity["kind"], attempt.cast("string")),
         lambda keyed: F.when(entity["kind"] == "address", _address(value, keyed))
