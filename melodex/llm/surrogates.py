@@ -4,8 +4,10 @@ Detected entities keep their form: letters become letters of the same kind,
 case and script, digits become digits, and separators stay. Within one kind of
 entity the replacement is a keyed permutation of all strings of the same form,
 so different entities get different surrogates and every mention of an entity
-gets the same one, without a table of those seen. It shifts each character by
-a keyed hash of the characters before it, then of those after it.
+gets the same one, without a table of those seen. It shifts each character
+by a keyed hash of the characters before it, then of those after it. In long
+values, which hardly ever meet by chance, a hash of the whole value and the place
+will do.
 
 First names and network addresses do not fit a permutation of characters, and a
 surrogate may by chance be a value that the texts really hold. All entities of
@@ -34,15 +36,23 @@ FIRST_NAMES = {
     ("f", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"),
 }
 _TITLES = "|".join(t for titles in HONORIFICS.values() for t in sorted(titles, key=len, reverse=True))
-_SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,2}[=:]\s{0,2}[\"']?"
+_SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)"
+_EQUALS = r"[ \t]*+\s{0,2}[=:][ \t]*+\s{0,2}"
+_QUOTED = "|".join(rf"{q}(?=[^{q}\r\n]*[\p{{L}}\p{{N}}])(?:[^{q}\\\r\n]|\\.)++{q}" for q in "\"'")
+_QUOTED_SIGNS = "|".join(rf"{q}[^{q}\p{{L}}\p{{N}}\r\n]*+{q}" for q in "\"'")
+# A secret is all up to the closing quote, or else up to white space, if it holds anything to change. Behind a quoted key
+# word, as in JSON, only numbers have no quotes.
+_NAMED_SECRET = (
+    rf"{_SECRET_WORD}(?:[\"']{_EQUALS}(?:{_QUOTED}|\d[^\s,}}\]]*+)|{_EQUALS}(?:{_QUOTED}|(?!{_QUOTED_SIGNS})(?=\S*[\p{{L}}\p{{N}}])\S++))"
+)
 
 # What is detected, in order of precedence, each at the start of a word. Repetitions are possessive or bounded, so that
 # long runs of one kind of character cost no more than others.
 ENTITIES = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}",
-    "secret": rf"{_SECRET_WORD}(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{{8,512}}+"
-    r"|(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\p{N}])"
-    r"|(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,128}+(?![\p{L}\p{N}])",
+    "secret": _NAMED_SECRET
+    + r"|(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\p{N}])"
+    r"|(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "address": r"(?<!\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"(?<!\+)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
     r"|(?<!\+)\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)",
@@ -55,12 +65,12 @@ DETECT = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(ENTITIES.values())})"
 SIGNS = rf"[0-9@=:]|AKIA|ASIA|(?:{_TITLES})[. ]"
 # The start and the end of a match that stay as they are, by kind: country code, key word, title, top-level domain.
 KEPT_START = {
-    "secret": rf"^(?:{_SECRET_WORD}|(?:AKIA|ASIA)(?=[A-Z0-9]{{16}}$))",
+    "secret": rf"^(?:{_SECRET_WORD}[\"']?{_EQUALS}[^\p{{L}}\p{{N}}]*+|(?:AKIA|ASIA)(?=[A-Z0-9]{{16}}$))",
     "phone": r"^\+\d{1,3}(?=[ .(-])",
     "account": r"^[A-Z]{2}",
     "name": rf"^(?:{_TITLES})\.? ",
 }
-KEPT_END = {"email": r"\.[^.@]+$"}
+KEPT_END = {"email": r"\.[^.@]+$", "secret": r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++$"}
 # Letters change within their row, which keeps script, accents and the pattern of vowels and consonants.
 LETTERS = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûü", "çðñýþÿß",
@@ -83,6 +93,7 @@ OTHER_LETTERS = {
 }
 LATIN = "abcdefghijklmnopqrstuvwxyz"
 SAME_FORM_ATTEMPTS = 4
+LONG_VALUE = 256
 
 
 def _text(value: str) -> Column:
@@ -116,6 +127,11 @@ def _moved(char: Column, by: Column, rows: Column) -> Column:
     return _let(F.coalesce(F.get(F.filter(rows, lambda r: F.instr(r, char) > 0), F.lit(0)), other), along)
 
 
+def _rows(letters: Column) -> Column:
+    hexadecimal = letters.rlike("^[0-9a-f]{32,}$")
+    return F.when(hexadecimal, F.array(_text(HEX))).otherwise(F.array(*map(_text, LETTERS)))
+
+
 def _permuted(letters: Column, key: Column) -> Column:
     """A keyed permutation of the strings that have the same kinds of letters in the same places."""
     def both_ways(rows: Column) -> Column:
@@ -126,8 +142,7 @@ def _permuted(letters: Column, key: Column) -> Column:
             F.split(a, ""), lambda c, i: _moved(c, _shift(key, F.lit("back"), F.substr(a, i + 2)), rows)
         )))
 
-    hexadecimal = letters.rlike("^[0-9a-f]{32,}$")
-    return _let(F.when(hexadecimal, F.array(_text(HEX))).otherwise(F.array(*map(_text, LETTERS))), both_ways)
+    return _let(_rows(letters), both_ways)
 
 
 def _laid_over(value: Column, letters: Column) -> Column:
@@ -143,8 +158,21 @@ def _laid_over(value: Column, letters: Column) -> Column:
     return _let(letters, write)
 
 
+def _moved_by_place(value: Column, key: Column) -> Column:
+    """Each letter of ``value`` moved by a keyed hash of the whole and its place, in time linear in the length."""
+    def write(about: Column) -> Column:
+        def place(char: Column, i: Column) -> Column:
+            letter = _moved(F.lower(char), _shift(key, about["digest"], i.cast("string")), about["rows"])
+            return F.when(~char.rlike(r"[\p{L}\p{N}]"), char).when(char.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
+
+        return F.concat_ws("", F.transform(F.split(value, ""), place))
+
+    return _let(F.struct(F.sha2(F.lower(value), 256).alias("digest"), _rows(_letters(value)).alias("rows")), write)
+
+
 def _changed(value: Column, key: Column) -> Column:
-    return _laid_over(value, _let(_letters(value), lambda letters: _permuted(letters, key)))
+    permuted = _laid_over(value, _let(_letters(value), lambda letters: _permuted(letters, key)))
+    return F.when(F.length(value) > LONG_VALUE, _moved_by_place(value, key)).otherwise(permuted)
 
 
 def _kind(match: Column) -> Column:
@@ -193,9 +221,9 @@ def _entity(match: Column) -> Column:
 
 
 def _identity(entity: Column) -> Column:
-    """What makes two mentions the same entity: case never counts, separators of numbers neither."""
+    """What makes two mentions the same entity: case never counts, separators of numbers and signs around secrets neither."""
     plain = F.when(entity["kind"].isin("phone", "number", "account"), _letters(entity["value"])).otherwise(F.lower(entity["value"]))
-    return F.concat_ws("|", entity["kind"], F.when(entity["kind"] == "name", F.lower(entity["start"])).otherwise(""), plain, F.lower(entity["end"]))
+    return F.concat_ws("|", entity["kind"], F.when(entity["kind"] == "name", F.lower(entity["start"])).otherwise(""), plain, F.when(entity["kind"] == "email", F.lower(entity["end"])).otherwise(""))
 
 
 def _surrogate(entity: Column, key: str, attempt: Column) -> Column:
