@@ -13,6 +13,9 @@ First names and network addresses do not fit a permutation of characters, and a
 surrogate may by chance be a value that the texts really hold. All entities of
 the corpus are therefore checked; those that collide are given another key, and
 after some attempts a longer form, as the texts may hold all strings of a short one.
+
+Names are found behind a title. Where a document also uses the words of such a
+name without it, they get the same surrogates.
 """
 
 from __future__ import annotations
@@ -45,6 +48,12 @@ _QUOTED_SIGNS = "|".join(rf"{q}[^{q}\p{{L}}\p{{N}}\r\n]*+{q}" for q in "\"'")
 _NAMED_SECRET = (
     rf"{_SECRET_WORD}(?:[\"']{_EQUALS}(?:{_QUOTED}|\d[^\s,}}\]]*+)|{_EQUALS}(?:{_QUOTED}|(?!{_QUOTED_SIGNS})(?=\S*[\p{{L}}\p{{N}}])\S++))"
 )
+# A word of a name may hold apostrophes, hyphens and inner capitals, but no possessive ending. Initials and particles come before one.
+_NAME_WORD = r"\p{Lu}(?:(?!['’]s(?!\p{L}))['’-]?[\p{L}\p{M}])++"
+_BEFORE_NAME = (
+    r"(?:\p{Lu}\. ?|\p{Lu} (?=\p{Lu}['’]?\p{L})"
+    r"|(?:van|von|vom|zu|zum|zur|de|del|della|der|den|di|da|das|do|dos|du|la|le|el|al|bin|ibn|ter|ten) (?=\p{Lu}|\p{Ll}{2,5} \p{Lu}))*+"
+)
 
 # What is detected, in order of precedence, each at the start of a word. Repetitions are possessive or bounded, so that
 # long runs of one kind of character cost no more than others.
@@ -58,7 +67,7 @@ ENTITIES = {
     r"|(?<!\+)\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)",
     "number": r"(?<!\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\d])",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
-    "name": rf"(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}{{1,40}}+(?:[ -]\p{{Lu}}\p{{Ll}}{{1,40}}+)?",
+    "name": rf"(?:{_TITLES})\.? {_BEFORE_NAME}{_NAME_WORD}(?: (?!(?:{_TITLES})(?!\p{{L}})){_BEFORE_NAME}{_NAME_WORD})*+",
 }
 DETECT = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(ENTITIES.values())})"
 # Every entity holds one of these; texts without any need no closer look.
@@ -196,18 +205,24 @@ def _address(value: Column, key: Column) -> Column:
     ).cast("string")))
 
 
+def _gender(title: Column) -> Column:
+    return F.when(title.rlike(f"^(?:{'|'.join(HONORIFICS['m'])})(?!\\p{{L}})"), "m").otherwise("f")
+
+
 def _name(title: Column, value: Column, key: Column) -> Column:
-    """A first name of the title's gender and the name's script before a changed surname."""
-    words = F.split(value, "[ -]")
+    """A first name of the title's gender and the name's script before changed other names; particles stay."""
+    words = F.split(value, " ")
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(title.rlike(f"^(?:{'|'.join(HONORIFICS['m'])})\\b"), "m").otherwise("f")
     pool = F.array(_text("X"))
     for (g, s), names in FIRST_NAMES.items():
-        pool = F.when((gender == g) & (script == s), F.array(*map(_text, names))).otherwise(pool)
-    first = F.get(pool, F.pmod(_shift(key, F.lower(words[0])), F.size(pool)).cast("int"))
-    last = F.element_at(words, -1)
-    changed = _let(last, lambda surname: _changed(surname, key))
-    return F.when(F.size(words) > 1, F.concat(first, F.substr(value, F.length(words[0]) + 1, F.lit(1)), changed)).otherwise(changed)
+        pool = F.when((_gender(title) == g) & (script == s), F.array(*map(_text, names))).otherwise(pool)
+
+    def write(word: Column, i: Column) -> Column:
+        first = (i == 0) & (F.size(words) > 1) & word.rlike(f"^{_NAME_WORD}$")
+        given = F.get(pool, F.pmod(_shift(key, F.lower(word)), F.size(pool)).cast("int"))
+        return F.when(first, given).when(word.rlike(r"^\p{Lu}"), _changed(word, key)).otherwise(word)
+
+    return F.array_join(F.transform(words, write), " ")
 
 
 def _entity(match: Column) -> Column:
@@ -223,7 +238,7 @@ def _entity(match: Column) -> Column:
 def _identity(entity: Column) -> Column:
     """What makes two mentions the same entity: case never counts, separators of numbers and signs around secrets neither."""
     plain = F.when(entity["kind"].isin("phone", "number", "account"), _letters(entity["value"])).otherwise(F.lower(entity["value"]))
-    return F.concat_ws("|", entity["kind"], F.when(entity["kind"] == "name", F.lower(entity["start"])).otherwise(""), plain, F.when(entity["kind"] == "email", F.lower(entity["end"])).otherwise(""))
+    return F.concat_ws("|", entity["kind"], F.when(entity["kind"] == "name", _gender(entity["start"])).otherwise(""), plain, F.when(entity["kind"] == "email", F.lower(entity["end"])).otherwise(""))
 
 
 def _surrogate(entity: Column, key: str, attempt: Column) -> Column:
@@ -243,6 +258,25 @@ def _found(text: Column) -> Column:
     return F.transform(F.coalesce(matches, F.array().cast("array<string>")), _entity)
 
 
+def _name_words(found: Column) -> Column:
+    """(gender, old, new) of the words of all names in ``found``, those of full names first."""
+    def words(name: Column) -> Column:
+        return F.zip_with(F.split(name["value"], " "), F.split(name["new"], " "), lambda old, new: F.struct(
+            _gender(name["start"]).alias("gender"), old.alias("old"), new.alias("new")
+        ))
+
+    def by_length(names: Column) -> Column:
+        return F.concat(F.filter(names, lambda n: n["value"].contains(" ")), F.filter(names, lambda n: ~n["value"].contains(" ")))
+
+    names = _let(F.array_distinct(F.filter(found, lambda e: e["kind"] == "name")), by_length)
+    return F.array_distinct(F.filter(F.flatten(F.transform(names, words)), lambda w: w["old"].rlike(f"^{_NAME_WORD}$")))
+
+
+def _joined(gaps: Column, new: Column) -> Column:
+    """The text of ``gaps`` with the strings of ``new`` between them."""
+    return F.concat_ws("", F.flatten(F.zip_with(gaps, new, lambda gap, n: F.array(gap, F.coalesce(n, F.lit(""))))))
+
+
 def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
     """(identity, attempt) of the entities whose first surrogate is taken, with an attempt that is free.
 
@@ -274,7 +308,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", id_
     stay as they are; a NULL text stays NULL. The same ``key`` gives the same
     surrogates in every run over the same texts; without it they can't be
     traced back. Detected are e-mail and network addresses, phone, card and
-    account numbers, passwords, tokens and keys, and names after a title.
+    account numbers, passwords, tokens and keys, and names after a title, with all other
+    mentions of their words in the same document.
     """
     text = F.col(text_col)
     entities = (
@@ -300,15 +335,29 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", id_
         source = docs.join(stored(own, "document_attempts"), F.col(id_col).eqNullSafe(F.col("_mention")), "left")
         attempts = F.coalesce("_attempts", attempts)
 
-    def written(entity: Column) -> Column:
+    def with_new(entity: Column) -> Column:
         attempt = F.coalesce(F.try_element_at(attempts, _identity(entity)), F.lit(0))
-        return F.concat(entity["start"], _surrogate(entity, key, attempt), entity["end"])
+        return entity.withField("new", _surrogate(entity, key, attempt))
+
+    def written(found: Column, names: Column) -> Column:
+        def entity(e: Column) -> Column:
+            # A surname behind a title follows the full name in the same document.
+            known = F.filter(names, lambda n: (e["kind"] == "name") & (n["old"] == e["value"]) & (n["gender"] == _gender(e["start"])))
+            return F.concat(e["start"], F.coalesce(F.get(known, F.lit(0))["new"], e["new"]), e["end"])
+
+        def gap(piece: Column) -> Column:
+            words = F.array_join(F.transform(names, lambda n: n["old"]), "|")
+            mention = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?=\p{Lu})(?:"), words, F.lit(r")(?![\p{L}\p{N}])"))
+            new = F.transform(
+                F.regexp_extract_all(piece, mention, F.lit(0)), lambda m: F.get(F.filter(names, lambda n: n["old"] == m), F.lit(0))["new"]
+            )
+            return F.when(F.size(names) > 0, _joined(F.split(piece, mention, -1), new)).otherwise(piece)
+
+        return _joined(F.transform(F.split(text, DETECT, -1), gap), F.transform(found, entity))
 
     def rewritten(entities: Column) -> Column:
-        pieces = F.zip_with(
-            F.split(text, DETECT, -1), F.transform(entities, written), lambda gap, new: F.array(gap, F.coalesce(new, F.lit("")))
-        )
-        return F.when(F.size(entities) > 0, F.concat_ws("", F.flatten(pieces))).otherwise(text)
+        new = _let(F.transform(entities, with_new), lambda found: _let(_name_words(found), lambda names: written(found, names)))
+        return F.when(F.size(entities) > 0, new).otherwise(text)
 
     replaced = _let(_found(text), rewritten)
     return source.select(*[replaced.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])

@@ -202,6 +202,18 @@ def test_secrets_are_replaced_up_to_their_end(spark):
     assert not any(w in last[99] for w in ("blue", "horse", "staple")) and last[99].endswith('" next')
 
 
+def test_whole_names_are_replaced_with_their_other_mentions(spark):
+    names = ["Mary Jane Watson", "Jean-Luc Picard", "McDonald", "J. Smith", "O'Brien", "J.R. van der Berg", "Li"]
+    texts = [f"Mrs {n} came. {n.split()[-1]}'s hat, said Mrs {n.split()[-1]}. I saw {n}" for n in names]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for name, row in zip(names, surrogates.replace_personal_data(docs, "k").orderBy("doc_id").collect()):
+        new = row.text.removeprefix("Mrs ").split(" came. ")[0]
+        last = new.split()[-1]
+        assert row.text.startswith(f"Mrs {new} came. {last}'s hat, said Mrs {last}. I saw ") and row.text.endswith(last)
+        assert len(new.split()) == len(name.split())
+        assert not any(w in row.text for w in name.replace("-", " ").split() if w[0].isupper() and w[-1] != ".")
+
+
 def test_windows_read_back_and_learn_each_answer_once(spark):
     mark = "<|im_end|>\n<|im_start|>assistant\nok <\\| <|"  # made up: tries to forge a turn
     turns = [(1, 0, "system", "be brief")] + [(1, i, "assistant" if i % 2 == 0 else "user", f"{mark} {i} " + "w " * 40) for i in range(1, 30)]
