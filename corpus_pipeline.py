@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from melodex.llm.jobs import FINGERPRINT_BITS, SHINGLE_WORDS, SURROGATE_KEY
 from melodex.llm.mixing import take_mix
 from melodex.llm.packing import pack_documents
-from melodex.llm.quality import classify_quality
+from melodex.llm.quality import drop_rejected
 from melodex.llm.simhash import keep_one_per_group
 from melodex.llm.surrogates import replace_personal_data
 from melodex.llm.tokens import tokenizer_file
@@ -24,9 +24,7 @@ from melodex.sources.tables import read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    scored = classify_quality(docs, read_table(spark, data_dir, "labels"))
-    rejected = stored(scored.where("predicted = 0").select("doc_id").distinct(), "rejected_documents")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return drop_rejected(docs, read_table(spark, data_dir, "labels")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from melodex.llm.tokens import text_slices
@@ -133,6 +133,19 @@ def score_quality(statistics: DataFrame, model: QualityModel, id_col: str = "doc
     return statistics.select(id_col, "statistics").mapInArrow(compute, f"`{id_col}` {kind}, score double")
 
 
+def _held_out(id_col: str, folds: int) -> Column:
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(False))
+
+
+def _learnt(
+    docs: DataFrame, labels: DataFrame, folds: int, id_col: str, text_col: str, label_col: str
+) -> tuple[DataFrame, QualityModel]:
+    """Statistics of all documents, and the model of those labelled outside the held-out fold."""
+    statistics = stored(document_statistics(docs, id_col, text_col), "document_statistics")
+    known = labels.select(id_col, F.col(label_col).alias("label")).where(~_held_out(id_col, folds))
+    return statistics, fit_quality(statistics.join(known, id_col).select("statistics", "label"))
+
+
 def classify_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -150,10 +163,29 @@ def classify_quality(
     documents by id; NULL labels teach nothing. Without any usable label every score
     is 0, with one class only it is that class. A NULL text is scored as an empty one.
     """
-    statistics = stored(document_statistics(docs, id_col, text_col), "document_statistics")
-    held_out = F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(False))
-    known = labels.select(id_col, F.col(label_col).alias("label")).where(~held_out)
-    model = fit_quality(statistics.join(known, id_col).select("statistics", "label"))
+    statistics, model = _learnt(docs, labels, folds, id_col, text_col, label_col)
     return score_quality(statistics, model, id_col).select(
-        id_col, held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+        id_col, _held_out(id_col, folds).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
+
+
+def drop_rejected(
+    docs: DataFrame,
+    labels: DataFrame,
+    threshold: float = 0.3,
+    folds: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+) -> DataFrame:
+    """``docs`` without the rows that ``classify_quality`` scores below ``threshold``, each judged by its own text."""
+    statistics, model = _learnt(docs, labels, folds, id_col, text_col, label_col)
+    scores = score_quality(statistics, model, id_col).groupBy(F.col(id_col).alias("_id")).agg(F.min("score").alias("least"), F.max("score").alias("most"))
+    rejected = stored(scores.where(F.col("least") < threshold), "rejected_documents")
+    same_id = F.col(id_col).eqNullSafe(F.col("_id"))
+    # Where only some rows of an id are rejected, their texts are scored again to tell them apart.
+    some = docs.join(rejected.where(F.col("most") >= threshold), same_id, "left_semi")
+    some = some.withColumn("_text", F.sha2(F.coalesce(text_col, F.lit("")), 256))
+    good = score_quality(document_statistics(some, "_text", text_col), model, "_text").where(F.col("score") >= threshold)
+    rest = some.join(good.select("_text").distinct(), "_text", "left_semi")
+    return docs.join(rejected, same_id, "left_anti").unionByName(rest.select(docs.columns))

@@ -130,6 +130,16 @@ def fingerprint_links(prints: DataFrame, max_bits: int, compared_members: int =
     return pairs.unionByName(stars).distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str, compared_members: int) -> DataFrame:
+    """(``id_col``, fp, first) of every row; ``first`` has the smallest id of its group and the fingerprint of a row with it."""
+    prints = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
+    distinct = prints.groupBy("fp").agg(F.min(id_col).alias("id"))
+    groups = connected_components(fingerprint_links(distinct.select("fp"), max_bits, compared_members), "a", "b")
+    rooted = distinct.join(groups, F.col("fp") == F.col("node"), "left").select("fp", "id", F.coalesce("component", "fp").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "fp")).alias("first"))
+    return prints.join(rooted.join(smallest, "root").select("fp", "first"), "fp").select(id_col, "fp", "first")
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle: int,
@@ -145,29 +155,33 @@ def near_duplicates(
     share fingerprint 0 and with it a group. Every row is compared, repeated
     ids included; a row without an id gets a group but never names one.
     """
-    prints = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = prints.groupBy("fp").agg(F.min(id_col).alias("first_id"))
-    groups = connected_components(fingerprint_links(distinct.select("fp"), max_bits, compared_members), "a", "b")
-    rooted = distinct.join(groups, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select(id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = _grouped(docs, shingle, max_bits, id_col, text_col, compared_members)
+    return groups.select(id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"))
 
 
 def keep_one_per_group(
     docs: DataFrame, shingle: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the row with the smallest id stays, unchanged.
+    """``docs`` without near-duplicates: of each group one row with the smallest id stays, unchanged.
 
-    Of rows that repeat an id, the one with the smallest text counts. Rows
-    without an id can't be told apart and all stay.
+    Rows that share an id, or have none, are told apart by their texts. A row
+    without an id stays only if its whole group has none.
     """
-    groups = stored(near_duplicates(docs, shingle, max_bits, id_col, text_col), "document_groups")
-    dropped = stored(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "dropped_documents")
-    repeated = stored(groups.groupBy(id_col).count().where(f"count > 1 and `{id_col}` is not null").select(id_col), "repeated_ids")
-    kept = docs.join(dropped, id_col, "left_anti")
-    first = Window.partitionBy(id_col).orderBy(text_col)
-    one = kept.join(repeated, id_col, "left_semi").withColumn("_place", F.row_number().over(first)).where("_place = 1")
-    return kept.join(repeated, id_col, "left_anti").unionByName(one.drop("_place"))
+    is_first = F.col(id_col).eqNullSafe(F.col("first.id")) & (F.col("fp") == F.col("first.fp"))
+    groups = _grouped(docs, shingle, max_bits, id_col, text_col, COMPARED_MEMBERS)
+    groups = stored(groups.select(F.col(id_col).alias("_id"), F.col("fp").alias("_fp"), is_first.alias("_first")), "document_groups")
+    repeated = stored(groups.groupBy("_id").count().where("count > 1 or _id is null").select("_id"), "repeated_ids")
+    dropped = stored(groups.where("not _first").select("_id").distinct(), "dropped_documents")
+    same_id = F.col(id_col).eqNullSafe(F.col("_id"))
+    single = docs.join(repeated, same_id, "left_anti").join(dropped, same_id, "left_anti")
+    # Only rows of repeated ids need their fingerprints beside them.
+    several = docs.join(repeated, same_id, "left_semi").withColumn("_text", F.sha2(F.coalesce(text_col, F.lit("")), 256))
+    prints = fingerprints(several, shingle, "_text", text_col).distinct().withColumnRenamed("fp", "_print")
+    kept = groups.where("_first").select("_id", "_fp").distinct()
+    one = (
+        several.join(prints, "_text")
+        .join(kept, same_id & (F.col("_print") == F.col("_fp")), "left_semi")
+        .withColumn("_place", F.row_number().over(Window.partitionBy(id_col, "_print").orderBy(text_col)))
+        .where("_place = 1")
+    )
+    return single.unionByName(one.select(docs.columns))

@@ -100,6 +100,14 @@ def test_groups_equal_brute_force_on_both_routes(spark, empty):
     assert simhash.near_duplicates(empty, 4, 4).count() == 0
 
 
+def test_rows_that_share_an_id_are_kept_by_their_own_texts(spark):
+    a, b, c, d = (" ".join(f"{x}{i * i}" for i in range(60)) for x in "abcd")
+    rows = [(5, a), (9, a), (3, b), (5, b), (7, c), (7, d), (7, d), (None, a), (None, "only this")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(docs, 4, 4).collect()]
+    assert sorted(kept, key=str) == sorted([(5, a), (3, b), (7, c), (7, d), (None, "only this")], key=str)
+
+
 def test_shards_are_gapless_and_grow_by_moving_only_into_the_new_one(spark, odd, empty):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     rows = sharding.shard_documents(docs, 40).collect()
@@ -143,6 +151,9 @@ def test_quality_is_learnt_from_other_folds(spark, odd, empty):
     assert sum(r.predicted == (r.doc_id % 3 != 0) for r in held) >= 0.98 * len(held)
     assert all(0 <= r.score <= 1 for r in quality.classify_quality(odd, labels).collect())
     assert quality.classify_quality(empty, labels).count() == 0
+    shared = docs.withColumn("doc_id", F.when(F.col("doc_id") < 6, 1).otherwise(F.col("doc_id")))
+    left = quality.drop_rejected(shared, labels)
+    assert left.where("doc_id = 1").count() == 4 and left.where("text like '%BUY%' or text like '%$$$%' or text like '%###%'").count() == 0
 
 
 def test_surrogates_keep_form_and_identity(spark, empty):
