@@ -3,9 +3,9 @@
 A vector is rotated at random: signs flipped, then a fast Hadamard transform,
 three times over. Its hash is the axis it then lies closest to, with the
 direction. Two such hashes make a bucket. Besides the closest axis the next
-ones are probed too, so vectors near each other hardly ever miss: at cosine
-0.95 in 64 dimensions the defaults lose about one link in 70,000, at 0.99 none
-that could be measured.
+ones are probed too, so vectors near each other hardly ever miss. Longer vectors
+miss more often in one table, so the number of tables follows from their length
+and the share of links that may be lost.
 
 Exact copies count as one vector with a weight. Within buckets, vectors are
 compared in blocks of bounded size by matrix products in double precision. A
@@ -19,6 +19,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from melodex.operators.components import connected_components
 from melodex.session import stored
 
 BLOCK_ROWS = 1_024
+TRIAL_ROUNDS, TRIAL_PAIRS = 5, 1_000
 
 
 def usable(vector: str) -> Column:
@@ -63,6 +65,26 @@ def bucket_keys(vectors: np.ndarray, tables: int, probes: int, seed: int) -> np.
     return np.sort(np.stack(keys, axis=1), axis=1)
 
 
+def missed_share(length: int, cosine: float, probes: int, seed: int) -> float:
+    """The share of random pairs of vectors at ``cosine`` that have no bucket of one table in common."""
+    random, missed = np.random.default_rng([seed, length]), 0
+    for trial in range(TRIAL_ROUNDS):
+        a, b = random.normal(size=(2, TRIAL_PAIRS, length))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b = cosine * a + np.sqrt(max(0.0, 1 - cosine**2)) * b / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
+        mine, theirs = np.split(bucket_keys(np.concatenate([a, b]), 1, probes, seed + trial), 2)
+        missed += int((~(mine[:, :, None] == theirs[:, None, :]).any(axis=(1, 2))).sum())
+    return missed / (TRIAL_ROUNDS * TRIAL_PAIRS)
+
+
+def tables_needed(length: int, cosine: float, probes: int, seed: int, lost: float) -> int:
+    """Tables in which at most the share ``lost`` of the pairs at ``cosine`` never meet."""
+    trials = TRIAL_ROUNDS * TRIAL_PAIRS
+    missed = min(max(missed_share(length, cosine, probes, seed), 1 / trials), 1 - 1 / trials)
+    return int(np.ceil(np.log(lost) / np.log(missed)))
+
+
 def _block_links(left: dict, right: dict | None, key: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per vector of a block pair: its id, the weight of its links first met here, and a vector it is connected to."""
     other = left if right is None else right
@@ -88,7 +110,7 @@ def _group_links(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray,
     table = table.combine_chunks()
     column = {name: np.asarray(table[name]) for name in ("length", "key", "low", "high", "own", "id", "weight")}
     flat, keys = (np.asarray(table[name].combine_chunks().flatten()) for name in ("vector", "keys"))
-    keys = keys.reshape(table.num_rows, -1) if table.num_rows else keys.reshape(0, 1)
+    key_at = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(table["keys"])))])
     changes = np.zeros(max(0, table.num_rows - 1), dtype=bool)
     for name in ("length", "key", "low", "high"):
         changes |= np.diff(column[name]) != 0
@@ -101,7 +123,7 @@ def _group_links(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray,
         unit = flat[at[a] : at[b]].reshape(b - a, -1)
         unit = unit / np.abs(unit).max(axis=1, keepdims=True)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        block = {"id": column["id"][a:b], "weight": column["weight"][a:b], "unit": unit, "keys": keys[a:b]}
+        block = {"id": column["id"][a:b], "weight": column["weight"][a:b], "unit": unit, "keys": keys[key_at[a] : key_at[b]].reshape(b - a, -1)}
         left = column["own"][a:b] == column["low"][a]
         sides = (block, None) if left.all() else ({k: v[left] for k, v in block.items()}, {k: v[~left] for k, v in block.items()})
         ids, counts, roots = _block_links(*sides, int(column["key"][a]), least)
@@ -118,6 +140,7 @@ def similar_vectors(
     seed: int = 7,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
+    lost: float = 1 / 50_000,
 ) -> DataFrame:
     """Link vectors with a cosine of at least ``least`` and group what is linked.
 
@@ -125,19 +148,24 @@ def similar_vectors(
     counted one by one), ``component_id`` (smallest id reachable) and ``kept``
     (whether that is the row itself). Ids are longs. A vector that is NULL,
     zero, or holds a NULL or non-finite component links with nothing; vectors
-    of different length neither. Other columns are ignored.
+    of different length neither. Other columns are ignored. Of the links at the
+    cosine ``least`` about the share ``lost`` may be missed, of closer ones
+    fewer; there are as many tables as that takes, and never below ``tables``.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     classes = stored(
         rows.where(usable("vector")).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")), "distinct_vectors"
     )
 
+    lengths = [r.length for r in classes.select(F.size("vector").alias("length")).distinct().collect()]
+    tables_of = {n: max(tables, tables_needed(n, least, probes, seed, lost)) for n in lengths}
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.diff(np.asarray(batch.column(2).offsets))
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
-                keys = bucket_keys(np.asarray(part.column(2).flatten()).reshape(-1, length), tables, probes, seed)
+                keys = bucket_keys(np.asarray(part.column(2).flatten()).reshape(-1, length), tables_of[int(length)], probes, seed)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(keys), pa.list_(pa.int64()))], [*part.schema.names, "keys"])
 
     hashed_rows = classes.select("id", "weight", "vector").mapInArrow(hashed, "id long, weight long, vector array<double>, keys array<long>")

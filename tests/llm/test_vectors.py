@@ -48,3 +48,13 @@ def test_neighbours_find_nine_of_ten(spark, data):
         total += 5
     assert hits >= 0.9 * total and len({r.query_id for r in found}) == total // 5
     assert neighbours.nearest_neighbours(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_longer_vectors_get_the_tables_they_need(spark):
+    needed = [vectors.tables_needed(n, 0.95, 2, 7, 1 / 50_000) for n in (64, 384, 1024)]
+    assert needed[0] == 6 < needed[1] <= needed[2]
+    for n, tables in zip((64, 384, 1024), needed):
+        assert vectors.missed_share(n, 0.95, 2, 8) ** tables < 1 / 25_000
+    rows = [(i, [float((i // 2 * 7 + j * j) % 11 - 5) + i % 2 / 100 for j in range(n)]) for i, n in enumerate([384, 384, 64, 64, 3, 3, 1, 1])]
+    got = vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i // 2 * 2) for i in range(8)}
