@@ -13,6 +13,8 @@ from melodex.llm.mixing import mix_sources
 from melodex.llm.neighbours import nearest_neighbours
 from melodex.llm.packing import pack_documents
 from melodex.llm.quality import classify_quality
+from melodex.llm.ranking import rank_documents
+from melodex.llm.repeats import remove_repeats
 from melodex.llm.sharding import shard_documents
 from melodex.llm.simhash import near_duplicates
 from melodex.llm.surrogates import replace_personal_data
@@ -73,3 +75,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of sources, weighted 5, 2, 1 in turn, takes of every document."""
     return mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), most_epochs=3)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the text of each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 20 or more words that occurred before, and a digest of the rest."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents"), length=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
