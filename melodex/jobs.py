@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from melodex.plans import analytics, graph, ml, pipeline, quality, star
+from melodex.plans import analytics, erasure, graph, ml, pipeline, quality, star, timelines
 from melodex.plans.warehouse import Warehouse
 from melodex.sources import jsonload, resumable
 from melodex.session import stored
@@ -166,6 +166,16 @@ def sample_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sample_plays(play_log(spark, data_dir))
 
 
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour the most songs that were playing at the same moment."""
+    return timelines.peak_concurrent_plays(play_log(spark, data_dir))
+
+
+def users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store every state of the users' attributes with the time it was valid."""
+    return _write_and_read(spark, timelines.users_history(play_log(spark, data_dir)), "users_history")
+
+
 # -- data-quality reports ----------------------------------------------------------
 def latest_song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_song_versions(song_records(spark, data_dir))
@@ -368,6 +378,23 @@ def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.run_etl(Warehouse.fresh(spark), lines, files, paths, quarantine=True)
 
 
+def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase users who cancelled from a filled warehouse; rows removed and left per table."""
+    ev, so = _inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark)
+    wh.append(ev, "staging_events")
+    pipeline.populate_star(wh, ev, so, tables=("songplays", "users"))
+    return erasure.erase_cancelled_users(wh)
+
+
+def warehouse_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the star tables and store the row, NULL and distinct counts of their columns with them."""
+    ev, so = _inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark)
+    pipeline.populate_star(wh, ev, so)
+    return wh.collect_statistics(pipeline.STAR_ORDER)
+
+
 # -- streaming --------------------------------------------------------------------------------
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of ``data_dir`` read as a stream of arriving files."""

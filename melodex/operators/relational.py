@@ -36,6 +36,22 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
     )
 
 
+def with_neighbour(
+    df: DataFrame, key: str, block: str, order: str, value: str, name: str, following: bool = False
+) -> DataFrame:
+    """Add ``name``: ``value`` of the row before each row of the same ``key``, or of the ``following`` one; NULL without one.
+
+    ``block`` cuts the time line of a key into stretches in ``order``, such
+    as days. A window holds one stretch; what lies across its edge comes from
+    a second window over one row per stretch. ``value`` must not be NULL.
+    """
+    step, edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    edges = df.groupBy(key, block).agg(edge(value, order).alias("_edge"))
+    across = edges.select(key, block, step("_edge").over(Window.partitionBy(key).orderBy(block)).alias("_across"))
+    inside = df.withColumn("_inside", step(value).over(Window.partitionBy(key, block).orderBy(order)))
+    return inside.join(across, [key, block]).withColumn(name, F.coalesce("_inside", "_across")).drop("_inside", "_across")
+
+
 def top_k(df: DataFrame, measure: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest ``measure``, planned as a bounded top-k, not a full sort."""
     return df.orderBy(F.col(measure).desc(), *[F.col(c).asc_nulls_last() for c in tie_break]).limit(k)

@@ -79,6 +79,8 @@ JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "stage_songs_with_quarantine": ("staged_song_files", (), "floor"),
     "stream_stage_events": ("staged_event_lines", (), "floor"),
     "resume_staging_load": ("staged_event_lines", (), "floor"),
+    "peak_concurrent_plays": ("most_plays_at_once", (), "floor"),
+    "users_history": ("user_attribute_periods", (), "floor"),
     "late_arrival_report": ("log_file_arrivals", (), "floor"),
     "required_column_check": (
         "required_column_nulls",

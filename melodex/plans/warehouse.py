@@ -12,7 +12,9 @@ fails the write's tasks and the aborted write commits nothing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,6 @@ from melodex.schemas import ALL_TABLES, SPECS, TableSpec
 from melodex.session import unique_name
 
 
-
 def _ddl_type(dt) -> str:
     return dt.simpleString()
 
@@ -106,6 +107,31 @@ class Warehouse:
         self.create_table(spec)
         self._prepared(df, spec).write.insertInto(self.name(table), overwrite=True)
 
+    def replace(self, df: DataFrame, table: str) -> None:
+        """Replace the contents of ``table`` with ``df``, which may read the table itself.
+
+        The rows are written to a new table beside the old one, which then
+        gives way to it, files included. A run that stops in between leaves
+        one of the two complete; ``finish_replacement`` tells which.
+        """
+        self.finish_replacement(table)
+        spec = replace(SPECS[table], name=f"{table}_next")
+        self.create_table(spec)
+        self._prepared(df, SPECS[table]).write.insertInto(self.name(spec.name), overwrite=False)
+        self.spark.sql(f"ALTER TABLE {self.name(spec.name)} SET TBLPROPERTIES ('complete' = 'true')")
+        self.finish_replacement(table)
+
+    def finish_replacement(self, table: str) -> None:
+        """Bring a replacement of ``table`` that stopped half-way to its end, or undo it if its rows were not all written."""
+        new = f"{table}_next"
+        if not self.exists(new):
+            return
+        if self.spark.sql(f"SHOW TBLPROPERTIES {self.name(new)}").where("key = 'complete'").isEmpty():
+            self.spark.sql(f"DROP TABLE {self.name(new)} PURGE")
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)} PURGE")
+        self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(table)}")
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
@@ -123,6 +149,35 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, parts)
 
+    def collect_statistics(self, tables: Sequence[str], error: float = 0.01) -> DataFrame:
+        """Count rows, NULLs and distinct values of every column and store the counts with the tables.
+
+        Later plans over the tables find them there, and replicate a side that
+        is small after its filters instead of shuffling both. Distinct values
+        are estimated with a relative standard ``error``. Returns
+        (table_name, column_name, row_count, null_count, distinct_count).
+        """
+        setting = "spark.sql.statistics.ndv.maxError"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, str(error))
+        try:
+            for table in tables:
+                self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
+        finally:
+            self.spark.conf.set(setting, before)
+        rows = []
+        for table in tables:
+            total = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)}").where("col_name = 'Statistics'").first().data_type
+            total = int(re.search(r"(\d+) rows", total).group(1))
+            for column in self.read(table).columns:
+                about = dict(self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} `{column}`").collect())
+                # An empty table keeps no counts of its columns.
+                nulls, distinct = (about.get(k, "NULL") for k in ("num_nulls", "distinct_count"))
+                rows.append((table, column, total, int(nulls) if nulls != "NULL" else 0, float(distinct) if distinct != "NULL" else 0.0))
+        return self.spark.createDataFrame(
+            rows, "table_name string, column_name string, row_count bigint, null_count bigint, distinct_count double"
+        )
+
     def null_counts(self, tables: Sequence[str]) -> DataFrame:
         """(table_name, row_count, null_count) of each table, NULLs over all its columns."""
         parts = []

@@ -75,6 +75,10 @@ USERS = T.StructType(
     ]
 )
 
+USERS_HISTORY = T.StructType(
+    USERS.fields + [T.StructField("valid_from", T.LongType()), T.StructField("valid_to", T.LongType())]
+)
+
 SONGS = T.StructType(
     [
         T.StructField("song_id", T.StringType()),
@@ -153,6 +157,14 @@ SONGPLAYS_SPEC = TableSpec(
     sort_by="start_time",
 )
 USERS_SPEC = TableSpec("users", USERS, key=("user_id",), required=("user_id",), sort_by="user_id")
+USERS_HISTORY_SPEC = TableSpec(
+    "users_history",
+    USERS_HISTORY,
+    key=("user_id", "valid_from"),
+    required=("user_id", "valid_from"),
+    bucket_by="user_id",
+    sort_by="valid_from",
+)
 SONGS_SPEC = TableSpec(
     "songs", SONGS, key=("song_id",), required=("song_id", "artist_id"), bucket_by="artist_id", sort_by="song_id"
 )
@@ -164,7 +176,7 @@ QUARANTINE_SONGS_SPEC = TableSpec("quarantine_songs", QUARANTINE_SONGS)
 STAGING_TABLES = (STAGING_EVENTS_SPEC, STAGING_SONGS_SPEC)
 STAR_TABLES = (SONGPLAYS_SPEC, USERS_SPEC, SONGS_SPEC, ARTISTS_SPEC, TIME_SPEC)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
-SPECS = {s.name: s for s in ALL_TABLES + (QUARANTINE_EVENTS_SPEC, QUARANTINE_SONGS_SPEC)}
+SPECS = {s.name: s for s in ALL_TABLES + (USERS_HISTORY_SPEC, QUARANTINE_EVENTS_SPEC, QUARANTINE_SONGS_SPEC)}
 
 # The eight fact columns that make a play distinct, in table order.
 FACT_TUPLE = ("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent")

@@ -13,6 +13,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.bucketing.enabled": "true",
+    "spark.sql.cbo.enabled": "true",  # joins are planned with the statistics stored with the tables
     "spark.sql.session.timeZone": "UTC",
 }
 
