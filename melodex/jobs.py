@@ -22,6 +22,7 @@ from melodex.sources.tables import play_log, read_table, song_records, spread, t
 from melodex.streaming import common as stream_common
 from melodex.streaming import staging as stream_staging
 from melodex.streaming import star as stream_star
+from melodex.streaming.etl import stream_etl as stream_etl_tables
 
 # The month that splits the activity log into two batches for the incremental fact load.
 INCREMENTAL_CUT_MS = 1746057600000  # 2025-05-01 00:00 UTC
@@ -378,6 +379,14 @@ def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.run_etl(Warehouse.fresh(spark), lines, files, paths, quarantine=True)
 
 
+def flat_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all song plays with the attributes of their user, song, artist and hour in one table."""
+    ev, so = _inputs(spark, data_dir)
+    plays = star.songplay_tuples(ev, so, guard=False)
+    flat = star.flat_songplays(plays, star.build_users(ev), star.build_songs(so), star.build_artists(so), star.build_time(ev))
+    return _write_and_read(spark, flat, "flat_songplays")
+
+
 def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase users who cancelled from a filled warehouse; rows removed and left per table."""
     ev, so = _inputs(spark, data_dir)
@@ -410,7 +419,7 @@ def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
         _stream(spark, data_dir, "log_lines"), paths, wh, stream_common.new_checkpoint(spark, "stage_events")
     )
     stream_common.run_to_end(query)
-    return stream_staging.staged_events(wh)
+    return wh.read("staging_events")
 
 
 def stream_daily_plays_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,12 +461,24 @@ def stream_songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_star.stream_time_dimension(
+        _stream(spark, data_dir, "play_log"), Warehouse.fresh(spark), stream_common.new_checkpoint(spark, "time")
+    )
+
+
+def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the whole warehouse from streams of raw log lines and song files; its plays with all their attributes."""
+    paths = read_table(spark, data_dir, "json_paths")
     wh = Warehouse.fresh(spark)
-    output = wh.location().rstrip("/") + "/time_stream"
-    stream_star.stream_time_dimension(
-        _stream(spark, data_dir, "play_log"), output, stream_common.new_checkpoint(spark, "time")
+    stream_etl_tables(
+        _stream(spark, data_dir, "log_lines"),
+        _stream(spark, data_dir, "song_files"),
+        jsonload.path_list(paths, "events"),
+        jsonload.path_list(paths, "songs"),
+        wh,
+        stream_common.new_checkpoint(spark, "etl"),
     )
-    return spark.read.parquet(output)
+    return star.flat_songplays(*[wh.read(t) for t in pipeline.STAR_ORDER])
 
 
 # -- co-listening graph ------------------------------------------------------------------------

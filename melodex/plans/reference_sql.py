@@ -24,7 +24,10 @@ STAR_SQL = {
 }
 SHIFTED_STAR_SQL = {"songplays": "songplays_fact_shifted", "time_dim": "time_dimension_shifted"}
 
-# Job name -> (SQL file, star tables it reads, hour mode of those tables).
+# Staging tables under the names that star SQL reads, made from raw lines and files.
+STAGED_SQL = {"play_log": "staged_event_lines", "song_records": "staged_song_files"}
+
+# Job name -> (SQL file, star tables it reads, hour mode of those tables; "staged": floor hours, from raw lines and files).
 JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "build_songplays": ("songplays_fact", (), "floor"),
     "build_songplays_shifted": ("songplays_fact_shifted", (), "floor"),
@@ -79,6 +82,8 @@ JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "stage_songs_with_quarantine": ("staged_song_files", (), "floor"),
     "stream_stage_events": ("staged_event_lines", (), "floor"),
     "resume_staging_load": ("staged_event_lines", (), "floor"),
+    "flat_songplays": ("plays_with_all_attributes", ("songplays", "users", "songs", "artists", "time_dim"), "floor"),
+    "stream_etl": ("plays_with_all_attributes", ("songplays", "users", "songs", "artists", "time_dim"), "staged"),
     "peak_concurrent_plays": ("most_plays_at_once", (), "floor"),
     "users_history": ("user_attribute_periods", (), "floor"),
     "late_arrival_report": ("log_file_arrivals", (), "floor"),
@@ -107,6 +112,9 @@ def compose(name: str, star_tables: tuple[str, ...] = (), hour_mode: str = "floo
     builders = dict(STAR_SQL)
     if hour_mode == "shifted":
         builders.update(SHIFTED_STAR_SQL)
+    if hour_mode == "staged":
+        builders.update(STAGED_SQL)
+        star_tables = (*STAGED_SQL, *star_tables)
     ctes = ",\n".join(f"{t} AS (\n{_body(builders[t])}\n)" for t in star_tables)
     body = _body(name)
     if body[:14].upper() == "WITH RECURSIVE":

@@ -21,7 +21,7 @@ from melodex.operators.relational import (
     filter_not_null,
     latest_per_key,
 )
-from melodex.schemas import FACT_TUPLE, SONGPLAYS_SPEC
+from melodex.schemas import FACT_TUPLE, FLAT_SONGPLAYS, SONGPLAYS_SPEC
 
 PLAY_PAGE = "NextSong"
 
@@ -160,3 +160,30 @@ def build_time(events: DataFrame, hour_mode: str = "floor") -> DataFrame:
     plays = filter_not_null(filter_plays(events), ["ts"])
     hours = plays.select(start_time(F.col("ts"), hour_mode).alias("start_time")).distinct()
     return time_rows(hours)
+
+
+def _first_per_key(dimension: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: the first in ascending order of all columns, NULLs last."""
+    order = [part for c in dimension.columns for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+    first = dimension.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*order)).alias("_first"))
+    return first.select(*[F.col(f"_first.{c}").alias(c) for c in dimension.columns])
+
+
+def flat_songplays(tuples: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame) -> DataFrame:
+    """Song plays with the attributes of all four dimensions, one row per play.
+
+    A play without a row in a dimension stays, with NULLs there. Where a key
+    has several rows in a dimension, the first of them in ascending column
+    order supplies all its attributes, so no play is repeated.
+    """
+    people = _first_per_key(users, "user_id").withColumnRenamed("level", "current_level")
+    titles = _first_per_key(songs, "song_id").drop("artist_id").withColumnRenamed("year", "song_year")
+    names = _first_per_key(artists, "artist_id").withColumnsRenamed({"name": "artist_name", "location": "artist_location"})
+    return (
+        tuples.select(*FACT_TUPLE)
+        .join(_first_per_key(time, "start_time"), "start_time", "left")
+        .join(people, "user_id", "left")
+        .join(titles, "song_id", "left")
+        .join(names, "artist_id", "left")
+        .select(*FLAT_SONGPLAYS.fieldNames())
+    )

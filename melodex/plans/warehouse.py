@@ -107,19 +107,20 @@ class Warehouse:
         self.create_table(spec)
         self._prepared(df, spec).write.insertInto(self.name(table), overwrite=True)
 
-    def replace(self, df: DataFrame, table: str) -> None:
+    def replace(self, df: DataFrame, table: str | TableSpec) -> None:
         """Replace the contents of ``table`` with ``df``, which may read the table itself.
 
         The rows are written to a new table beside the old one, which then
         gives way to it, files included. A run that stops in between leaves
         one of the two complete; ``finish_replacement`` tells which.
         """
-        self.finish_replacement(table)
-        spec = replace(SPECS[table], name=f"{table}_next")
-        self.create_table(spec)
-        self._prepared(df, SPECS[table]).write.insertInto(self.name(spec.name), overwrite=False)
-        self.spark.sql(f"ALTER TABLE {self.name(spec.name)} SET TBLPROPERTIES ('complete' = 'true')")
-        self.finish_replacement(table)
+        spec = SPECS[table] if isinstance(table, str) else table
+        self.finish_replacement(spec.name)
+        new = replace(spec, name=f"{spec.name}_next")
+        self.create_table(new)
+        self._prepared(df, spec).write.insertInto(self.name(new.name), overwrite=False)
+        self.spark.sql(f"ALTER TABLE {self.name(new.name)} SET TBLPROPERTIES ('complete' = 'true')")
+        self.finish_replacement(spec.name)
 
     def finish_replacement(self, table: str) -> None:
         """Bring a replacement of ``table`` that stopped half-way to its end, or undo it if its rows were not all written."""
@@ -133,7 +134,9 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(table)}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        """The rows of ``table`` in its declared columns, without those that only serve its layout."""
+        rows = self.spark.table(self.name(table))
+        return rows.select(*SPECS[table].columns) if table in SPECS else rows
 
     def max_value(self, table: str, column: str) -> int | None:
         """Largest value of a numeric column (a single scalar)."""

@@ -111,6 +111,25 @@ TIME = T.StructType(
     ]
 )
 
+# Facts with the attributes of all dimensions beside them.
+FLAT_SONGPLAYS = T.StructType(
+    [f for f in SONGPLAYS.fields if f.name != "songplay_id"]
+    + [f for f in TIME.fields if f.name != "start_time"]
+    + [
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("current_level", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("song_year", T.IntegerType()),
+        T.StructField("duration", DEC),
+        T.StructField("artist_name", T.StringType()),
+        T.StructField("artist_location", T.StringType()),
+        T.StructField("latitude", DEC),
+        T.StructField("longitude", DEC),
+    ]
+)
+
 QUARANTINE_EVENTS = T.StructType(
     [
         T.StructField("file", T.StringType()),
@@ -173,10 +192,12 @@ TIME_SPEC = TableSpec("time", TIME, key=("start_time",), required=("start_time",
 QUARANTINE_EVENTS_SPEC = TableSpec("quarantine_events", QUARANTINE_EVENTS)
 QUARANTINE_SONGS_SPEC = TableSpec("quarantine_songs", QUARANTINE_SONGS)
 
+FLAT_SONGPLAYS_SPEC = TableSpec("flat_songplays", FLAT_SONGPLAYS, bucket_by="user_id", sort_by="start_time")
+
 STAGING_TABLES = (STAGING_EVENTS_SPEC, STAGING_SONGS_SPEC)
 STAR_TABLES = (SONGPLAYS_SPEC, USERS_SPEC, SONGS_SPEC, ARTISTS_SPEC, TIME_SPEC)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
-SPECS = {s.name: s for s in ALL_TABLES + (USERS_HISTORY_SPEC, QUARANTINE_EVENTS_SPEC, QUARANTINE_SONGS_SPEC)}
+SPECS = {s.name: s for s in ALL_TABLES + (USERS_HISTORY_SPEC, FLAT_SONGPLAYS_SPEC, QUARANTINE_EVENTS_SPEC, QUARANTINE_SONGS_SPEC)}
 
 # The eight fact columns that make a play distinct, in table order.
 FACT_TUPLE = ("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent")

@@ -24,14 +24,17 @@ BATCH = T.StructField("batch_id", T.LongType())
 
 
 def batch_spec(name: str, schema: T.StructType) -> TableSpec:
-    """A table of ``schema`` plus a ``batch_id`` partition column."""
+    """The warehouse table ``name`` as a stream fills it, with a partition for each micro-batch.
+
+    ``Warehouse.read`` leaves the ``batch_id`` column out.
+    """
     return TableSpec(name, T.StructType(schema.fields + [BATCH]), partition_by=("batch_id",))
 
 
 def read_stream(
     spark: SparkSession, folder: str, pattern: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files matching ``pattern`` in ``folder`` as a stream; new files are picked up as they land."""
+    """Parquet files matching ``pattern`` in ``folder`` as a stream, in the order in which they land."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -74,6 +77,18 @@ def write_batch(wh: Warehouse, df: DataFrame, spec: TableSpec, batch_id: int) ->
         rows.write.insertInto(wh.name(spec.name), overwrite=True)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, so it may outgrow the executors' memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure."""
     query.awaitTermination()

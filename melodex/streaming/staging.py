@@ -12,8 +12,8 @@ from melodex.schemas import QUARANTINE_EVENTS, STAGING_EVENTS
 from melodex.sources import jsonload
 from melodex.streaming.common import batch_spec, run_to_end, write_batch
 
-STREAM_EVENTS = batch_spec("staging_events_stream", STAGING_EVENTS)
-STREAM_QUARANTINE = batch_spec("quarantine_events_stream", QUARANTINE_EVENTS)
+STREAM_EVENTS = batch_spec("staging_events", STAGING_EVENTS)
+STREAM_QUARANTINE = batch_spec("quarantine_events", QUARANTINE_EVENTS)
 
 
 def stream_stage_events(
@@ -37,10 +37,6 @@ def stream_stage_events(
     return writer.start()
 
 
-def staged_events(wh: Warehouse) -> DataFrame:
-    return wh.read(STREAM_EVENTS.name).select(*STAGING_EVENTS.fieldNames())
-
-
 DAILY_PLAYS = batch_spec(
     "daily_plays_stream", T.StructType([T.StructField("day", T.DateType()), T.StructField("plays", T.LongType())])
 )

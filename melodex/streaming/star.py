@@ -4,37 +4,51 @@
   whole stream by Spark's state store, appended per batch.
 * ``stream_hourly_play_counts``: a stateful count per hour in update mode;
   late rows update their own hour.
-* ``stream_users_upsert`` / ``stream_songs_upsert``: copy-on-write merges
-  that rewrite only the hash partitions a batch touches.
-* ``stream_time_dimension``: new hours, each written once, to a file sink.
+* ``stream_users_upsert`` / ``stream_songs_upsert``: merges into the rows of
+  each key's latest version, from which the dimensions are written.
+* ``stream_time_dimension``: new hours, each written once.
+
+All write the warehouse's own tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from melodex.functions.timeparts import hour_bucket
 from melodex.operators.relational import assign_surrogate_key, latest_per_key
 from melodex.plans import star
 from melodex.plans.warehouse import Warehouse
-from melodex.schemas import FACT_TUPLE, SONGPLAYS, TableSpec
-from melodex.streaming.common import batch_spec, dynamic_overwrite, run_to_end, write_batch
+from melodex.schemas import FACT_TUPLE, SONGPLAYS, SPECS, STAGING_SONGS, TIME, USERS, TableSpec
+from melodex.streaming.common import batch_spec, run_to_end, state_on_disk, write_batch
 
 # Fact ids of batch b start at b * 2**40, so ids stay unique across batches and restarts.
 BATCH_ID_SHIFT = 40
 
-SONGPLAYS_STREAM = batch_spec("songplays_stream", SONGPLAYS)
+SONGPLAYS_STREAM = batch_spec("songplays", SONGPLAYS)
 
 
 def stream_songplays(plays: DataFrame, songs: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Append fact rows for arriving activity rows; no tuple is ever written twice.
 
-    ``plays`` streams activity rows; ``songs`` is the static song-record
-    table, joined to every micro-batch. Distinct tuples are tracked in the
-    stream's state store, which is checkpointed with the stream.
+    ``plays`` streams activity rows. ``songs`` is either the static
+    song-record table, joined to every micro-batch, or a stream of song
+    records; then plays and songs wait for each other in the stream's state,
+    whichever arrives first. Distinct tuples are tracked there as well. The
+    state is checkpointed with the stream.
     """
+    with state_on_disk(wh.spark):
+        query = start_songplays(plays, songs, wh, checkpoint)
+    run_to_end(query)
+    return wh.read("songplays")
+
+
+def start_songplays(plays: DataFrame, songs: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
     tuples = star.songplay_tuples(plays, songs)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -42,8 +56,7 @@ def stream_songplays(plays: DataFrame, songs: DataFrame, wh: Warehouse, checkpoi
         write_batch(wh, facts, SONGPLAYS_STREAM, batch_id)
 
     query = tuples.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    run_to_end(query.trigger(availableNow=True).start())
-    return wh.read(SONGPLAYS_STREAM.name).select(*SONGPLAYS.fieldNames())
+    return query.trigger(availableNow=True).start()
 
 
 HOURLY_STREAM = batch_spec(
@@ -74,148 +87,94 @@ def current_hourly_counts(wh: Warehouse) -> DataFrame:
     return latest_per_key(updates, ["start_time"], "batch_id").select("start_time", "plays")
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.hash(F.col(col)), F.lit(buckets)).cast("int")
+# What the users, songs and artists dimensions are written from: each user's latest plays, each song's newest records.
+USER_PLAYS = TableSpec(
+    "latest_user_plays", T.StructType([*USERS.fields, T.StructField("ts", T.LongType())]), key=("user_id",), bucket_by="user_id"
+)
+SONG_RECORDS = TableSpec("latest_song_records", STAGING_SONGS, key=("song_id",), bucket_by="song_id")
+
 
+def _replace_if_changed(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> None:
+    """Write a new version of the table ``spec`` unless it holds exactly ``rows`` already."""
+    held = wh.read(spec.name)
+    if not (rows.exceptAll(held).isEmpty() and held.exceptAll(rows).isEmpty()):
+        wh.replace(rows, spec)
 
-def _merge_latest(
-    wh: Warehouse,
-    batch: DataFrame,
-    spec: TableSpec,
-    key: str,
-    version: str,
-    buckets: int,
-) -> None:
-    """Copy-on-write merge of ``batch`` into ``spec`` keeping rows at each key's largest version.
 
-    Only the hash partitions holding keys of the batch are read and
-    rewritten. The merged rows are checkpointed before the rewrite, since a
-    table cannot be overwritten by a plan that still reads it. Re-running a
-    batch gives the same table, so replays after a failure are harmless.
+def _merge_latest(wh: Warehouse, batch: DataFrame, kept: TableSpec, version: str, tables: dict[str, Callable]) -> None:
+    """Merge ``batch`` into ``kept``, which holds the rows at each key's largest ``version``, and bring ``tables`` up to date.
+
+    Every table changes by a complete new version, so a stop at any point
+    loses no row, and a batch that is merged again finishes what was left.
     """
-    wh.create_table(spec)
-    incoming = latest_per_key(batch, [key], version).withColumn("_bucket", _bucket(key, buckets)).distinct()
-    touched = incoming.select("_bucket").distinct()
-    current = wh.read(spec.name).join(F.broadcast(touched), "_bucket", "left_semi")
-    merged = latest_per_key(current.unionByName(incoming), [key], version).distinct()
-    stable = merged.checkpoint(eager=True)
-    with dynamic_overwrite(stable.sparkSession):
-        stable.select(*spec.columns).write.insertInto(wh.name(spec.name), overwrite=True)
-
-
-USER_STATE = TableSpec(
-    "users_state",
-    T.StructType(
-        [
-            T.StructField("user_id", T.IntegerType()),
-            T.StructField("ts", T.LongType()),
-            T.StructField("first_name", T.StringType()),
-            T.StructField("last_name", T.StringType()),
-            T.StructField("gender", T.StringType()),
-            T.StructField("level", T.StringType()),
-            T.StructField("_bucket", T.IntegerType()),
-        ]
-    ),
-    partition_by=("_bucket",),
-)
+    for spec in (kept, *map(SPECS.get, tables)):
+        wh.finish_replacement(spec.name)
+        wh.create_table(spec)
+    incoming = latest_per_key(batch.select(*kept.columns), [kept.key[0]], version).distinct()
+    merged = latest_per_key(wh.read(kept.name).unionByName(incoming), [kept.key[0]], version).distinct()
+    _replace_if_changed(wh, merged, kept)
+    for table, build in tables.items():
+        _replace_if_changed(wh, build(wh.read(kept.name)), SPECS[table])
 
 
-def stream_users_upsert(
-    events: DataFrame, wh: Warehouse, checkpoint: str, buckets: int | None = None
-) -> DataFrame:
+def merge_users(wh: Warehouse, events: DataFrame) -> None:
+    """Bring the users table up to date with a batch of activity rows."""
+    users = {"users": lambda plays: plays.select(*USERS.fieldNames()).distinct()}
+    _merge_latest(wh, star.filter_plays(events), USER_PLAYS, "ts", users)
+
+
+def merge_songs(wh: Warehouse, records: DataFrame) -> None:
+    """Bring the songs and artists tables up to date with a batch of song records."""
+    complete = records.where("song_id is not null and artist_id is not null and num_songs is not null")
+    _merge_latest(wh, complete, SONG_RECORDS, "num_songs", {"songs": star.build_songs, "artists": star.build_artists})
+
+
+def stream_users_upsert(events: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Keep each user's rows at the largest play time seen so far, ties kept.
 
-    The state table is hash-partitioned into ``buckets`` (default: the
-    warehouse's bucket count); a batch rewrites only the partitions it touches.
+    A batch that changes a user writes the table anew. Its size follows the
+    number of users, not of plays; a longer trigger interval makes that rarer.
     """
-    buckets = buckets or wh.buckets
-    plays = star.filter_plays(events).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    rows = plays.select("user_id", "ts", "first_name", "last_name", "gender", "level")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _merge_latest(wh, batch, USER_STATE, "user_id", "ts", buckets)
+        merge_users(wh, batch)
 
-    query = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    query = events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     run_to_end(query.trigger(availableNow=True).start())
-    return current_users(wh)
-
-
-def current_users(wh: Warehouse) -> DataFrame:
-    return wh.read(USER_STATE.name).select("user_id", "first_name", "last_name", "gender", "level").distinct()
-
-
-SONG_STATE = TableSpec(
-    "song_records_state",
-    T.StructType(
-        [
-            T.StructField("song_id", T.StringType()),
-            T.StructField("num_songs", T.LongType()),
-            T.StructField("title", T.StringType()),
-            T.StructField("artist_id", T.StringType()),
-            T.StructField("year", T.IntegerType()),
-            T.StructField("duration", T.DecimalType(9, 5)),
-            T.StructField("artist_name", T.StringType()),
-            T.StructField("artist_location", T.StringType()),
-            T.StructField("artist_latitude", T.DecimalType(9, 5)),
-            T.StructField("artist_longitude", T.DecimalType(9, 5)),
-            T.StructField("_bucket", T.IntegerType()),
-        ]
-    ),
-    partition_by=("_bucket",),
-)
+    return wh.read("users")
 
 
-def stream_songs_upsert(
-    records: DataFrame, wh: Warehouse, checkpoint: str, buckets: int | None = None
-) -> DataFrame:
+def stream_songs_upsert(records: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Keep each song's records at the largest version seen so far; returns the songs rows.
 
-    The artists dimension is derived from the same kept records
-    (``current_artists``), so both stay equal to their batch builders.
+    The artists table is written from the same records, so both stay equal to
+    their batch builders.
     """
-    rows = records.where(
-        F.col("song_id").isNotNull() & F.col("artist_id").isNotNull() & F.col("num_songs").isNotNull()
-    ).select(*[f.name for f in SONG_STATE.schema.fields if f.name != "_bucket"])
-    buckets = buckets or wh.buckets
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _merge_latest(wh, batch, SONG_STATE, "song_id", "num_songs", buckets)
+        merge_songs(wh, batch)
 
-    query = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    query = records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     run_to_end(query.trigger(availableNow=True).start())
-    return current_songs(wh)
+    return wh.read("songs")
 
 
-def current_songs(wh: Warehouse) -> DataFrame:
-    return wh.read(SONG_STATE.name).select("song_id", "title", "artist_id", "year", "duration").distinct()
+TIME_STREAM = batch_spec("time", TIME)
 
 
-def current_artists(wh: Warehouse) -> DataFrame:
-    return wh.read(SONG_STATE.name).select(
-        "artist_id",
-        F.col("artist_name").alias("name"),
-        F.col("artist_location").alias("location"),
-        F.col("artist_latitude").alias("latitude"),
-        F.col("artist_longitude").alias("longitude"),
-    ).distinct()
+def add_hours(wh: Warehouse, events: DataFrame, batch_id: int) -> None:
+    """Write the play hours of a batch that no earlier batch has, with their calendar parts."""
+    wh.create_table(TIME_STREAM)
+    earlier = wh.spark.table(wh.name("time")).where(F.col("batch_id") < batch_id).select("start_time")
+    write_batch(wh, star.build_time(events).join(earlier, "start_time", "left_anti"), TIME_STREAM, batch_id)
 
 
-def stream_time_dimension(events: DataFrame, output_path: str, checkpoint: str) -> None:
-    """Append each new play hour once, with its calendar parts, to a Parquet file sink.
+def stream_time_dimension(events: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
+    """Add each new play hour to the time table once, with its calendar parts."""
 
-    Hours already seen are dropped by the stream's state (one entry per
-    hour); the file sink's own log makes the appends exactly-once.
-    """
-    plays = events.where((F.col("page") == "NextSong") & F.col("ts").isNotNull())
-    hours = plays.select(hour_bucket("ts").alias("start_time")).dropDuplicates(["start_time"])
-    rows = star.time_rows(hours)
-    query = (
-        rows.writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        add_hours(wh, batch, batch_id)
 
+    query = events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    run_to_end(query.trigger(availableNow=True).start())
+    return wh.read("time")

@@ -57,13 +57,12 @@ def test_stream_dimensions_and_counts_equal_batch(spark, sf0001, split_inputs):
     folder, play_log, _ = split_inputs
     wh = Warehouse.fresh(spark, "s")
     events = stream(spark, f"{folder}/plays", play_log.schema, 1)
-    users = sstar.stream_users_upsert(events, wh, common.new_checkpoint(spark, "u"), buckets=4)
+    users = sstar.stream_users_upsert(events, wh, common.new_checkpoint(spark, "u"))
     assert rows(users) == rows(star.build_users(play_log))
     hourly = sstar.stream_hourly_play_counts(events, wh, common.new_checkpoint(spark, "h"))
     assert rows(hourly) == rows(analytics.hourly_play_counts(play_log))
-    out = f"{tempfile.mkdtemp(prefix='melodex-stream-')}/time"
-    sstar.stream_time_dimension(events, out, common.new_checkpoint(spark, "tm"))
-    assert rows(spark.read.parquet(out)) == rows(star.build_time(play_log))
+    hours = sstar.stream_time_dimension(events, wh, common.new_checkpoint(spark, "tm"))
+    assert rows(hours) == rows(star.build_time(play_log))
 
 
 def test_stream_songs_upsert_equals_batch(spark, sf0001):
@@ -72,10 +71,10 @@ def test_stream_songs_upsert_equals_batch(spark, sf0001):
     records.repartition(3).write.parquet(f"{folder}/songs")
     wh = Warehouse.fresh(spark, "s")
     got = sstar.stream_songs_upsert(
-        stream(spark, f"{folder}/songs", records.schema, 1), wh, common.new_checkpoint(spark, "s"), buckets=4
+        stream(spark, f"{folder}/songs", records.schema, 1), wh, common.new_checkpoint(spark, "s")
     )
     assert rows(got) == rows(star.build_songs(records))
-    assert rows(sstar.current_artists(wh)) == rows(star.build_artists(records))
+    assert rows(wh.read("artists")) == rows(star.build_artists(records))
 
 
 def test_stream_staging_equals_batch_quarantine_load(spark, sf0001, split_inputs):
@@ -86,7 +85,7 @@ def test_stream_staging_equals_batch_quarantine_load(spark, sf0001, split_inputs
     for _ in range(2):  # a second start from the same checkpoint finds nothing new
         common.run_to_end(staging.stream_stage_events(stream(spark, f"{folder}/lines", lines.schema, 2), paths, wh, ckpt))
     good, _ = jsonload.stage_events_with_quarantine(lines, paths)
-    assert rows(staging.staged_events(wh)) == rows(good.drop("file", "line_no"))
+    assert rows(wh.read("staging_events")) == rows(good.drop("file", "line_no"))
 
 
 def test_daily_plays_under_watermark_report_every_day(spark, sf0001, split_inputs):
