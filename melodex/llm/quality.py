@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from melodex.llm.tokens import text_slices
 from melodex.session import stored
@@ -56,7 +57,7 @@ def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pa.RecordBatch.from_arrays([pa.array(ids, id_type), values], [id_col, "statistics"])
 
     source = docs.select(id_col, text_col)
-    id_type = pa.string() if source.schema[0].dataType.typeName() == "string" else pa.int64()
+    id_type = to_arrow_type(source.schema[0].dataType)
     return source.mapInArrow(compute, f"`{id_col}` {source.schema[0].dataType.simpleString()}, statistics array<double>")
 
 
@@ -161,7 +162,8 @@ def classify_quality(
     ``threshold`` on). A document is held out when the CRC-32 of its id as
     text is a multiple of ``folds``; its label is never used. Labels meet
     documents by id; NULL labels teach nothing. Without any usable label every score
-    is 0, with one class only it is that class. A NULL text is scored as an empty one.
+    is 0, with one class only it is that class. A NULL text is scored as an empty one,
+    repeated rows each get a row, and an empty table gives none.
     """
     statistics, model = _learnt(docs, labels, folds, id_col, text_col, label_col)
     return score_quality(statistics, model, id_col).select(
@@ -178,14 +180,21 @@ def drop_rejected(
     text_col: str = "text",
     label_col: str = "quality",
 ) -> DataFrame:
-    """``docs`` without the rows that ``classify_quality`` scores below ``threshold``, each judged by its own text."""
-    statistics, model = _learnt(docs, labels, folds, id_col, text_col, label_col)
-    scores = score_quality(statistics, model, id_col).groupBy(F.col(id_col).alias("_id")).agg(F.min("score").alias("least"), F.max("score").alias("most"))
-    rejected = stored(scores.where(F.col("least") < threshold), "rejected_documents")
-    same_id = F.col(id_col).eqNullSafe(F.col("_id"))
-    # Where only some rows of an id are rejected, their texts are scored again to tell them apart.
-    some = docs.join(rejected.where(F.col("most") >= threshold), same_id, "left_semi")
-    some = some.withColumn("_text", F.sha2(F.coalesce(text_col, F.lit("")), 256))
-    good = score_quality(document_statistics(some, "_text", text_col), model, "_text").where(F.col("score") >= threshold)
-    rest = some.join(good.select("_text").distinct(), "_text", "left_semi")
-    return docs.join(rejected, same_id, "left_anti").unionByName(rest.select(docs.columns))
+    """``docs`` without the rows that ``classify_quality`` scores below ``threshold``, each judged by its own text.
+
+    The model is learnt first; texts are then scored and dropped where they
+    are read, without a shuffle. Unless both classes have usable labels,
+    nothing tells good texts from bad ones, and every row stays.
+    """
+    _, model = _learnt(docs, labels, folds, id_col, text_col, label_col)
+    if len(model.classes) < 2:
+        return docs
+    text_at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            statistics = [text_statistics(text.as_py() or "") for text in batch.column(text_at)]
+            if statistics:
+                yield batch.filter(pa.array(model.scores(np.array(statistics)) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

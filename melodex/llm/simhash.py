@@ -23,11 +23,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from melodex.llm.groups import smallest_linked, whole_groups
 from melodex.llm.tokens import text_slices
 from melodex.operators.components import connected_components
-from melodex.session import stored
+from melodex.session import stored, unique_name
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HASH_SEED = 42
@@ -60,16 +61,21 @@ def fingerprint(text: str, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(``id_col``, fp) of every row; ``fp`` is the fingerprint as a signed long, 0 for a NULL text."""
+    """(``id_col``, fp, mark) of every row.
+
+    ``fp`` is the fingerprint as a signed long, 0 for a NULL text; ``mark`` is
+    the text's own hash, the same as Spark's ``xxhash64`` gives.
+    """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
             prints = np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, id_type), pa.array(prints)], [id_col, "fp"])
+            marks = np.array([xxhash.xxh64_intdigest(t.encode(), HASH_SEED) for t in texts], dtype=np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, id_type), pa.array(prints), pa.array(marks)], [id_col, "fp", "mark"])
 
     source = docs.select(id_col, text_col)
-    id_type = pa.string() if source.schema[0].dataType.typeName() == "string" else pa.int64()
-    return source.mapInArrow(compute, f"`{id_col}` {source.schema[0].dataType.simpleString()}, fp long")
+    id_type = to_arrow_type(source.schema[0].dataType)
+    return source.mapInArrow(compute, f"`{id_col}` {source.schema[0].dataType.simpleString()}, fp long, mark long")
 
 
 def _flips(bits: int, radius: int) -> list[int]:
@@ -131,13 +137,20 @@ def fingerprint_links(prints: DataFrame, max_bits: int, compared_members: int =
 
 
 def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str, compared_members: int) -> DataFrame:
-    """(``id_col``, fp, first) of every row; ``first`` has the smallest id of its group and the fingerprint of a row with it."""
-    prints = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = prints.groupBy("fp").agg(F.min(id_col).alias("id"))
-    groups = connected_components(fingerprint_links(distinct.select("fp"), max_bits, compared_members), "a", "b")
-    rooted = distinct.join(groups, F.col("fp") == F.col("node"), "left").select("fp", "id", F.coalesce("component", "fp").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "fp")).alias("first"))
-    return prints.join(rooted.join(smallest, "root").select("fp", "first"), "fp").select(id_col, "fp", "first")
+    """(``id``, fp, mark, first) of every row; ``first`` is the group's row of smallest id, by (unnamed, id, mark).
+
+    Groups are found on those rows themselves, one for each fingerprint, so
+    the smallest one that a fingerprint reaches is the answer for it.
+    """
+    prints = stored(fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle, "id"), "fingerprints")
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "mark")
+    firsts = stored(prints.groupBy("fp").agg(F.min(row).alias("row")), "distinct_fingerprints")
+    links = fingerprint_links(firsts.select("fp"), max_bits, compared_members)
+    for end in ("a", "b"):
+        links = links.join(firsts.select(F.col("fp").alias(end), F.col("row").alias(f"row_{end}")), end)
+    groups = connected_components(links, "row_a", "row_b")
+    reached = firsts.join(groups, F.col("row") == F.col("node"), "left").select("fp", F.coalesce("component", "row").alias("first"))
+    return prints.join(reached, "fp")
 
 
 def near_duplicates(
@@ -153,10 +166,13 @@ def near_duplicates(
     Returns ``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``,
     the smallest id of the group. Texts that are NULL, empty or white space
     share fingerprint 0 and with it a group. Every row is compared, repeated
-    ids included; a row without an id gets a group but never names one.
+    ids included; a row without an id gets a group but never names one. An
+    empty table gives no rows.
     """
     groups = _grouped(docs, shingle, max_bits, id_col, text_col, compared_members)
-    return groups.select(id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"))
+    return groups.select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id")
+    )
 
 
 def keep_one_per_group(
@@ -165,23 +181,18 @@ def keep_one_per_group(
     """``docs`` without near-duplicates: of each group one row with the smallest id stays, unchanged.
 
     Rows that share an id, or have none, are told apart by their texts. A row
-    without an id stays only if its whole group has none.
+    without an id stays only if its whole group has none. The texts meet the
+    list of dropped rows in one join; a second one is made only if rows equal
+    in id and text are left.
     """
-    is_first = F.col(id_col).eqNullSafe(F.col("first.id")) & (F.col("fp") == F.col("first.fp"))
+    doc, mark, place = (unique_name(n) for n in ("doc", "mark", "place"))  # no column of ``docs`` has these names
     groups = _grouped(docs, shingle, max_bits, id_col, text_col, COMPARED_MEMBERS)
-    groups = stored(groups.select(F.col(id_col).alias("_id"), F.col("fp").alias("_fp"), is_first.alias("_first")), "document_groups")
-    repeated = stored(groups.groupBy("_id").count().where("count > 1 or _id is null").select("_id"), "repeated_ids")
-    dropped = stored(groups.where("not _first").select("_id").distinct(), "dropped_documents")
-    same_id = F.col(id_col).eqNullSafe(F.col("_id"))
-    single = docs.join(repeated, same_id, "left_anti").join(dropped, same_id, "left_anti")
-    # Only rows of repeated ids need their fingerprints beside them.
-    several = docs.join(repeated, same_id, "left_semi").withColumn("_text", F.sha2(F.coalesce(text_col, F.lit("")), 256))
-    prints = fingerprints(several, shingle, "_text", text_col).distinct().withColumnRenamed("fp", "_print")
-    kept = groups.where("_first").select("_id", "_fp").distinct()
-    one = (
-        several.join(prints, "_text")
-        .join(kept, same_id & (F.col("_print") == F.col("_fp")), "left_semi")
-        .withColumn("_place", F.row_number().over(Window.partitionBy(id_col, "_print").orderBy(text_col)))
-        .where("_place = 1")
-    )
-    return single.unionByName(one.select(docs.columns))
+    is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("mark") == F.col("first.mark"))
+    rows = stored(groups.groupBy(F.col("id").alias(doc), F.col("mark").alias(mark)).agg(F.count(F.lit(1)).alias("n"), F.first(is_first).alias("stays")), "document_groups")
+    same = F.col(id_col).eqNullSafe(F.col(doc)) & (F.xxhash64(F.coalesce(text_col, F.lit(""))) == F.col(mark))
+    kept = docs.join(rows.where("not stays").select(doc, mark), same, "left_anti")
+    repeated = rows.where("stays and n > 1").select(doc, mark)
+    if repeated.isEmpty():
+        return kept
+    one = kept.join(repeated, same).withColumn(place, F.row_number().over(Window.partitionBy(doc, mark).orderBy(mark))).where(F.col(place) == 1)
+    return kept.join(repeated, same, "left_anti").unionByName(one.drop(doc, mark, place))

@@ -240,3 +240,25 @@ def test_windows_read_back_and_learn_each_answer_once(spark):
         expected = [(r or "", t or "") for c, _, r, t in rows if c == conv]
         assert seen == expected and learnt == [t for r, t in expected if r == "assistant"]
     assert {r.conv_id: r.n_turns for r in chat.conversation_digests(windows).collect()} == {1: 30, 2: 2, 3: 1}
+
+
+def test_any_id_type_and_column_name_is_taken(spark):
+    texts = ["a b c d e f", "a b c d e f", "river stone cloud", None]
+    names = ["id", "fp", "mark", "first", "row", "n", "stays", "place", "score", "statistics", "label", "_id", "_text", "ids", "count"]
+    clash = [F.lit(i).alias(n) for i, n in enumerate(names)]
+    for kind in ("int", "string"):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").select(F.col("doc_id").cast(kind), "text", *clash)
+        labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+        kept = simhash.keep_one_per_group(docs, 4, 4)
+        assert kept.schema == docs.schema and sorted(str(r.doc_id) for r in kept.collect()) == ["0", "2", "3"]
+        assert simhash.near_duplicates(docs, 4, 4).schema["component_id"].dataType == docs.schema["doc_id"].dataType
+        assert quality.drop_rejected(docs, labels).schema == docs.schema
+        assert quality.classify_quality(docs, labels).count() == 4
+        assert packing.pack_documents(docs, tokens.tokenizer_file(), with_ids=False).count() == 4
+        assert tokens.prefix_token_counts(docs, tokens.tokenizer_file(), 9).count() == 4
+
+
+def test_nothing_is_rejected_without_labels_of_both_classes(spark, odd):
+    labels = odd.select("doc_id", F.lit(0).alias("quality"))
+    assert quality.drop_rejected(odd, labels).count() == len(ODD)
+    assert quality.drop_rejected(odd, labels.limit(0)).count() == len(ODD)
