@@ -57,7 +57,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(), capacity=1024).drop("ids")
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(), capacity=1024, with_ids=False)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 from melodex.llm.tokens import text_slices, token_ids
 
@@ -78,7 +79,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[tuple[int, in
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer: str, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True
 ) -> DataFrame:
     """Tokenize documents and pack them into sequences of ``capacity`` tokens.
 
@@ -89,7 +90,7 @@ def pack_documents(
     ``offset`` in the sequence. Pieces of a sequence lie side by side from
     offset 0; what remains up to ``capacity`` is padding. Each row of
     ``docs`` is packed on its own, repeated ids included; other columns are
-    ignored.
+    ignored. ``with_ids=False`` leaves ``ids`` out, where only the places matter.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +104,9 @@ def pack_documents(
                 doc, start, ids, total, sequence, offset = zip(*pieces[i : i + BATCH_PIECES])
                 numbers = [start, [len(x) // 4 for x in ids], [zlib.crc32(x) for x in ids], total, sequence, offset]
                 start, length, crc, total, sequence, offset = (pa.array(n, pa.int64()) for n in numbers)
-                columns = [pa.array(doc, id_type), start, length, pa.array(ids, pa.binary()), crc, total, sequence, offset]
+                columns = [pa.array(doc, id_type), start, length, crc, total, sequence, offset]
+                if with_ids:
+                    columns.insert(3, pa.array(ids, pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
         def close() -> Iterator[pa.RecordBatch]:
@@ -130,10 +133,10 @@ def pack_documents(
         yield from close()
 
     source = docs.select(id_col, text_col)
-    id_type = pa.string() if source.schema[0].dataType.typeName() == "string" else pa.int64()
-    names = [id_col, "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    id_type = to_arrow_type(source.schema[0].dataType)
+    names = [id_col, "start", "length", *["ids"] * with_ids, "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return source.mapInArrow(
         pack,
-        f"`{id_col}` {source.schema[0].dataType.simpleString()}, start long, length long, ids binary, "
+        f"`{id_col}` {source.schema[0].dataType.simpleString()}, start long, length long, {'ids binary, ' * with_ids}"
         "ids_crc32 long, doc_tokens long, sequence_id long, offset long",
     )

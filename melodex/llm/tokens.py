@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 # Characters that the tokenizer's split pattern takes as white space.
@@ -39,7 +40,6 @@ CHUNK_START = re.compile(rf"(?<=[^{WHITE}\x1c-\x1f])(?= [^{WHITE}\x1c-\x1f])")
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 # A space and a word of plain letters, with one sign at most behind it.
 LETTERS = re.compile(r" ([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
-CACHED_CHUNKS = 400_000
 CACHED_LENGTH = 60
 
 
@@ -56,6 +56,8 @@ class ChunkCache:
     its memory is bounded.
     """
 
+    cached_chunks = 400_000
+
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes | None] = {}
@@ -68,7 +70,7 @@ class ChunkCache:
         """The joined chunk values of each text."""
         words = [text.split(" ") for text in texts]
         firsts = self.values([w[0] for w in words])
-        if len(self.known) > CACHED_CHUNKS:
+        if len(self.known) > self.cached_chunks:
             self.known.clear()
         known = self.known
         fresh = set(filterfalse(known.__contains__, chain.from_iterable(w[1:] for w in words)))
@@ -100,6 +102,8 @@ class ChunkCache:
 class TokenIds(ChunkCache):
     """Token ids of texts as little-endian unsigned 32-bit numbers."""
 
+    cached_chunks = 1_000_000
+
     def __init__(self, path: str):
         super().__init__(path)
         vocab = self.tokenizer.get_vocab()
@@ -152,7 +156,7 @@ class PrefixSteps(ChunkCache):
         self.beside: dict[int, bool] = {}
         # The last piece, with the last token and the count of each of its prefixes.
         self.piece, self.last, self.steps = "", [-1], [0]
-        self.piece_steps = lru_cache(CACHED_CHUNKS // 4)(self._piece)
+        self.piece_steps = lru_cache(self.cached_chunks // 4)(self._piece)
 
     def values(self, chunks: list[str]) -> Iterable[bytes]:
         words = list(map(LETTERS.fullmatch, chunks))
@@ -238,7 +242,7 @@ class PrefixSteps(ChunkCache):
         return tuple(map(sub, counts[1:], counts))
 
     def _may_follow(self, before: int, token: int) -> bool:
-        if len(self.beside) > CACHED_CHUNKS:
+        if len(self.beside) > self.cached_chunks:
             self.beside.clear()
         both = [token] if before < 0 else [before, token]
         found = [t.id for t in self.model.tokenize("".join(self.names[i] for i in both))] == both
@@ -313,7 +317,7 @@ def prefix_token_counts(
             yield pa.RecordBatch.from_arrays(columns, names)
 
     source = docs.select(id_col, text_col)
-    id_type = pa.string() if source.schema[0].dataType.typeName() == "string" else pa.int64()
+    id_type = to_arrow_type(source.schema[0].dataType)
     schema = f"`{id_col}` {source.schema[0].dataType.simpleString()}, n_bytes long, n_tokens long, budget_chars long"
     return source.mapInArrow(count, schema + (", prefix_tokens array<int>" if keep_prefixes else ""))
 
