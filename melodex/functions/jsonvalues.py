@@ -4,7 +4,7 @@ A document is parsed once into a VARIANT. Each target column reads one
 JSON path from it and converts the value with the bulk-load rules:
 
 * a missing key or JSON null gives NULL; extra keys are ignored;
-* string columns take a JSON string unchanged and other scalars as text;
+* string columns take a JSON string unchanged and other scalars as their text in the document;
 * integer columns take a number or numeric string without a fraction
   (``1.74E12`` and ``1740000000000.0`` are fine); ``""`` gives NULL;
 * decimal columns round the number half away from zero to their scale and
@@ -56,10 +56,6 @@ class Converted:
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _is_numeric_kind(kind: Column) -> Column:
-    return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
-
-
 def variant_kind(raw: Column) -> Column:
     """Type name of a VARIANT value ('STRING', 'BIGINT', 'DECIMAL(p,s)', 'OBJECT<...>', 'VOID', ...)."""
     return F.schema_of_variant(raw)
@@ -70,6 +66,19 @@ def variant_text(raw: Column) -> Column:
     return F.try_variant_get(raw, "$", "string")
 
 
+# From the last number on: anything but digits and signs, whole strings included, then the next number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def numbers_as_text(document: Column) -> Column:
+    """A JSON document with each number outside its strings turned into a string, digit by digit as written."""
+    return F.regexp_replace(document, F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
+
+
+def is_numeric_kind(kind: Column) -> Column:
+    return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
+
+
 def convert(kind: Column, text: Column, dtype: T.DataType) -> Converted:
     """Convert a value given by its ``variant_kind`` and ``variant_text`` to ``dtype``.
 
@@ -81,7 +90,7 @@ def convert(kind: Column, text: Column, dtype: T.DataType) -> Converted:
         bad = present & nested
         return Converted(F.when(present & ~nested, text), F.coalesce(bad, F.lit(False)))
     empty = (kind == F.lit("STRING")) & (text == F.lit(""))
-    usable = _is_numeric_kind(kind) | (kind == F.lit("STRING"))
+    usable = is_numeric_kind(kind) | (kind == F.lit("STRING"))
     wanted = present & ~empty
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         number = text.try_cast("decimal(38,18)")

@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 from melodex.functions.jsonvalues import (
     convert,
     is_blank,
+    is_numeric_kind,
     json_path_literal,
+    numbers_as_text,
     parse_document,
     variant_kind,
     variant_text,
@@ -70,9 +72,16 @@ def _extract(df: DataFrame, text_col: str, paths: list[str], schema: T.StructTyp
         *[variant_kind(F.col(f"_raw{i}")).alias(f"_kind{i}") for i in range(n)],
         *[variant_text(F.col(f"_raw{i}")).alias(f"_text{i}") for i in range(n)],
     )
+    # A parsed number has lost its spelling; documents with one in a text column are parsed again with numbers as strings.
+    texts = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, T.StringType)]
+    spelled = F.coalesce(*[F.when(is_numeric_kind(F.col(f"_kind{i}")), F.lit(True)) for i in texts])
+    described = described.select("*", F.when(spelled, F.try_parse_json(numbers_as_text(F.col(text_col)))).alias("_spelled"))
     cols: list[Column] = [*keep, F.col("_doc")]
     for i, field in enumerate(schema.fields):
-        conv = convert(F.col(f"_kind{i}"), F.col(f"_text{i}"), field.dataType)
+        text = F.col(f"_text{i}")
+        if i in texts:
+            text = F.coalesce(F.try_variant_get(F.col("_spelled"), json_path_literal(paths[i]), "string"), text)
+        conv = convert(F.col(f"_kind{i}"), text, field.dataType)
         cols.append(conv.value.cast(field.dataType).alias(field.name))
         cols.append(conv.bad.alias(f"_bad{i}"))
     converted = described.select(*cols)

@@ -5,8 +5,8 @@ Every commit loads the files of some days that the load log does not list yet
 into a partition of its own, then lists them in the log under that partition's
 number. Rows of listed files are never touched again, also when another file
 of the same day arrives later. A run that stops before the log is written
-leaves a partition that no file is listed for; it does not count, and the next
-commit takes its number and replaces it.
+leaves a partition that no file is listed for. It never counts, since no later
+commit takes its number.
 
 Each good line's row thus ends up in staging exactly once. Bad lines go to a
 quarantine table partitioned the same way.
@@ -14,9 +14,7 @@ quarantine table partitioned the same way.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,20 +41,8 @@ def file_date(file: Column) -> Column:
     return F.try_to_date(F.regexp_extract(file, r"(\d{4}-\d{2}-\d{2})-events", 1))
 
 
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def _insert(wh: Warehouse, df: DataFrame, spec: TableSpec, overwrite: bool) -> None:
-    wh.create_table(spec)
-    df.select(*spec.columns).write.insertInto(wh.name(spec.name), overwrite=overwrite)
+def _insert(wh: Warehouse, df: DataFrame, spec: TableSpec) -> None:
+    df.select(*spec.columns).write.insertInto(wh.name(spec.name), overwrite=False)
 
 
 def pending_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
@@ -66,6 +52,11 @@ def pending_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return stored(files.select("file", file_date(F.col("file")).alias("file_date")), "pending_files")
 
 
+def committed_rows(wh: Warehouse, spec: TableSpec) -> DataFrame:
+    """Rows of a table filled by the resumable load that belong to a finished commit."""
+    return wh.read(spec.name).join(wh.read(LOAD_LOG.name).select("load_id").distinct(), "load_id", "left_semi")
+
+
 def resume_staging_load(
     wh: Warehouse, lines: DataFrame, paths: list[str], days_per_commit: int = 31, max_commits: int | None = None
 ) -> DataFrame:
@@ -80,7 +71,7 @@ def resume_staging_load(
     pending = pending_files(wh, lines)
     days = [r.file_date for r in pending.select("file_date").distinct().orderBy("file_date").collect()]
     chunks = [days[i : i + days_per_commit] for i in range(0, len(days), days_per_commit)]
-    last = wh.max_value(LOAD_LOG.name, "load_id") or 0
+    last = max(wh.max_value(t.name, "load_id") or 0 for t in (EVENTS_BY_LOAD, QUARANTINE_BY_LOAD, LOAD_LOG))
     for load_id, chunk in enumerate(chunks[:max_commits], last + 1):
         of_chunk = F.col("file_date").isin([d for d in chunk if d is not None])
         files = pending.where(F.coalesce(of_chunk, F.lit(None in chunk))).select("file")
@@ -88,10 +79,8 @@ def resume_staging_load(
         parsed = stored(jsonload.extract(text, "line", paths, STAGING_EVENTS), "parsed_events")
         good, bad = jsonload.split_extracted(parsed, "line", STAGING_EVENTS, ["file", "line_no"])
         load = F.lit(load_id).cast("long")
-        with _dynamic_overwrite(good.sparkSession):
-            _insert(wh, good.withColumn("load_id", load), EVENTS_BY_LOAD, overwrite=True)
-            _insert(wh, bad.withColumn("load_id", load), QUARANTINE_BY_LOAD, overwrite=True)
+        _insert(wh, good.withColumn("load_id", load), EVENTS_BY_LOAD)
+        _insert(wh, bad.withColumn("load_id", load), QUARANTINE_BY_LOAD)
         log = files.withColumn("load_id", load).withColumn("committed_at", F.current_timestamp())
-        _insert(wh, log, LOAD_LOG, overwrite=False)
-    committed = wh.max_value(LOAD_LOG.name, "load_id") or 0
-    return wh.read(EVENTS_BY_LOAD.name).where(F.col("load_id") <= committed).select(*STAGING_EVENTS.fieldNames())
+        _insert(wh, log, LOAD_LOG)
+    return committed_rows(wh, EVENTS_BY_LOAD).select(*STAGING_EVENTS.fieldNames())

@@ -141,3 +141,17 @@ def test_coerce_text_columns_to_schema(spark):
     with pytest.raises(Exception, match="value does not convert in column n"):
         jsonload.coerce_to_schema(bad, schema).collect()
     assert jsonload.coerce_to_schema(bad, schema, strict=False).first().n is None
+
+
+def test_numbers_in_text_columns_keep_their_spelling(spark):
+    digits = "9" * 44
+    # Made up: numbers beside strings that hold digits, escaped quotes and backslashes.
+    lines = [
+        '{"artist": 1.50, "song":1E2,"auth" : -0.0 , "level": %s, "method": "GET 1.50, 2", "itemInSession": 3, "extra": [1.0, {"a": 2.50}]}' % digits,
+        '{"userAgent": "\\\\\\" 1.0: 2.0, \\\\", "artist": 7.00, "location": "7.00", "gender": true, "firstName": null}',
+    ]
+    a, b = jsonload.stage_events(lines_df(spark, lines), EVENT_PATHS).orderBy("method").collect()[::-1]
+    assert (a.artist, a.song, a.auth, a.level, a.method, a.item_in_session) == ("1.50", "1E2", "-0.0", digits, "GET 1.50, 2", 3)
+    assert (b.artist, b.location, b.gender, b.first_name, b.user_agent) == ("7.00", "7.00", "true", None, '\\" 1.0: 2.0, \\')
+    long = '{"userAgent": "%s", "artist": 1.0}' % ('x\\"1.5 ' * 20_000)
+    assert [r.artist for r in jsonload.stage_events(lines_df(spark, [long]), EVENT_PATHS).select("artist").collect()] == ["1.0"]

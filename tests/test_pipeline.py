@@ -89,6 +89,28 @@ def test_failed_fact_write_keeps_table_unchanged(spark, inputs):
     assert not wh.exists("songplays") or wh.read("songplays").count() == 0
 
 
+def test_resumable_load_counts_nothing_twice_after_a_stop_before_the_log(spark, monkeypatch):
+    from tests.test_jsonload import EVENT_PATHS
+
+    # Made-up lines: the first day holds only a broken one.
+    rows = [("2025-03-01-events-000.json", 0, "{"), ("2025-03-02-events-000.json", 0, '{"ts": 1}'), ("2025-03-02-events-000.json", 1, '{"ts": 2}')]
+    lines = spark.createDataFrame(rows, "file string, line_no int, line string")
+    wh = Warehouse.fresh(spark, "resume")
+    insert = resumable._insert
+
+    def stopping(wh, df, spec):
+        if spec is resumable.LOAD_LOG:
+            raise KeyboardInterrupt
+        insert(wh, df, spec)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(resumable, "_insert", stopping)
+        resumable.resume_staging_load(wh, lines, EVENT_PATHS)
+    assert resumable.resume_staging_load(wh, lines, EVENT_PATHS, days_per_commit=1, max_commits=1).count() == 0
+    assert sorted(r.ts for r in resumable.resume_staging_load(wh, lines, EVENT_PATHS).collect()) == [1, 2]
+    assert resumable.committed_rows(wh, resumable.QUARANTINE_BY_LOAD).count() == 1
+
+
 def test_resumable_load_survives_stops_and_partial_writes(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/log_lines.parquet")
     paths = jsonload.path_list(spark.read.parquet(f"{sf0001}/json_paths.parquet"), "events")
