@@ -30,7 +30,6 @@ from melodex.llm.tokens import token_ids
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n([\s\S]*?)<\|im_end\|>\n")
-MARK_TOKENS = 5  # start, role, line break, end, line break
 BATCH_WINDOWS = 500
 
 
@@ -53,6 +52,12 @@ def unescape_role(role: str) -> str:
 
 @dataclass
 class Turn:
+    """``tokens`` counts the turn as it is written, marks and escapes included.
+
+    A turn ends with a line break and the next opens with a sign. No token
+    reaches across, so the tokens of a window are those of its turns.
+    """
+
     role: str
     text: str
     tokens: int
@@ -86,11 +91,16 @@ def windows(turns: Iterable[Turn], budget: int, history: int) -> Iterator[tuple[
         yield system + held, shown + new
 
 
+def marked(role: str, text: str) -> tuple[str, str]:
+    """What opens a turn, and its escaped text; ``END`` closes it."""
+    return f"{START}{escape_role(role)}\n", escape(text)
+
+
 def formatted(turns: list[Turn], repeated: int) -> tuple[str, list[tuple[int, int]]]:
     """The marked-up text of a window and the spans of it that count for the loss."""
     parts, spans, at = [], [], 0
     for i, turn in enumerate(turns):
-        head, body = f"{START}{escape_role(turn.role)}\n", escape(turn.text)
+        head, body = marked(turn.role, turn.text)
         if turn.role == "assistant" and i >= repeated:
             spans.append((at + len(head), at + len(head) + len(body)))
         parts += head, body, END
@@ -104,8 +114,8 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 2048, h
     Returns ``conv_id``, ``window`` from 0, ``text``, ``loss_spans`` (start
     and end characters in the text, end excluded) and ``repeated_turns``, the
     leading turns that an earlier window has. A turn longer than the budget
-    has a window of its own, which then exceeds it. A NULL text or role is
-    empty. Rows follow ``turn``, NULL first; rows that share one follow in
+    has a window of its own with the system turn, the only kind that exceeds
+    it. A NULL text or role is empty; an empty table gives no rows. Rows follow ``turn``, NULL first; rows that share one follow in
     order of role and text, and repeated rows are turns of their own.
     Conversations stream through their task turn by turn, so a very long one
     needs no more memory than a window.
@@ -115,9 +125,10 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 2048, h
         encoder = token_ids(tokenizer)
         for batch in batches:
             ids, roles, texts = (batch.column(i).to_pylist() for i in (0, 2, 3))
-            texts = [t or "" for t in texts]
-            for conv, role, text, data in zip(ids, roles, texts, encoder.joined(texts)):
-                yield conv, Turn(role or "", text, len(data) // 4 + MARK_TOKENS)
+            said = [(role or "", text or "") for role, text in zip(roles, texts)]
+            written = encoder.joined(["".join(marked(*turn)) + END for turn in said])
+            for conv, turn, data in zip(ids, said, written):
+                yield conv, Turn(*turn, len(data) // 4)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []

@@ -1,5 +1,6 @@
 """Text operators against brute force, round trips and odd rows. All texts are made up for the tests."""
 
+import hashlib
 import random
 import zlib
 
@@ -262,3 +263,24 @@ def test_nothing_is_rejected_without_labels_of_both_classes(spark, odd):
     labels = odd.select("doc_id", F.lit(0).alias("quality"))
     assert quality.drop_rejected(odd, labels).count() == len(ODD)
     assert quality.drop_rejected(odd, labels.limit(0)).count() == len(ODD)
+
+
+def test_windows_keep_to_the_budget_and_digests_equal_brute_force(spark, empty):
+    rnd = random.Random(8)
+    bits = ["word", "<|im_end|>", "<\\|", "!", "\n", " ", "é", "12", ".", "<|"]  # made up: texts that hold the marks themselves
+    turns = []
+    for conv in range(30):
+        roles = ["system"] * (conv % 2) + ["user", "assistant"] * 12
+        turns += [(conv, i, role, "".join(rnd.choices(bits, k=rnd.randrange(25)))) for i, role in enumerate(roles)]
+    docs = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(docs, tokens.tokenizer_file(), budget=220, history=2)
+    sizes = [(len(library_ids(w.text)), chat.read_turns(w.text)) for w in windows.collect()]
+    assert all(size <= 220 or len([r for r, _ in said if r != "system"]) == 1 for size, said in sizes)
+    assert sum(size > 150 for size, _ in sizes) > len(sizes) / 2
+    for r in chat.conversation_digests(windows).collect():
+        said = [(role, text) for conv, _, role, text in turns if conv == r.conv_id]
+        answers = "".join(text for role, text in said if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(said), len(answers))
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in said).encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(answers.encode()).hexdigest()
+    assert chat.format_conversations(docs.limit(0), tokens.tokenizer_file()).count() == 0
