@@ -43,31 +43,42 @@ ENGAGEMENT_PAGES = {
     "errors": "Error",
     "home_views": "Home",
 }
+UPGRADE_HORIZON_DAYS = 30
 FEATURES = [*ENGAGEMENT_PAGES, "sessions", "active_days", "tenure_days"]
 
 
-def free_listener_features(events: DataFrame) -> DataFrame:
-    """Per user, engagement counts over the rows logged while on the free level."""
-    free = filter_not_null(events, ["user_id", "ts"]).where(F.col("level") == "free")
+def newest_event(events: DataFrame) -> int:
+    """The latest event time in the log, 0 for an empty one."""
+    return events.agg(F.max("ts")).first()[0] or 0
+
+
+def free_listener_features(events: DataFrame, until: int) -> DataFrame:
+    """Engagement up to ``until``, while on the free level, of each user who is on it then; later rows play no part."""
+    known = filter_not_null(events, ["user_id", "ts", "level"]).where(F.col("ts") <= until)
+    latest = latest_per_key(known.select("user_id", "ts", "level"), ["user_id"], "ts")
+    free_then = latest.groupBy("user_id").agg(F.max(F.col("level") == "paid").alias("_paid")).where(~F.col("_paid"))
     counts = [F.count_if(F.col("page") == page).cast("double").alias(name) for name, page in ENGAGEMENT_PAGES.items()]
     day = F.floor(F.col("ts") / F.lit(MS_PER_DAY))
-    return free.groupBy("user_id").agg(
+    features = known.where(F.col("level") == "free").groupBy("user_id").agg(
         *counts,
         F.count_distinct("session_id").cast("double").alias("sessions"),
         F.count_distinct(day).cast("double").alias("active_days"),
-        ((F.max("ts") - F.min("registration")) / F.lit(MS_PER_DAY)).cast("double").alias("tenure_days"),
-    ).na.fill(0.0, subset=FEATURES)
+        ((F.lit(until) - F.min("registration")) / F.lit(MS_PER_DAY)).cast("double").alias("tenure_days"),
+    )
+    return features.join(free_then.select("user_id"), "user_id", "left_semi").na.fill(0.0, subset=FEATURES)
 
 
-def upgrade_labels(events: DataFrame) -> DataFrame:
-    """(user_id, label): 1.0 when the log shows a change from free to paid."""
-    ups = level_changes(events).where((F.col("from_level") == "free") & (F.col("to_level") == "paid"))
+def upgrade_labels(events: DataFrame, after: int) -> DataFrame:
+    """(user_id, label): 1.0 when the log shows a change from free to paid later than ``after``."""
+    ups = level_changes(events).where((F.col("from_level") == "free") & (F.col("to_level") == "paid") & (F.col("ts") > after))
     return ups.select("user_id").distinct().withColumn("label", F.lit(1.0))
 
 
-def upgrade_training_set(events: DataFrame) -> DataFrame:
-    features = free_listener_features(events)
-    return features.join(upgrade_labels(events), "user_id", "left").na.fill(0.0, subset=["label"])
+def upgrade_training_set(events: DataFrame, horizon_days: int = UPGRADE_HORIZON_DAYS) -> DataFrame:
+    """Free users as they were ``horizon_days`` before the newest event, and whether they have upgraded since."""
+    cutoff = newest_event(events) - horizon_days * MS_PER_DAY
+    features = free_listener_features(events, cutoff)
+    return features.join(upgrade_labels(events, cutoff), "user_id", "left").na.fill(0.0, subset=["label"])
 
 
 def fit_upgrade_model(training: DataFrame) -> PipelineModel:
@@ -88,12 +99,13 @@ def held_out_auc(events: DataFrame, test_fraction: float = 0.3, seed: int = 7) -
 
 
 def predict_paid_upgrade(events: DataFrame) -> DataFrame:
-    """(user_id, upgrade_probability) for users whose latest level is free."""
-    training = upgrade_training_set(events)
-    model = fit_upgrade_model(training)
-    latest = latest_per_key(filter_not_null(events, ["user_id", "ts", "level"]), ["user_id"], "ts")
-    free_now = latest.groupBy("user_id").agg(F.max(F.col("level") == "paid").alias("_paid")).where(~F.col("_paid"))
-    scored = model.transform(training.join(free_now.select("user_id"), "user_id", "left_semi"))
+    """(user_id, upgrade_probability) for users whose latest level is free.
+
+    The probability is that of an upgrade within the next 30 days. The model
+    learns it from users as they were 30 days ago and what they did since.
+    """
+    model = fit_upgrade_model(upgrade_training_set(events))
+    scored = model.transform(free_listener_features(events, newest_event(events)))
     return scored.select("user_id", vector_to_array("probability")[1].alias("upgrade_probability"))
 
 

@@ -121,25 +121,39 @@ def test_graph_matches_brute_force(spark, sf0001):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def upgrade_log(spark, users, eager, upgrades):
+    """Invented users over 60 days: 20 days of plays, eager ones with views of the upgrade page, then upgrades on day 45."""
+    day, rows = 86_400_000, []
+    for u in range(users):
+        start = 1_740_000_000_000 + u * 1000
+        for i in range(20):
+            page = "Upgrade" if eager(u) and i % 3 == 0 else "NextSong"
+            rows.append((u, start + i * day, "free", page, i, 1_700_000_000_000))
+        rows.append((u, start + 45 * day, "paid" if upgrades(u) else "free", "NextSong", 50, 1_700_000_000_000))
+        rows.append((u, start + 60 * day - u * 1000, "paid" if upgrades(u) else "free", "Upgrade", 60, 1_700_000_000_000))
+    return spark.createDataFrame(rows, "user_id int, ts long, level string, page string, session_id int, registration long")
+
+
 def test_upgrade_model_learns_a_planted_signal(spark):
-    # Invented users: those who often view the upgrade page later switch to paid.
-    rows = []
-    rng = np.random.default_rng(1)
-    for u in range(120):
-        eager = u % 2 == 0
-        t = 1_740_000_000_000 + u * 10_000_000
-        for i in range(30):
-            page = "Upgrade" if (eager and i % 3 == 0) or (not eager and i == 0 and rng.random() < 0.2) else "NextSong"
-            rows.append((u, t + i * 1000, "free", page, 1, 1_700_000_000_000))
-        if eager:
-            rows.append((u, t + 100_000, "paid", "NextSong", 1, 1_700_000_000_000))
-    events = spark.createDataFrame(rows, "user_id int, ts long, level string, page string, session_id int, registration long")
+    events = upgrade_log(spark, 120, lambda u: u % 2 == 0, lambda u: u % 2 == 0)
     assert ml.held_out_auc(events) > 0.9
     scored = ml.predict_paid_upgrade(events).collect()
     assert {r.user_id for r in scored} == {u for u in range(120) if u % 2 == 1}
     assert all(0.0 <= r.upgrade_probability <= 1.0 for r in scored)
 
 
+def test_upgrade_model_finds_nothing_where_nothing_is(spark):
+    rng = np.random.default_rng(3)
+    eager, upgrades = rng.random(500) < 0.5, rng.random(500) < 0.5
+    events = upgrade_log(spark, 500, lambda u: eager[u], lambda u: upgrades[u])
+    assert 0.35 < ml.held_out_auc(events) < 0.65
+    # What happens after the cutoff changes no feature.
+    cutoff = ml.newest_event(events) - 30 * 86_400_000
+    earlier = events.where(F.col("ts") <= cutoff)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(ml.free_listener_features(events, cutoff)) == rows(ml.free_listener_features(earlier, cutoff))
+
+
 def test_taste_clusters_separate_disjoint_listeners(spark):
     # Invented fact rows: two groups of users that never share an artist.
     rows = []
