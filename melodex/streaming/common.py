@@ -77,6 +77,11 @@ def write_batch(wh: Warehouse, df: DataFrame, spec: TableSpec, batch_id: int) ->
         rows.write.insertInto(wh.name(spec.name), overwrite=True)
 
 
+def read_batch(wh: Warehouse, spec: TableSpec, batch_id: int) -> DataFrame:
+    """The rows that a micro-batch has written to ``spec``, read back from its partition."""
+    return wh.spark.table(wh.name(spec.name)).where(F.col("batch_id") == batch_id)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession):
     """Streams started inside keep their state in RocksDB, so it may outgrow the executors' memory."""
