@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from melodex.plans import analytics, erasure, graph, ml, pipeline, quality, star, timelines
+from melodex.plans import analytics, delivery, erasure, graph, ml, pipeline, planning, quality, star, timelines
 from melodex.plans.warehouse import Warehouse
 from melodex.sources import jsonload, resumable
 from melodex.session import stored
@@ -27,6 +27,9 @@ from melodex.streaming.etl import stream_etl as stream_etl_tables
 # The month that splits the activity log into two batches for the incremental fact load.
 INCREMENTAL_CUT_MS = 1746057600000  # 2025-05-01 00:00 UTC
 
+# The last full week of the activity log, 2025-05-25 00:00 UTC on: forecasts of it can be compared with its plays.
+FORECAST_WEEK_MS = 1748131200000
+
 EXAMPLE_YEAR = 2025
 EXAMPLE_MONTH = 4
 
@@ -172,6 +175,32 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.peak_concurrent_plays(play_log(spark, data_dir))
 
 
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who play songs in several sessions at the same time."""
+    return timelines.shared_accounts(play_log(spark, data_dir))
+
+
+def next_song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each song was played right after another, and its share of all that followed."""
+    return timelines.next_song_counts(play_log(spark, data_dir))
+
+
+def listener_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the week of their first play, and how many of them play in every later week."""
+    return planning.listener_cohorts(play_log(spark, data_dir))
+
+
+def artist_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's subscription income divided among artists by what every paying listener played."""
+    ev, so = _inputs(spark, data_dir)
+    return planning.artist_payouts(star.songplay_tuples(ev, so, guard=False))
+
+
+def forecast_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays expected in every hour of the log's last full week, beside those that fell in it."""
+    return planning.forecast_hourly_plays(play_log(spark, data_dir), FORECAST_WEEK_MS)
+
+
 def users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store every state of the users' attributes with the time it was valid."""
     return _write_and_read(spark, timelines.users_history(play_log(spark, data_dir)), "users_history")
@@ -311,6 +340,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(good.select("file", "ts"), lines)
 
 
+def trace_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file and fate, how many of its lines reach the fact table or are lost on the way."""
+    lines, files, paths = _raw(spark, data_dir)
+    return quality.trace_log_lines(lines, files, jsonload.path_list(paths, "events"), jsonload.path_list(paths, "songs"))
+
+
 def resume_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load log files in committed units; a first run stops after one unit, a restart finishes."""
     lines, _, paths = _raw(spark, data_dir)
@@ -387,6 +422,27 @@ def flat_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, flat, "flat_songplays")
 
 
+def compact_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staging events day by day, then merge the small files that this leaves; the table's rows."""
+    wh = Warehouse.fresh(spark)
+    pipeline.append_events_by_day(wh, play_log(spark, data_dir))
+    wh.compact("staging_events")
+    return wh.read("staging_events")
+
+
+def incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the valid raw files to a filled warehouse; rows added, removed and now held per table."""
+    ev, so = _inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark)
+    wh.append(ev, "staging_events")
+    wh.append(so, "staging_songs")
+    pipeline.populate_star(wh, ev, so)
+    lines, files = (spread(read_table(spark, data_dir, t)) for t in ("valid_log_lines", "valid_song_files"))
+    paths = read_table(spark, data_dir, "json_paths")
+    event_paths, song_paths = jsonload.path_list(paths, "events"), jsonload.path_list(paths, "songs")
+    return delivery.add_delivery(wh, "valid raw files", lines, files, event_paths, song_paths)
+
+
 def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase users who cancelled from a filled warehouse; rows removed and left per table."""
     ev, so = _inputs(spark, data_dir)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from melodex.functions.timeparts import MS_PER_DAY
 from melodex.plans import star
 from melodex.plans.warehouse import Warehouse
 from melodex.schemas import (
@@ -161,3 +162,15 @@ def write_star_layout(wh: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
         wh.overwrite(df, name)
     return wh.row_counts(list(tables))
 
+
+
+def append_events_by_day(wh: Warehouse, events: DataFrame) -> None:
+    """Append ``events`` to staging in one write per UTC day of ``ts``, and one for rows without ``ts``.
+
+    The rows are sorted by time first, so each write reads its own day only.
+    """
+    by_time = stored(events.orderBy("ts"), "events_by_time")
+    days = by_time.select((F.col("ts") - F.pmod("ts", F.lit(MS_PER_DAY))).alias("day")).distinct().orderBy("day").collect()
+    for (day,) in days:
+        ts = F.col("ts")
+        wh.append(by_time.where(ts.isNull() if day is None else ts.between(day, day + MS_PER_DAY - 1)), "staging_events")

@@ -12,10 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from melodex.functions.jsonvalues import is_blank
 from melodex.functions.timeparts import calendar_parts, epoch_day, hour_bucket, shift_hour
 from melodex.operators.relational import audit_primary_key, filter_not_null, null_counts
-from melodex.plans.star import latest_song_records, match_plays_to_songs, matchable_plays, matchable_songs
-from melodex.schemas import STAR_TABLES
+from melodex.plans.star import PLAY_PAGE, latest_song_records, match_plays_to_songs, matchable_plays, matchable_songs
+from melodex.schemas import FACT_TUPLE, STAGING_EVENTS, STAR_TABLES
+from melodex.session import stored
+from melodex.sources import jsonload
 
 MATCH_KEYS = ("artist", "song", "length")
 
@@ -267,3 +270,36 @@ def session_lengths(sessions: DataFrame) -> DataFrame:
     counts = lengths.where("length is not null").groupBy("measure", "length").agg(F.count(F.lit(1)).alias("sessions"))
     # One row per length that occurs, so the total is over few rows.
     return counts.withColumn("share", F.col("sessions") / F.sum("sessions").over(Window.partitionBy("measure")))
+
+
+def trace_log_lines(lines: DataFrame, files: DataFrame, event_paths: list[str], song_paths: list[str]) -> DataFrame:
+    """How many lines of each log file reach the fact table, and where the load loses the others.
+
+    Every line has the first fate that applies: ``blank``, ``rejected`` (the
+    load can't read it), ``other_page`` (no song play), ``no_time_or_user``,
+    ``no_song`` (matches no song record) or ``songplay``. For the last one,
+    ``songplays`` counts the different facts that the lines lead to.
+    """
+    text = lines.select("file", "line")
+    parsed = stored(jsonload.extract(text, "line", event_paths, STAGING_EVENTS).drop("line"), "traced_lines")
+    records = matchable_songs(jsonload.stage_songs(files, song_paths, strict=False))
+    songs = stored(records.select("artist_name", "title", "duration", "song_id", "artist_id").distinct(), "traced_songs")
+    named = songs.select(F.col("artist_name").alias("artist"), "title", "duration").distinct()
+    match = [parsed["artist"] == named["artist"], parsed["song"] == named["title"], parsed["length"] == named["duration"]]
+    fate = (
+        F.when(F.col("_reason").isNotNull(), "rejected")
+        .when(~F.col("page").eqNullSafe(F.lit(PLAY_PAGE)), "other_page")
+        .when(F.col("ts").isNull() | F.col("user_id").isNull(), "no_time_or_user")
+        .when(F.col("title").isNull(), "no_song")
+        .otherwise("songplay")
+    )
+    fates = parsed.join(named, match, "left").groupBy("file", fate.alias("fate")).agg(F.count(F.lit(1)).alias("lines"))
+    blank = text.where(is_blank(F.col("line"))).groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
+    pairs = match_plays_to_songs(matchable_plays(parsed.where("_reason is null")), songs)
+    facts = pairs.select("file", hour_bucket("ts").alias("start_time"), *FACT_TUPLE[1:]).distinct()
+    reached = facts.groupBy("file").agg(F.count(F.lit(1)).alias("songplays")).withColumn("fate", F.lit("songplay"))
+    return (
+        fates.unionByName(blank.withColumn("fate", F.lit("blank")))
+        .join(reached, ["file", "fate"], "left")
+        .select("file", "fate", "lines", F.coalesce("songplays", F.lit(0)).alias("songplays"))
+    )

@@ -85,6 +85,11 @@ JOB_SQL: dict[str, tuple[str, tuple[str, ...], str]] = {
     "flat_songplays": ("plays_with_all_attributes", ("songplays", "users", "songs", "artists", "time_dim"), "floor"),
     "stream_etl": ("plays_with_all_attributes", ("songplays", "users", "songs", "artists", "time_dim"), "staged"),
     "peak_concurrent_plays": ("most_plays_at_once", (), "floor"),
+    "shared_accounts": ("accounts_in_several_sessions", (), "floor"),
+    "next_song_counts": ("songs_played_next", (), "floor"),
+    "listener_cohorts": ("listeners_by_first_week", (), "floor"),
+    "artist_payouts": ("monthly_artist_income", ("songplays",), "floor"),
+    "compact_staging_events": ("activity_rows", (), "floor"),
     "users_history": ("user_attribute_periods", (), "floor"),
     "late_arrival_report": ("log_file_arrivals", (), "floor"),
     "required_column_check": (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,3 +62,70 @@ def users_history(events: DataFrame) -> DataFrame:
     changes = before.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
     periods = with_neighbour(changes, "user_id", "day", "ts", "ts", "valid_to", following=True)
     return periods.select("user_id", "state.*", F.col("ts").alias("valid_from"), "valid_to")
+
+
+def _running(steps: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up ``step`` per moment ``at`` and give how many run from then on (``running``) and did before (``earlier``)."""
+    changes = steps.groupBy(*keys, "at").agg(F.sum("step").alias("step"))
+    counted = changes.withColumn("running", F.sum("step").over(Window.partitionBy(*keys).orderBy("at")))
+    return counted.withColumn("earlier", F.col("running") - F.col("step"))
+
+
+def shared_accounts(events: DataFrame) -> DataFrame:
+    """Users who play songs in two or more sessions at the same time.
+
+    A session is playing while at least one of its plays runs, each up to its
+    exact length. Returns the first millisecond with two such sessions, the
+    seconds with two or more, and the most at one moment. Plays are cut at
+    full hours and users are swept hour by hour, so a very busy account is
+    spread over many tasks.
+    """
+    plays = filter_not_null(filter_plays(events), ["user_id", "session_id", "ts"]).where("length > 0")
+    spans = plays.select("user_id", "session_id", "ts", "length").distinct()
+    hour = F.lit(MS_PER_HOUR)
+    last = F.col("ts") + F.ceil(F.col("length") * 1000).cast("bigint") - 1
+    hours = F.sequence(F.col("ts") - F.pmod("ts", hour), last, hour)
+    # Moments are hundred-thousandths of a second since the start of their hour, as exact as play lengths.
+    begin = (F.col("ts") - F.col("hour")) * 100
+    end = begin + (F.col("length") * 100_000).cast("bigint")
+    steps = F.array(
+        F.struct(F.greatest(begin, F.lit(0)).alias("at"), F.lit(1).alias("step")),
+        F.struct(F.least(end, hour * 100).alias("at"), F.lit(-1).alias("step")),
+    )
+    parts = spans.select("*", F.explode(hours).alias("hour")).select("user_id", "session_id", "hour", F.inline(steps))
+    of_session = _running(parts, ["user_id", "hour", "session_id"])
+    turns = of_session.withColumn("step", (F.col("running") > 0).cast("int") - (F.col("earlier") > 0).cast("int"))
+    sessions = _running(turns.where("step <> 0"), ["user_id", "hour"])
+    until = F.lead("at").over(Window.partitionBy("user_id", "hour").orderBy("at"))
+    shared = sessions.withColumn("until", until).where("running >= 2")
+    seconds = F.sum(F.col("until") - F.col("at")).cast("decimal(18,0)") * F.lit(Decimal("0.00001"))
+    return shared.groupBy("user_id").agg(
+        F.min(F.col("hour") + F.floor(F.col("at") / 100)).alias("first_ts"),
+        seconds.cast("decimal(18,5)").alias("shared_seconds"),
+        F.max("running").alias("max_sessions"),
+    )
+
+
+def next_song_counts(events: DataFrame, stretch: int = 1000) -> DataFrame:
+    """How often each song was played right after another within a session, and its share of all that followed.
+
+    Plays follow each other by ``item_in_session``. An item that several rows
+    give different songs is left out. Sessions are worked on in stretches of
+    ``stretch`` items, so one with very many plays is never sorted in one task.
+    """
+    item = ["session_id", "item_in_session"]
+    song = F.struct("artist", "song")
+    plays = filter_not_null(filter_plays(events), [*item, "artist", "song"])
+    items = plays.groupBy(*item).agg(F.min(song).alias("played"), F.max(song).alias("other")).where("played = other")
+    stretches = items.select(*item, "played", F.floor(F.col("item_in_session") / stretch).alias("stretch"))
+    followed = with_neighbour(stretches, "session_id", "stretch", "item_in_session", "played", "next", following=True)
+    steps = followed.where("next is not null").groupBy("played", "next").agg(F.count(F.lit(1)).alias("times"))
+    left = steps.groupBy("played").agg(F.sum("times").alias("all_times"))
+    return steps.join(left, "played").select(
+        "played.artist",
+        "played.song",
+        F.col("next.artist").alias("next_artist"),
+        F.col("next.song").alias("next_song"),
+        "times",
+        (F.col("times") / F.col("all_times")).alias("share"),
+    )

@@ -19,11 +19,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from melodex.operators.relational import enforce_not_null
 from melodex.schemas import ALL_TABLES, SPECS, TableSpec
 from melodex.session import unique_name
 
+FILE_NAMES = T.StructType([T.StructField("file_name", T.StringType())])
+
 
 def _ddl_type(dt) -> str:
     return dt.simpleString()
@@ -57,6 +60,7 @@ class Warehouse:
 
     # -- lifecycle -------------------------------------------------------
     def create_table(self, spec: TableSpec) -> None:
+        self.finish_replacement(spec.name)
         cols = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in spec.schema.fields)
         layout = ""
         if spec.partition_by:
@@ -75,6 +79,8 @@ class Warehouse:
 
     def drop_tables(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
         for spec in specs:
+            # An unfinished replacement would otherwise bring the rows back.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name + '_next')}")
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
 
     def reset(self, specs: Sequence[TableSpec] = ALL_TABLES) -> None:
@@ -119,6 +125,9 @@ class Warehouse:
         new = replace(spec, name=f"{spec.name}_next")
         self.create_table(new)
         self._prepared(df, spec).write.insertInto(self.name(new.name), overwrite=False)
+        last = self._last_append(spec.name)
+        if last.startswith("finished "):
+            self._set_last_append(new.name, last)
         self.spark.sql(f"ALTER TABLE {self.name(new.name)} SET TBLPROPERTIES ('complete' = 'true')")
         self.finish_replacement(spec.name)
 
@@ -133,8 +142,60 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)} PURGE")
         self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(table)}")
 
+    def compact(self, table: str) -> None:
+        """Merge the data files of ``table``, each sorted as declared, without changing a row.
+
+        Many small appends leave many small files. Afterwards their number
+        follows from the buckets and the amount of data alone. A stopped run
+        loses nothing and can be repeated.
+        """
+        self.finish_replacement(table)
+        self.replace(self.read(table), table)
+
+    def _last_append(self, table: str) -> str:
+        """``started`` or ``finished`` and the label of the latest ``append_once``; empty without one."""
+        if not self.exists(table):
+            return ""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").where("key = 'last_append'").first()
+        return found["value"] if found else ""
+
+    def _set_last_append(self, table: str, value: str) -> None:
+        text = value.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('last_append' = '{text}')")
+
+    def append_once(self, df: DataFrame, table: str, label: str) -> None:
+        """Append all rows of ``df``, unless the latest such append to ``table`` had the same ``label``.
+
+        Before the write, the names of the table's data files are stored
+        beside it. If a run stops half-way, ``undo_stopped_append`` brings the
+        table back to the rows of those files.
+        """
+        self.create_table(SPECS[table])
+        if self._last_append(table) == f"finished {label}":
+            return
+        self.undo_stopped_append(table)
+        files = self.spark.table(self.name(table)).select("_metadata.file_name").distinct()
+        self.replace(files, TableSpec(f"{table}_files", FILE_NAMES))
+        self._set_last_append(table, f"started {label}")
+        self.append(df, table)
+        self._set_last_append(table, f"finished {label}")
+
+    def undo_stopped_append(self, table: str) -> None:
+        """Remove the rows that an unfinished ``append_once`` left in ``table``, if there are any."""
+        self.finish_replacement(table)
+        if not self._last_append(table).startswith("started "):
+            return
+        rows = self.spark.table(self.name(table)).select("*", "_metadata.file_name")
+        earlier = self.read(f"{table}_files")
+        if rows.join(earlier, "file_name", "left_anti").isEmpty():
+            self._set_last_append(table, "")
+        else:
+            self.replace(rows.join(earlier, "file_name", "left_semi"), table)
+
     def read(self, table: str) -> DataFrame:
         """The rows of ``table`` in its declared columns, without those that only serve its layout."""
+        if not self.exists(table):
+            self.finish_replacement(table)
         rows = self.spark.table(self.name(table))
         return rows.select(*SPECS[table].columns) if table in SPECS else rows
 
