@@ -5,18 +5,18 @@ WITH plays AS (
     WHERE page = 'NextSong' AND user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL AND length > 0
 ),
 moments AS (
-    SELECT user_id, starts AS at FROM plays UNION SELECT user_id, ends FROM plays
+    SELECT user_id, starts AS moment FROM plays UNION SELECT user_id, ends FROM plays
 ),
 stretches AS (
-    SELECT user_id, at, lead(at) OVER (PARTITION BY user_id ORDER BY at) AS until FROM moments
+    SELECT user_id, moment, lead(moment) OVER (PARTITION BY user_id ORDER BY moment) AS until FROM moments
 ),
 shared AS (
-    SELECT s.user_id, s.at, s.until, count(DISTINCT p.session_id) AS sessions
-    FROM stretches s JOIN plays p ON p.user_id = s.user_id AND p.starts <= s.at AND p.ends > s.at
-    GROUP BY s.user_id, s.at, s.until
+    SELECT s.user_id, s.moment, s.until, count(DISTINCT p.session_id) AS sessions
+    FROM stretches s JOIN plays p ON p.user_id = s.user_id AND p.starts <= s.moment AND p.ends > s.moment
+    GROUP BY s.user_id, s.moment, s.until
     HAVING count(DISTINCT p.session_id) >= 2
 )
-SELECT user_id, CAST(min(at) // 100 AS BIGINT) AS first_ts,
-    CAST(CAST(sum(until - at) AS DECIMAL(18, 0)) * 0.00001 AS DECIMAL(18, 5)) AS shared_seconds,
+SELECT user_id, CAST(min(moment) // 100 AS BIGINT) AS first_ts,
+    CAST(CAST(sum(until - moment) AS DECIMAL(18, 0)) * 0.00001 AS DECIMAL(18, 5)) AS shared_seconds,
     max(sessions) AS max_sessions
 FROM shared GROUP BY user_id
