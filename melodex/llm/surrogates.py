@@ -29,16 +29,23 @@ from pyspark.sql import functions as F
 from melodex.session import stored
 
 HONORIFICS = {
-    "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"),
-    "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"),
+    "m": ("Mr", "MR", "Herr", "Monsieur", "Señor", "Sr", "господин"),
+    "f": ("Mrs", "MRS", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"),
+    "any": ("Dr", "Prof", "Professor"),
 }
 FIRST_NAMES = {
     ("m", "latin"): ("Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Leon", "Martin", "Oscar", "Simon", "Tomas", "Victor"),
     ("f", "latin"): ("Alice", "Clara", "Diana", "Emma", "Hanna", "Julia", "Laura", "Maria", "Nora", "Sofia", "Teresa", "Vera"),
+    ("any", "latin"): ("Alex", "Charlie", "Jamie", "Kim", "Robin", "Sascha"),
     ("m", "cyrillic"): ("Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"),
     ("f", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"),
+    ("any", "cyrillic"): ("Валя", "Женя", "Саша"),
+    ("m", "greek"): ("Γιάννης", "Γιώργος", "Κώστας", "Νίκος", "Πέτρος", "Σπύρος"),
+    ("f", "greek"): ("Άννα", "Ελένη", "Ειρήνη", "Κατερίνα", "Μαρία", "Σοφία"),
+    ("any", "greek"): ("Αλέξις",),
 }
 _TITLES = "|".join(t for titles in HONORIFICS.values() for t in sorted(titles, key=len, reverse=True))
+_TITLED = rf"(?:(?:{_TITLES})\.? )++"
 _SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)"
 _EQUALS = r"[ \t]*+\s{0,2}[=:][ \t]*+\s{0,2}"
 _QUOTED = "|".join(rf"{q}(?=[^{q}\r\n]*[\p{{L}}\p{{N}}])(?:[^{q}\\\r\n]|\\.)++{q}" for q in "\"'")
@@ -48,6 +55,7 @@ _QUOTED_SIGNS = "|".join(rf"{q}[^{q}\p{{L}}\p{{N}}\r\n]*+{q}" for q in "\"'")
 _NAMED_SECRET = (
     rf"{_SECRET_WORD}(?:[\"']{_EQUALS}(?:{_QUOTED}|\d[^\s,}}\]]*+)|{_EQUALS}(?:{_QUOTED}|(?!{_QUOTED_SIGNS})(?=\S*[\p{{L}}\p{{N}}])\S++))"
 )
+_KEY_BLOCK = "-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
 # A word of a name may hold apostrophes, hyphens and inner capitals, but no possessive ending. Initials and particles come before one.
 _NAME_WORD = r"\p{Lu}(?:(?!['’]s(?!\p{L}))['’-]?[\p{L}\p{M}])++"
 _BEFORE_NAME = (
@@ -61,25 +69,31 @@ ENTITIES = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}",
     "secret": _NAMED_SECRET
     + r"|(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\p{N}])"
+    r"|(?:Bearer |sk-|gh[oprsu]_)(?=[\w.~+/-]*\d)[\w.~+/-]{16,}+=*+"
+    rf"|{_KEY_BLOCK.format('BEGIN')}[A-Za-z0-9+/=\s]++{_KEY_BLOCK.format('END')}"
     r"|(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "address": r"(?<!\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "network": r"(?<![:.])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
+    r"|(?=[a-fA-F:]*\d)(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![\p{L}\p{N}:])",
     "phone": r"(?<!\+)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+    r"|(?<![+.-])0\d{2,4}[ -]\d{3,4}[ -]\d{3,4}(?!\d)"
     r"|(?<!\+)\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)",
     "number": r"(?<!\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\d])",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
-    "name": rf"(?:{_TITLES})\.? {_BEFORE_NAME}{_NAME_WORD}(?: (?!(?:{_TITLES})(?!\p{{L}})){_BEFORE_NAME}{_NAME_WORD})*+",
+    "name": rf"{_TITLED}{_BEFORE_NAME}{_NAME_WORD}(?: (?!(?:{_TITLES})(?!\p{{L}})){_BEFORE_NAME}{_NAME_WORD})*+",
 }
 DETECT = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(ENTITIES.values())})"
 # Every entity holds one of these; texts without any need no closer look.
-SIGNS = rf"[0-9@=:]|AKIA|ASIA|(?:{_TITLES})[. ]"
+SIGNS = rf"[0-9@=:]|AKIA|ASIA|PRIVATE KEY-|(?:{_TITLES})[. ]"
 # The start and the end of a match that stay as they are, by kind: country code, key word, title, top-level domain.
 KEPT_START = {
-    "secret": rf"^(?:{_SECRET_WORD}[\"']?{_EQUALS}[^\p{{L}}\p{{N}}]*+|(?:AKIA|ASIA)(?=[A-Z0-9]{{16}}$))",
+    "secret": rf"^(?:{_SECRET_WORD}[\"']?{_EQUALS}[^\p{{L}}\p{{N}}]*+|(?:AKIA|ASIA)(?=[A-Z0-9]{{16}}$)"
+    rf"|Bearer |sk-|gh[oprsu]_|{_KEY_BLOCK.format('BEGIN')})",
     "phone": r"^\+\d{1,3}(?=[ .(-])",
     "account": r"^[A-Z]{2}",
-    "name": rf"^(?:{_TITLES})\.? ",
+    "name": rf"^{_TITLED}",
 }
-KEPT_END = {"email": r"\.[^.@]+$", "secret": r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++$"}
+KEPT_END = {"email": r"\.[^.@]+$", "secret": rf"{_KEY_BLOCK.format('END')}$|(?<=[\p{{L}}\p{{N}}])[^\p{{L}}\p{{N}}]++$"}
 # Letters change within their row, which keeps script, accents and the pattern of vowels and consonants.
 LETTERS = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûü", "çðñýþÿß",
@@ -141,7 +155,7 @@ def _rows(letters: Column) -> Column:
     return F.when(hexadecimal, F.array(_text(HEX))).otherwise(F.array(*map(_text, LETTERS)))
 
 
-def _permuted(letters: Column, key: Column) -> Column:
+def _permuted(letters: Column, key: Column, rows: Column | None = None) -> Column:
     """A keyed permutation of the strings that have the same kinds of letters in the same places."""
     def both_ways(rows: Column) -> Column:
         ahead = F.transform(
@@ -151,7 +165,7 @@ def _permuted(letters: Column, key: Column) -> Column:
             F.split(a, ""), lambda c, i: _moved(c, _shift(key, F.lit("back"), F.substr(a, i + 2)), rows)
         )))
 
-    return _let(_rows(letters), both_ways)
+    return _let(_rows(letters) if rows is None else rows, both_ways)
 
 
 def _laid_over(value: Column, letters: Column) -> Column:
@@ -206,13 +220,17 @@ def _address(value: Column, key: Column) -> Column:
 
 
 def _gender(title: Column) -> Column:
-    return F.when(title.rlike(f"^(?:{'|'.join(HONORIFICS['m'])})(?!\\p{{L}})"), "m").otherwise("f")
+    """``m``, ``f``, or ``any`` for titles that don't tell; of several titles the first counts."""
+    def one_of(gender: str) -> Column:
+        return title.rlike(f"^(?:{'|'.join(HONORIFICS[gender])})(?!\\p{{L}})")
+
+    return F.when(one_of("m"), "m").when(one_of("any"), "any").otherwise("f")
 
 
 def _name(title: Column, value: Column, key: Column) -> Column:
     """A first name of the title's gender and the name's script before changed other names; particles stay."""
     words = F.split(value, " ")
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     pool = F.array(_text("X"))
     for (g, s), names in FIRST_NAMES.items():
         pool = F.when((_gender(title) == g) & (script == s), F.array(*map(_text, names))).otherwise(pool)
@@ -249,6 +267,7 @@ def _surrogate(entity: Column, key: str, attempt: Column) -> Column:
         F.concat_ws("\n", _text(key), entity["kind"], attempt.cast("string")),
         lambda keyed: F.when(entity["kind"] == "address", _address(value, keyed))
         .when(entity["kind"] == "name", _name(entity["start"], value, keyed))
+        .when(entity["kind"] == "network", _laid_over(value, _permuted(_letters(value), keyed, F.array(_text(HEX)))))
         .otherwise(_changed(value, keyed)),
     )
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 
 import numpy as np
@@ -182,6 +183,30 @@ def test_names_that_share_a_surname_stay_distinct(spark):
     assert len(set(names)) == len(first)
 
 
+def test_surrogates_for_titles_keys_and_addresses_of_many_forms(spark):
+    """Every marked value changes in its form, and nothing around it does. All values are made up for the test."""
+    latin, greek = r"[A-Z][a-z]+", r"[\u0370-\u03ff]+"
+    any_name = f"(?:{'|'.join(surrogates.FIRST_NAMES['any', 'latin'])})"
+    block = "-----{} RSA PRIVATE KEY-----"
+    cases = [
+        ("ask Dr Mary Watson now", f"ask Dr {any_name} {latin} now", "Watson"),
+        ("Prof. Dr. Weber left", f"Prof\\. Dr\\. {latin} left", "Weber"),
+        ("MR Smith left", f"MR {latin} left", "Smith"),
+        ("Mr Θανάσης Παππάς here", f"Mr {greek} {greek} here", "Θανάσης"),
+        ("from 2001:db8::ff00:42 on", r"from [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{2} on", "2001"),
+        ("call 020 7946 0958 now", r"call \d{3} \d{4} \d{4} now", "7946"),
+        ("Authorization Bearer abcdefgh12345678.xyz end", r"Authorization Bearer [a-z]{8}\d{8}\.[a-z]{3} end", "12345678"),
+        ("key sk-abcdefgh12345678 end", r"key sk-[a-z]{8}\d{8} end", "12345678"),
+        (f"{block.format('BEGIN')}\nMIIabc123==\n{block.format('END')} end", f"{block.format('BEGIN')}\n[A-Z]{{3}}[a-z]{{3}}\\d{{3}}==\n{block.format('END')} end", "MIIabc"),
+    ]
+    kept = ["at 12:30:45 std::abs and abc::def", "a risk-free task-oriented approach", "Professor emeritus", "0.123 456 789"]
+    docs = spark.createDataFrame(list(enumerate([c[0] for c in cases] + kept)), "doc_id long, text string")
+    new = [r.text for r in surrogates.replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    for (old, form, secret), text in zip(cases, new):
+        assert re.fullmatch(form, text) and secret not in text, (old, text)
+    assert new[len(cases):] == kept
+
+
 def test_surrogates_end_for_forms_with_few_or_no_others(spark):
     # Made-up secrets and addresses: masked ones, all ten of one form, and letters of several scripts.
     masked = ["Password: ________", "token: --------"]
