@@ -7,9 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import SparkSession
 
+from melodex import jobs
 from melodex.plans import delivery, pipeline, star
+from melodex.plans.reference_sql import read_sql, reference_sql
 from melodex.plans.warehouse import Warehouse
 from melodex.schemas import FACT_TUPLE, STAGING_EVENTS, STAGING_SONGS
+from tests.compare import duck_views
 
 HOUR = 3_600_000
 TABLES = pipeline.STAGING_ORDER + pipeline.STAR_ORDER
@@ -159,3 +162,17 @@ def test_table_stays_whole_if_merging_stops(spark, filled, stop_at, monkeypatch)
     filled.append(typed(spark, EVENTS, STAGING_EVENTS), "staging_events")
     filled.compact("staging_events")
     assert rows(filled.read("staging_events")) == before + rows(typed(spark, EVENTS, STAGING_EVENTS))
+
+
+def test_delivery_of_raw_files_equals_sql_over_all_rows(spark, sf0001):
+    con = duck_views(sf0001)
+    before = dict(con.sql(reference_sql()["populate_star"]).fetchall())
+    for raw, staged, table in (("log_lines", "staged_event_lines", "play_log"), ("song_files", "staged_song_files", "song_records")):
+        con.execute(f"CREATE OR REPLACE VIEW {raw} AS SELECT * FROM valid_{raw}")
+        con.execute(f"CREATE TABLE all_{table} AS SELECT * FROM {table} UNION ALL ({read_sql(staged)})")
+        con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM all_{table}")
+    expected = dict(con.sql(reference_sql()["populate_star"]).fetchall())
+    report = {r.table_name: r for r in jobs.incremental_etl(spark, sf0001).collect()}
+    assert {t: report[t].row_count for t in expected} == expected
+    assert all(report[t].added - report[t].removed == n - before[t] for t, n in expected.items())
+    assert report["staging_events"].row_count == con.sql("SELECT count(*) FROM play_log").fetchall()[0][0]
