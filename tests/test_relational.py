@@ -34,6 +34,14 @@ def test_surrogate_key_does_not_depend_on_partitioning(spark):
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
 
 
+def test_surrogate_key_of_distinct_rows(spark):
+    rows = [(i % 7 or None, str(i % 3), None if i % 5 else "x") for i in range(200)]
+    df = spark.createDataFrame(rows, "k int, v string, w string").repartition(9)
+    got = assign_surrogate_key(df, "id", ["k", "v", "w"], start=5, distinct=True)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, assign_surrogate_key(df.distinct(), "id", ["k", "v", "w"], start=5).collect()))
+    assert sorted(r.id for r in got.collect()) == list(range(5, 5 + len(set(rows))))
+
+
 def test_latest_per_key_keeps_ties_and_equals_join_to_max(spark):
     rng = random.Random(5)
     rows = [(rng.choice([None, 1, 2, 3, 4]), rng.choice([None, 1, 2, 3]), rng.choice(["x", "y"])) for _ in range(300)]
