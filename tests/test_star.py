@@ -148,3 +148,12 @@ def test_null_session_guard_survives_column_pruning(spark, songs):
     events = spark.createDataFrame(rows, STAGING_EVENTS)
     with pytest.raises(Exception, match="NULL in required column songplays.session_id"):
         star.songplay_tuples(events, songs).select("start_time").distinct().collect()
+
+
+def test_flat_plays_equal_plays_joined_to_their_dimensions(events, songs):
+    tuples = star.songplay_tuples(events, songs, guard=False)
+    dimensions = star.build_users(events), star.build_songs(songs), star.build_artists(songs), star.build_time(events)
+    expected = star.flat_songplays(tuples, *dimensions).collect()
+    got = star.build_flat_songplays(events, songs).collect()
+    assert len(got) == tuples.count()
+    assert sorted(map(str, got)) == sorted(map(str, expected))
