@@ -149,10 +149,15 @@ def artist_listener_counts(songplays: DataFrame) -> DataFrame:
     )
 
 
-def approx_listeners_per_artist(songplays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per artist (mergeable, one pass)."""
+def approx_listeners_per_artist(songplays: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct listeners per artist (mergeable, one pass).
+
+    A sketch takes a few bytes per listener until it is full, so the many
+    artists with few listeners need hardly any memory. Its relative standard
+    error is 1.04 / sqrt(2 ** ``log2_buckets``), 0.8% by default. Repeated rows change nothing.
+    """
     return songplays.groupBy("artist_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).cast("double").alias("listeners")
     )
 
 
