@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from melodex.functions.timeparts import MS_PER_DAY
 from melodex.operators.relational import assign_surrogate_key, filter_not_null, latest_per_key
 from melodex.plans.quality import level_changes
-from melodex.session import checkpoint_dir
+from melodex.session import checkpoint_dir, stored
 
 # Pages whose visit counts describe a free listener's engagement. The
 # upgrade submission itself is left out, as it is the outcome being predicted.
@@ -119,7 +119,7 @@ def user_taste_clusters(
 ) -> DataFrame:
     """(user_id, cluster): k-means over implicit-feedback ALS user factors."""
     checkpoint_dir(songplays.sparkSession)
-    plays = user_artist_plays(songplays)
+    plays = stored(user_artist_plays(songplays), "user_artist_plays")
     artists = assign_surrogate_key(plays.select("artist_id").distinct(), "artist_index", ["artist_id"])
     ratings = plays.join(artists, "artist_id").select(
         "user_id", F.col("artist_index").cast("int").alias("artist_index"), "plays"
