@@ -5,19 +5,18 @@ would square every session's artist count, so both algorithms work on the
 bipartite (session, artist) membership table instead: a value flows from
 artists to sessions with one aggregation and back with another.
 
-Iterations checkpoint their small per-artist state every few rounds to
-keep the plan lineage short.
+Iterations checkpoint their small per-artist state to keep the plan lineage
+short.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from melodex.operators.components import connected_components
-from melodex.session import checkpoint_dir, stored
+from melodex.operators.relational import assign_surrogate_key
+from melodex.session import checkpoint_dir, stored, unique_name
 
 
 def session_artists(songplays: DataFrame) -> DataFrame:
@@ -44,61 +43,60 @@ def artist_components(songplays: DataFrame) -> DataFrame:
     )
 
 
-def artist_rank(
-    songplays: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    check_every: int = 5,
-) -> DataFrame:
+def _dealt(df: DataFrame, table: str, key: str) -> DataFrame:
+    """Store ``df`` as the new, bucketed ``table``, so that joins on ``key`` leave its rows where they are."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    rows.option("path", f"{checkpoint_dir(spark)}/{table}").saveAsTable(table)
+    return spark.table(table)
+
+
+def artist_rank(songplays: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """(artist_id, score): damped random-walk centrality on the weighted co-listening graph.
 
     w(a, b) is the number of sessions holding both artists, W(b) the sum of
-    b's weights. The walk's step from b spreads r(b)/W(b) over the other
-    artists of each of b's sessions, which equals (sum over a's sessions of
-    the session total S_s) minus k_a * x(a), with x = r/W and k_a the number
-    of a's sessions. Artists with W = 0 spread their mass evenly. Scores sum
-    to 1; iteration stops when no score moves by more than ``tolerance``
-    relative to itself.
+    b's weights. With x = score / W the scores solve the linear equations
+    W(a) x(a) - damping * (sum over b of w(a, b) x(b)) = c, where c is the
+    score of an artist without links. Links are mutual, so the equations are
+    symmetric and conjugate gradients solve them in about half the rounds of
+    the random walk itself. The sum over b is that of the totals of a's
+    sessions, less x(a) for each of them.
+
+    Iteration stops when no equation is off by more than ``tolerance`` * c,
+    which bounds the relative error of every score by ``tolerance``.
+    Memberships stay where they are; a round shuffles sums only.
     """
     spark = songplays.sparkSession
-    checkpoint_dir(spark)
-    edges = session_artists(songplays)
-    sizes = edges.groupBy("session_id").agg(F.count(F.lit(1)).alias("n_s"))
-    member = edges.join(sizes, "session_id").checkpoint(eager=True)
-    nodes = (
-        member.groupBy("artist_id")
-        .agg(F.sum(F.col("n_s") - 1).alias("w_out"), F.count(F.lit(1)).alias("k"))
-        .checkpoint(eager=True)
-    )
-    n = nodes.count()
+    edges = stored(session_artists(songplays), "session_artists")
+    artists = assign_surrogate_key(edges.select("artist_id").distinct(), "artist", ["artist_id"])
+    artists = stored(artists, "artists")
+    n = artists.count()
     if n == 0:
         return spark.createDataFrame([], "artist_id string, score double")
-    ranks = nodes.select("artist_id", "w_out", "k", F.lit(1.0 / n).alias("score"))
-    base = (1.0 - damping) / n
-    for i in count(1):
-        x = F.when(F.col("w_out") > 0, F.col("score") / F.col("w_out")).otherwise(F.lit(0.0))
-        state = ranks.select("artist_id", "w_out", "k", "score", x.alias("x"))
-        dangling = state.agg(F.sum(F.when(F.col("w_out") == 0, F.col("score")).otherwise(0.0))).first()[0] or 0.0
-        totals = member.join(state.select("artist_id", "x"), "artist_id").groupBy("session_id").agg(
-            F.sum("x").alias("s_total")
-        )
-        inflow = member.select("session_id", "artist_id").join(totals, "session_id").groupBy("artist_id").agg(
-            F.sum("s_total").alias("s_sum")
-        )
-        nxt = state.join(inflow, "artist_id", "left").select(
-            "artist_id",
-            "w_out",
-            "k",
-            (
-                F.lit(base)
-                + F.lit(damping)
-                * (F.coalesce(F.col("s_sum"), F.lit(0.0)) - F.col("k") * F.col("x") + F.lit(dangling / n))
-            ).alias("score"),
-            F.col("score").alias("_prev"),
-        )
-        nxt = nxt.checkpoint(eager=True)
-        if i % check_every == 0:
-            moved = nxt.agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score"))).first()[0]
-            if moved is not None and moved <= tolerance:
-                return nxt.select("artist_id", "score")
-        ranks = nxt.drop("_prev")
+    # Sessions with one artist link nobody.
+    sizes = edges.groupBy("session_id").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0")
+    member = edges.join(sizes, "session_id").join(artists, "artist_id").select("session_id", "artist", "others")
+    tables = unique_name("artist_sessions"), unique_name("session_members")
+    by_artist = _dealt(member, tables[0], "artist")
+    by_session = _dealt(by_artist.select("session_id", "artist"), tables[1], "session_id")
+    linked = by_artist.groupBy("artist").agg(F.sum("others").cast("double").alias("w"), F.count(F.lit(1)).alias("k"))
+    linked = linked.checkpoint(eager=True)
+    alone = (1.0 - damping) / (n - damping * (n - linked.count()))
+    # x: solution so far, r: what each equation is off by, p: direction of the next step.
+    state = linked.select("*", F.lit(0.0).alias("x"), F.lit(alone).alias("r"), (F.lit(alone) / F.col("w")).alias("p"))
+    off, size = state.agg(F.max(F.abs("r")), F.sum(F.col("r") * F.col("r") / F.col("w"))).first()
+    while off is not None and off > tolerance * alone:
+        totals = by_artist.join(state.select("artist", "p"), "artist").groupBy("session_id").agg(F.sum("p").alias("total"))
+        sums = by_session.join(totals, "session_id").groupBy("artist").agg(F.sum("total").alias("total"))
+        q = F.col("w") * F.col("p") - F.lit(damping) * (F.col("total") - F.col("k") * F.col("p"))
+        state = state.join(sums, "artist").withColumn("q", q).drop("total").checkpoint(eager=True)
+        step = size / state.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        state = state.withColumns({"x": F.col("x") + step * F.col("p"), "r": F.col("r") - step * F.col("q")}).drop("q")
+        before = size
+        off, size = state.agg(F.max(F.abs("r")), F.sum(F.col("r") * F.col("r") / F.col("w"))).first()
+        state = state.withColumn("p", F.col("r") / F.col("w") + F.lit(size / before) * F.col("p"))
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
+    scores = artists.join(state.select("artist", (F.col("w") * F.col("x")).alias("score")), "artist", "left")
+    return scores.select("artist_id", F.coalesce("score", F.lit(alone)).alias("score"))

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from melodex import jobs
 from melodex.functions.timeparts import epoch_day
 from melodex.plans import analytics, graph, ml, star
+from melodex.session import unique_name
 
 
 @pytest.fixture(scope="module")
@@ -192,3 +194,30 @@ def test_recommendations_equal_brute_force(spark):
         ranking = sorted(score[c].items(), key=lambda kv: (-kv[1], kv[0]))
         expected = [(i + 1, s, n) for i, (s, n) in enumerate([kv for kv in ranking if kv[0] not in played[u]][:10])]
         assert sorted(got.get(u, [])) == expected
+
+
+def test_listener_estimates_shuffle_only_what_they_use(spark, sf0001):
+    plan = jobs.approx_listeners_per_artist(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "user_agent" not in plan and "HyperLogLogPlusPlus" not in plan
+
+
+def test_taste_clusters_read_song_plays_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def artist(i):
+        read.add(1)
+        return f"A{i % 5}"
+
+    plays = spark.range(60).select((F.col("id") % 12).cast("int").alias("user_id"), artist("id").alias("artist_id"))
+    assert ml.user_taste_clusters(plays, clusters=2).count() == 12
+    assert read.value == 60
+
+
+def test_dealt_rows_stay_where_they_are(spark):
+    table = unique_name("dealt")
+    dealt = graph._dealt(spark.range(50).select((F.col("id") % 7).alias("k")), table, "k")
+    grouped = dealt.groupBy("k").count()
+    assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["count"] for r in grouped.collect()) == [7] * 6 + [8]
+    spark.sql(f"DROP TABLE {table}")
