@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 from melodex.functions.timeparts import MS_PER_DAY, epoch_day
 from melodex.plans.warehouse import Warehouse
 from melodex.schemas import QUARANTINE_EVENTS, STAGING_EVENTS
+from melodex.session import stored
 from melodex.sources import jsonload
+from melodex.sources.tables import spread
 from melodex.streaming.common import batch_spec, run_to_end, write_batch
 
 STREAM_EVENTS = batch_spec("staging_events", STAGING_EVENTS)
@@ -60,19 +62,25 @@ def stream_daily_plays(
     batches minus the lateness; a play whose ``ts`` is older is dropped.
     Each batch stores its per-day counts and its newest event time under its
     batch id, so a replayed batch recomputes the same watermark and replaces
-    its own rows. The current count of a day is the sum over batches.
+    its own rows. The current count of a day is the sum over batches. A batch
+    is parsed once, and both results come from its few rows per day.
     """
-    rows = jsonload.stage_events(lines, paths, strict=False)
-    plays = rows.where((F.col("page") == "NextSong") & F.col("ts").isNotNull()).select("ts")
+    jsonload.check_paths(paths, STAGING_EVENTS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         newest = _newest_before(wh, batch_id)
-        kept = batch if newest is None else batch.where(F.col("ts") >= F.lit(newest - lateness_ms))
-        counts = kept.groupBy(epoch_day("ts").alias("day")).agg(F.count(F.lit(1)).alias("plays"))
-        write_batch(wh, counts, DAILY_PLAYS, batch_id)
-        write_batch(wh, batch.agg(F.max("ts").alias("max_ts")), EVENT_TIME_LOG, batch_id)
-
-    query = plays.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        in_time = F.lit(True) if newest is None else F.col("ts") >= F.lit(newest - lateness_ms)
+        # Grouped before other pages are left out: a filter would parse each line a second time.
+        rows = jsonload.stage_events(spread(batch.select("line")), paths, strict=False)
+        is_play = F.coalesce((F.col("page") == "NextSong") & F.col("ts").isNotNull(), F.lit(False))
+        days = rows.groupBy(F.when(is_play, epoch_day("ts")).alias("day")).agg(
+            F.count_if(in_time).alias("plays"), F.max("ts").alias("max_ts")
+        )
+        days = stored(days, "days").where("day is not null")
+        write_batch(wh, days.where("plays > 0").select("day", "plays"), DAILY_PLAYS, batch_id)
+        write_batch(wh, days.agg(F.max("max_ts").alias("max_ts")), EVENT_TIME_LOG, batch_id)
+
+    query = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     run_to_end(query.trigger(availableNow=True).start())
     return daily_play_counts(wh)
 
