@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from melodex.plans.warehouse import Warehouse
+from melodex.session import stored
 
 CANCELLED_PAGE = "Cancellation Confirmation"
 # Staged events come last: they tell who cancelled, also to a run that has to finish a stopped one.
@@ -27,9 +28,10 @@ def erase_cancelled_users(wh: Warehouse) -> DataFrame:
     """
     for table in PERSONAL_TABLES:
         wh.finish_replacement(table)
+    # Stored, so that Spark knows how few they are and need not sort the tables to join them.
+    gone = stored(cancelled_user_ids(wh.read("staging_events")), "cancelled_users")
     counts = []
     for table in PERSONAL_TABLES:
-        gone = cancelled_user_ids(wh.read("staging_events"))
         before = wh.read(table).count()
         removed = wh.read(table).join(gone, "user_id", "left_semi").count()
         if removed:

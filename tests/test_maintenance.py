@@ -93,3 +93,22 @@ def test_statistics_count_every_column_and_steer_joins(spark, inputs):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_erasure_does_not_sort_the_tables(spark, filled, monkeypatch):
+    plans = []
+    replace = Warehouse.replace
+
+    def noting(wh, df, table):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(wh, df, table)
+
+    monkeypatch.setattr(Warehouse, "replace", noting)
+    # Staged rows look large to Spark, the few users who cancelled do not.
+    monkeypatch.setattr(erasure, "PERSONAL_TABLES", ("staging_events",))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        erasure.erase_cancelled_users(filled)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans and not any("SortMergeJoin" in p for p in plans)
