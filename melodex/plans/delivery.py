@@ -2,7 +2,7 @@
 
 The star tables end up with the rows that their builders give over all
 staging rows, but only what the delivery touches is computed: its own plays,
-earlier plays of the songs that it brings, and the users, songs and artists
+earlier plays of the song records that it adds, and the users, songs and artists
 that occur in it.
 
 A delivery is checked and its changes are computed before any table is
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from melodex.operators.relational import assign_surrogate_key, filter_not_null
+from melodex.operators.relational import assign_surrogate_key, filter_not_null, probably_in
 from melodex.plans import star
 from melodex.plans.pipeline import STAGING_ORDER, STAR_ORDER, next_songplay_id
 from melodex.plans.warehouse import Warehouse
@@ -38,17 +38,22 @@ CHANGES = TableSpec(
 )
 
 
-def new_songplays(known: DataFrame, events: DataFrame, songs: DataFrame, all_events: DataFrame, all_songs: DataFrame) -> DataFrame:
-    """Fact tuples that ``events`` and ``songs`` add to those ``known``.
+def new_songplays(known: DataFrame, events: DataFrame, songs: DataFrame, all_events: DataFrame, earlier_songs: DataFrame) -> DataFrame:
+    """Fact tuples that ``events`` and the new song records ``songs`` add to those ``known``.
 
     They come from the delivered plays, and from earlier plays that match a
-    delivered song. Only known facts of the same hours are compared.
+    record as none of ``earlier_songs`` does. Of the earlier plays and known
+    facts, only those that may take part are shuffled.
     """
-    of_plays = star.songplay_tuples(events, all_songs)
-    of_songs = star.songplay_tuples(all_events, songs)
+    of_plays = star.songplay_tuples(events, earlier_songs.unionByName(songs))
+    match = ["artist_name", "title", "duration"]
+    columns = [*match, "song_id", "artist_id"]
+    earlier_records = probably_in(earlier_songs.select(columns), columns, songs, columns)
+    records = stored(songs.select(columns).subtract(earlier_records), "new_matches")
+    of_songs = star.songplay_tuples(probably_in(all_events, ["artist", "song", "length"], records, match), records)
     found = stored(of_plays.union(of_songs).distinct(), "delivered_facts")
-    hours = found.select("start_time").distinct()
-    return found.subtract(known.select(*FACT_TUPLE).join(hours, "start_time", "left_semi").select(*FACT_TUPLE))
+    session = ["user_id", "session_id"]
+    return found.subtract(probably_in(known.select(*FACT_TUPLE), session, found, session))
 
 
 def rebuilt_users(events: DataFrame, all_events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,19 +113,22 @@ def _load(
     songs = stored(jsonload.stage_songs(files, song_paths), "delivered_songs")
     for table in STAGING_ORDER + STAR_ORDER:
         wh.undo_stopped_append(table)
-    # After a stop, staging may hold the delivery already; no builder minds repeated rows.
+    # After a stop, staging may hold the delivered events already; no builder minds repeated rows.
     all_events = wh.read("staging_events").unionByName(events)
-    all_songs = wh.read("staging_songs").unionByName(songs)
+    earlier_songs = wh.read("staging_songs")
+    all_songs = earlier_songs.unionByName(songs)
+    # A record that is staged already changes no star table.
+    records = stored(songs.select(earlier_songs.columns).subtract(earlier_songs), "new_records")
 
-    facts = stored(new_songplays(wh.read("songplays"), events, songs, all_events, all_songs), "new_facts")
+    facts = stored(new_songplays(wh.read("songplays"), events, records, all_events, earlier_songs), "new_facts")
     hours = stored(star.build_time(events).join(wh.read("time"), "start_time", "left_anti"), "new_hours")
     added = {"staging_events": events, "staging_songs": songs, "songplays": facts, "time": hours}
     changes = [(delivery, table, rows.count(), 0) for table, rows in added.items()]
     renewed = {}
     for table, (ids, rows) in {
         "users": rebuilt_users(events, all_events),
-        "songs": rebuilt_songs(songs, all_songs),
-        "artists": rebuilt_artists(songs, all_songs),
+        "songs": rebuilt_songs(records, all_songs),
+        "artists": rebuilt_artists(records, all_songs),
     }.items():
         ids, rows = stored(ids, f"touched_{table}"), stored(rows.select(wh.read(table).columns), f"renewed_{table}")
         earlier = wh.read(table).join(ids, ids.columns, "left_semi").select(rows.columns)
@@ -132,11 +140,12 @@ def _load(
         _note(wh, changes)
 
     wh.append_once(events, "staging_events", delivery)
-    wh.append_once(songs, "staging_songs", delivery)
     numbered = assign_surrogate_key(facts, "songplay_id", list(FACT_TUPLE), next_songplay_id(wh))
     wh.append_once(numbered, "songplays", delivery)
     for table, (ids, rows) in renewed.items():
         others = wh.read(table).join(ids, ids.columns, "left_anti")
         wh.replace(others.unionByName(rows), table)
     wh.append_once(hours, "time", delivery)
+    # Last, since a restarted run takes staged song records as known to the star tables.
+    wh.append_once(songs, "staging_songs", delivery)
     _note(wh, [(delivery, None, None, None)])

@@ -90,6 +90,22 @@ def test_delivery_equals_a_build_over_all_rows_and_loads_once(spark, filled):
     assert deliver(filled) == report
 
 
+def test_staged_song_records_are_not_matched_to_earlier_plays_again(spark, filled, monkeypatch):
+    matched = []
+    tuples = star.songplay_tuples
+
+    def noting(events, songs, *args):
+        matched.append((events.count(), songs.count()))
+        return tuples(events, songs, *args)
+
+    before = {t: rows(filled.read(t)) for t in TABLES}
+    monkeypatch.setattr(star, "songplay_tuples", noting)
+    report = deliver(filled)
+    # Of all plays, an earlier and a delivered one of "two" and the delivered one of "three" match a new record.
+    assert matched[1] == (3, 2)
+    check_delivered(filled, before, report)
+
+
 @pytest.mark.parametrize(
     "stop_at",
     [
@@ -97,6 +113,7 @@ def test_delivery_equals_a_build_over_all_rows_and_loads_once(spark, filled):
         "`songplays` SET TBLPROPERTIES ('last_append' = 'started",
         "`songplays` SET TBLPROPERTIES ('last_append' = 'finished",
         "`users_next` RENAME TO",
+        "`staging_songs` SET TBLPROPERTIES ('last_append' = 'finished",
     ],
 )
 def test_stopped_delivery_is_started_again(spark, filled, stop_at, monkeypatch):

@@ -12,6 +12,7 @@ from melodex.operators.relational import (
     enforce_not_null,
     latest_per_key,
     null_counts,
+    probably_in,
 )
 
 
@@ -71,3 +72,12 @@ def test_audit_and_null_counts(spark):
     df = spark.createDataFrame([(1, None), (1, "x"), (2, None)], "k int, v string")
     assert [tuple(r) for r in audit_primary_key(df, ["k"]).collect()] == [(1, 2)]
     assert sorted(map(tuple, null_counts(df, ["k", "v"]).collect())) == [("k", 0), ("v", 2)]
+
+
+def test_rows_that_may_be_in_another_table(spark):
+    numbers = spark.range(20_000).withColumn("name", F.when(F.col("id") % 7 > 0, F.col("id").cast("string")))
+    other = numbers.where("id % 100 = 0").select(F.col("name").alias("known"), F.col("id").alias("number"))
+    kept = probably_in(numbers, ["id", "name"], other, ["number", "known"], bits=1 << 14)
+    assert kept.columns == numbers.columns
+    ids = [r.id for r in kept.collect()]
+    assert set(range(0, 20_000, 100)) <= set(ids) and len(ids) == len(set(ids)) < 1_000
