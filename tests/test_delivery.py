@@ -161,6 +161,27 @@ def test_merged_files_depend_on_the_data_and_stay_sorted(spark):
     assert counts[0] == counts[1]
 
 
+def test_daily_loads_write_no_more_files_for_more_shuffle_partitions(spark, tmp_path, monkeypatch):
+    events = typed(spark, [play(i % 100, i % 2 * 24, "x") for i in range(400)], STAGING_EVENTS)
+    events.write.parquet(f"{tmp_path}/play_log.parquet")
+    compact, unmerged = Warehouse.compact, []
+
+    def counting(self, table):
+        unmerged.append(len({r.file_name for r in data_files(self, table)}))
+        compact(self, table)
+
+    monkeypatch.setattr(Warehouse, "compact", counting)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (8, 64):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert rows(jobs.compact_staging_events(spark, str(tmp_path))) == rows(events)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # Two days, each in 8 buckets; a bucket may be split among the 8 tasks of a load.
+    assert max(unmerged) <= 2 * (8 + 8)
+
+
 @pytest.mark.parametrize("stop_at", ["SET TBLPROPERTIES ('complete'", "DROP TABLE IF EXISTS", "RENAME TO"])
 def test_table_stays_whole_if_merging_stops(spark, filled, stop_at, monkeypatch):
     before = rows(filled.read("staging_events"))
